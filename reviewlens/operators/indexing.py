@@ -77,9 +77,16 @@ def rank_within_group(
     from reviewlens.operators.lookup import broadcast_if_small
 
     indexed = ordered_index(df, [*group_cols, *order], "_pos")
-    starts = indexed.groupBy(*group_cols).agg(F.min("_pos").alias("_start"))
+    keys = [f"_g{i}" for i in range(len(group_cols))]
+    starts = indexed.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(
+        F.min("_pos").alias("_start")
+    )
     starts = broadcast_if_small(starts, groups_broadcast_rows)
-    cond = [indexed[c].eqNullSafe(starts[c]) for c in group_cols]
+    cond = None
+    for c, k in zip(group_cols, keys):
+        test = F.col(c).eqNullSafe(F.col(k))
+        cond = test if cond is None else cond & test
     joined = indexed.join(starts, cond, "inner")
-    out_cols = [indexed[c] for c in df.columns]
-    return joined.select(*out_cols, (F.col("_pos") - F.col("_start") + 1).cast("bigint").alias(rank_col))
+    return joined.select(
+        *df.columns, (F.col("_pos") - F.col("_start") + 1).cast("bigint").alias(rank_col)
+    )

@@ -173,3 +173,89 @@ def top_survivors_high_rated(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_rated_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.high_rated_trend(_stats(spark, folder))
+
+
+# Text preparation -------------------------------------------------------------
+
+def _corpus(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    labelled, stop, stems = _tables(spark, folder, "labelled_reviews", "stop_words", "stem_terms")
+    return text.normalize_corpus(labelled, stop, stems)
+
+
+def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    (reviews,) = _tables(spark, folder, "reviews")
+    return text.tokenize_reviews(reviews)
+
+
+def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    reviews, stop = _tables(spark, folder, "reviews", "stop_words")
+    return text.remove_stop_words(reviews, stop)
+
+
+def normalize_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return _corpus(spark, folder)
+
+
+def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    return text.build_vocabulary(_corpus(spark, folder))
+
+
+def encode_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    corpus = _corpus(spark, folder)
+    return text.encode_tokens(corpus, text.build_vocabulary(corpus))
+
+
+def split_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    (labelled,) = _tables(spark, folder, "labelled_reviews")
+    return text.split_corpus(labelled)
+
+
+def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    (labelled,) = _tables(spark, folder, "labelled_reviews")
+    return text.encode_labels(labelled)
+
+
+def context_windows(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    return text.context_windows(_corpus(spark, folder))
+
+
+def ngram_terms(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    return text.ngram_terms(_corpus(spark, folder))
+
+
+def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    return text.tfidf_weights(text.ngram_terms(_corpus(spark, folder)))
+
+
+def balance_classes(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    (labelled,) = _tables(spark, folder, "labelled_reviews")
+    return text.balance_classes(labelled)
+
+
+def sample_balanced_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import text
+
+    (labelled,) = _tables(spark, folder, "labelled_reviews")
+    return text.sample_balanced_corpus(labelled)
