@@ -259,3 +259,98 @@ def sample_balanced_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
     (labelled,) = _tables(spark, folder, "labelled_reviews")
     return text.sample_balanced_corpus(labelled)
+
+
+# Models -----------------------------------------------------------------------
+
+def star_features(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import models
+
+    (b,) = _tables(spark, folder, "business")
+    return models.star_features(b)
+
+
+def star_feature_indexes(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import models
+
+    (b,) = _tables(spark, folder, "business")
+    return models.star_feature_indexes(models.star_features(b))
+
+
+def star_regression_report(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import models
+
+    (b,) = _tables(spark, folder, "business")
+    return models.regression_report(models.fit_star_model(b).scored)
+
+
+def star_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import models
+
+    (b,) = _tables(spark, folder, "business")
+    return models.feature_importances(models.fit_star_model(b).model)
+
+
+def text_star_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import models
+
+    reviews, stop = _tables(spark, folder, "reviews", "stop_words")
+    model, rows = models.fit_text_star_model(reviews, stop)
+    return models.text_star_report(model, rows)
+
+
+def _classifier_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import models
+
+    return models.classifier_corpus(_corpus(spark, folder))
+
+
+def tfidf_classifier_report(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import models
+
+    corpus = _classifier_corpus(spark, folder)
+    return models.classifier_report(models.fit_tfidf_classifier(corpus), corpus)
+
+
+def classifier_loss_history(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import models
+
+    return models.loss_history(models.fit_tfidf_classifier(_classifier_corpus(spark, folder)))
+
+
+def neural_classifier_report(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import models
+
+    corpus = _classifier_corpus(spark, folder)
+    return models.classifier_report(models.fit_neural_classifier(corpus), corpus)
+
+
+def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from reviewlens.plans import models
+    from reviewlens.session import work_folder
+
+    corpus = _classifier_corpus(spark, folder)
+    model = models.fit_tfidf_classifier(corpus)
+    texts = _corpus(spark, folder).select("text_id", F.col("tokens")).withColumn(
+        "terms", models.term_list("tokens")
+    )
+    return models.saved_model_scoring(model, texts, work_folder(spark, "classifier"))
+
+
+def embedding_projection(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.ml.feature import Word2Vec
+
+    from reviewlens.plans import models, text
+
+    corpus = _corpus(spark, folder)
+    vectors = Word2Vec(inputCol="tokens", vectorSize=100, minCount=1, seed=42).fit(corpus).getVectors()
+    words = text.build_vocabulary(corpus, size=20).select(F_col_word())
+    return models.embedding_projection(vectors, words)
+
+
+def F_col_word():
+    from pyspark.sql import functions as F
+
+    return F.col("token").alias("word")
