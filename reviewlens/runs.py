@@ -354,3 +354,65 @@ def F_col_word():
     from pyspark.sql import functions as F
 
     return F.col("token").alias("word")
+
+
+# Recommendation ---------------------------------------------------------------
+
+def _interactions(spark: SparkSession, folder: str) -> DataFrame:
+    (reviews,) = _tables(spark, folder, "reviews")
+    return cleaning.review_interactions(reviews)
+
+
+def item_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import recommend
+
+    return recommend.item_popularity(_interactions(spark, folder))
+
+
+def negative_samples(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import recommend
+
+    return recommend.negative_samples(_interactions(spark, folder))
+
+
+def training_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import recommend
+
+    return recommend.training_pairs(_interactions(spark, folder))
+
+
+def _factor_model(spark: SparkSession, folder: str):
+    from reviewlens.plans import recommend
+
+    interactions = _interactions(spark, folder)
+    return recommend.fit_factors(recommend.training_pairs(interactions)), interactions
+
+
+def factor_model_fit(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    model, _ = _factor_model(spark, folder)
+    users = model.user_factors().select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.col("features").alias("factors"))
+    items = model.item_factors().select(F.lit("business").alias("kind"), F.col("business_id").alias("id"), F.col("features").alias("factors"))
+    return users.unionByName(items)
+
+
+def score_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import recommend
+
+    model, interactions = _factor_model(spark, folder)
+    return recommend.score_pairs(model, recommend.training_pairs(interactions))
+
+
+def recommend_for_users(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import recommend
+
+    model, interactions = _factor_model(spark, folder)
+    return recommend.recommend_for_users(model, interactions)
+
+
+def likely_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import recommend
+
+    model, interactions = _factor_model(spark, folder)
+    return recommend.likely_customers(model, interactions)
