@@ -220,3 +220,28 @@ def likely_customers(model: FactorModel, interactions: DataFrame, n: int = 10, b
     if business_id is not None:
         only = interactions.sparkSession.createDataFrame([(business_id,)], "business_id string")
     return _bucketed_top(model, reviewed_pairs(interactions), "item", n, only)
+
+
+# Reference SQL (DuckDB dialect).  The negative samples are stated by brute
+# force over all users x businesses, which is fine for checking small data.
+
+ITEM_POPULARITY_SQL = """
+SELECT business_id, count(*) AS num FROM reviews GROUP BY business_id
+"""
+
+NEGATIVE_SAMPLES_SQL = """
+WITH pop AS (SELECT business_id, count(*) AS num FROM reviews GROUP BY 1),
+     pr AS (SELECT business_id, row_number() OVER (ORDER BY num DESC, business_id) AS prank FROM pop),
+     pairs AS (SELECT DISTINCT user_id, business_id FROM reviews),
+     k AS (SELECT user_id, count(*) AS k FROM pairs GROUP BY 1),
+     cand AS (SELECT k.user_id, k.k, pr.business_id, pr.prank FROM k CROSS JOIN pr
+              WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.user_id = k.user_id AND p.business_id = pr.business_id)),
+     r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prank) AS rn FROM cand)
+SELECT user_id, business_id FROM r WHERE rn <= k
+"""
+
+TRAINING_PAIRS_SQL = """
+SELECT DISTINCT user_id, business_id, 1 AS label FROM reviews
+UNION ALL
+SELECT user_id, business_id, 0 AS label FROM (""" + NEGATIVE_SAMPLES_SQL + """)
+"""

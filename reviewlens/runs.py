@@ -416,3 +416,79 @@ def likely_customers(spark: SparkSession, folder: str) -> DataFrame:
 
     model, interactions = _factor_model(spark, folder)
     return recommend.likely_customers(model, interactions)
+
+
+# Streaming --------------------------------------------------------------------
+
+def _replay(spark: SparkSession, folder: str, transform) -> DataFrame:
+    from reviewlens.session import work_folder
+    from reviewlens.streaming import read_review_stream, write_stream
+
+    # A file stream reads a folder; only the line table's file is picked up.
+    stream = read_review_stream(spark, "parquet", folder, pathGlobFilter="review_lines.parquet")
+    out = work_folder(spark, "stream")
+    query = write_stream(transform(stream), f"{out}/sink", f"{out}/checkpoint", interval=None)
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/sink")
+
+
+def split_review_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.streaming import split_reviews
+
+    return _replay(spark, folder, split_reviews)
+
+
+def stream_review_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.ml import PipelineModel
+
+    from reviewlens.plans import models
+    from reviewlens.session import work_folder
+    from reviewlens.streaming import score_reviews, split_reviews
+
+    reviews, stop = _tables(spark, folder, "reviews", "stop_words")
+    model, _ = models.fit_text_star_model(reviews, stop)
+    path = work_folder(spark, "text-star-model")
+    model.write().overwrite().save(path)
+    saved = PipelineModel.load(path)
+    return _replay(spark, folder, lambda lines: score_reviews(saved, split_reviews(lines)))
+
+
+# Publishing and export --------------------------------------------------------
+
+def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    from reviewlens.sources.files import save_table
+
+    save_table(df, name)
+    return spark.read.table(f"spark_catalog.default.{name}")
+
+
+def publish_users(spark: SparkSession, folder: str) -> DataFrame:
+    (users,) = _tables(spark, folder, "users")
+    return _published(spark, cleaning.typed_users(users), "users")
+
+
+def publish_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    (reviews,) = _tables(spark, folder, "reviews")
+    return _published(spark, cleaning.typed_reviews(reviews), "reviews")
+
+
+def publish_tips(spark: SparkSession, folder: str) -> DataFrame:
+    (tips,) = _tables(spark, folder, "tips")
+    return _published(spark, cleaning.typed_tips(tips), "tips")
+
+
+def export_business_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the business table as CSV and return what a reader gets back."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from reviewlens.session import work_folder
+    from reviewlens.sources.files import nested_as_json, read_csv_table, write_csv
+
+    (business,) = _tables(spark, folder, "business")
+    flat = nested_as_json(business)
+    path = work_folder(spark, "business-csv")
+    write_csv(flat, path)
+    schema = StructType(
+        [StructField(f.name, f.dataType if f.dataType.typeName() != "struct" else StringType()) for f in flat.schema.fields]
+    )
+    return read_csv_table(spark, path, schema)

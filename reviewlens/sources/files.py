@@ -50,12 +50,31 @@ def write_json(
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with one header row; values with commas, quotes or line breaks are quoted."""
+    """CSV with one header row; values with commas, quotes or line breaks are quoted.
+
+    Spaces around values are kept, a null is written as nothing and an
+    empty text as ``""``, so :func:`read_csv_table` tells them apart.
+    """
     (
         df.write.mode(mode)
         .option("header", True)
         .option("escape", '"')
-        .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV written by :func:`write_csv` back with a fixed schema."""
+    return (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
+        .schema(schema)
         .csv(path)
     )
 
