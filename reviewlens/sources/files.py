@@ -66,9 +66,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with a fixed schema."""
+    """Read CSV written by :func:`write_csv` back with a fixed schema.
+
+    With no null token, an unquoted empty field reads as null and a quoted
+    ``""`` as empty text, mirroring how the writer stored them.
+    """
     return (
         spark.read.option("header", True)
+        .option("nullValue", None)
         .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
