@@ -74,7 +74,13 @@ def review_ratios(
 ) -> tuple[DataFrame, DataFrame]:
     """Good and bad review shares of busy businesses (more than ``more_than``
     reviews), from one shared aggregate."""
-    t = _with_business(review_tallies(reviews, min_stars, max_stars), business)
+    return ratios_from_tallies(business, review_tallies(reviews, min_stars, max_stars), more_than)
+
+
+def ratios_from_tallies(business: DataFrame, tallies: DataFrame, more_than: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Good and bad review shares from per-business tallies (see
+    :func:`review_tallies`), so one aggregate can feed both reports."""
+    t = _with_business(tallies, business)
     return _ratio(t, "good", more_than), _ratio(t, "bad", more_than)
 
 
