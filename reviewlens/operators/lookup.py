@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table inlined as a constant map in the plan.
-MAX_CONSTANT_ENTRIES = 50_000
+# Largest value lookup inlined as a constant map in the plan.  Spark
+# searches a constant map's keys one by one, so larger tables go through a
+# broadcast or shuffled join instead.
+MAX_CONSTANT_ENTRIES = 1_000
+# Largest word list handed to MLlib's StopWordsRemover, which keeps it as a
+# hash set inside generated code.
+MAX_REMOVER_WORDS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -55,7 +60,7 @@ def _explode_regroup(
     parts = keyed.select("_row", F.posexplode(tokens_col).alias("_pos", "_tok"))
     parts = rewrite(parts)
     tok_type = parts.schema["_tok"].dataType.simpleString()
-    rebuilt = parts.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_parts"))
+    rebuilt = parts.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_parts"))
     out = keyed.join(rebuilt, "_row", "left")
     empty = F.array().cast(f"array<{tok_type}>")
     return out.withColumn(
@@ -64,13 +69,26 @@ def _explode_regroup(
 
 
 def drop_listed_tokens(df: DataFrame, tokens_col: str, words: DataFrame, word_col: str = "word", out_col: str | None = None) -> DataFrame:
-    """Remove every token found in ``words``; order and repeats of the rest stay."""
+    """Remove every token found in ``words``; order and repeats of the rest stay.
+
+    A word list of checked size goes to MLlib's case-sensitive
+    ``StopWordsRemover`` (a hash-set lookup per token); a larger table is
+    applied with a distributed anti-join.
+    """
     out_col = out_col or tokens_col
-    m = _constant_map(words, word_col, None)
-    if m is not None:
-        return df.withColumn(out_col, F.filter(F.col(tokens_col), lambda t: ~F.map_contains_key(m, t)))
-    listed = words.select(F.col(word_col).alias("_tok")).distinct()
-    return _explode_regroup(df, tokens_col, lambda p: p.join(listed, "_tok", "left_anti"), out_col)
+    rows = words.select(word_col).where(F.col(word_col).isNotNull()).limit(MAX_REMOVER_WORDS + 1).collect()
+    if len(rows) <= MAX_REMOVER_WORDS:
+        from pyspark.ml.feature import StopWordsRemover
+
+        listed = sorted({r[0] for r in rows})
+        # The remover never sees a null array, whatever order the optimizer
+        # gives inferred filters; a null input stays null.
+        safe = df.withColumn("_in", F.coalesce(F.col(tokens_col), F.array().cast("array<string>")))
+        removed = StopWordsRemover(inputCol="_in", outputCol="_kept", stopWords=listed, caseSensitive=True).transform(safe)
+        kept = F.when(F.col(tokens_col).isNull(), F.lit(None).cast("array<string>")).otherwise(F.col("_kept"))
+        return removed.withColumn(out_col, kept).drop("_in", "_kept")
+    table = words.select(F.col(word_col).alias("_tok")).distinct()
+    return _explode_regroup(df, tokens_col, lambda p: p.join(table, "_tok", "left_anti"), out_col)
 
 
 def replace_listed_tokens(df: DataFrame, tokens_col: str, terms: DataFrame, key: str = "token", value: str = "stem", out_col: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ which inlines a table only after checking its size.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import NGram, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,19 +122,22 @@ def context_windows(corpus: DataFrame, w: int = CONTEXT_WIDTH) -> DataFrame:
     )
 
 
-def term_list(tokens) -> "F.Column":
-    """Distinct unigrams and adjacent-token bigrams, sorted ascending."""
-    t = F.col(tokens) if isinstance(tokens, str) else tokens
-    pairs = F.greatest(F.size(t) - F.lit(1), F.lit(0))
-    bigrams = F.zip_with(
-        F.slice(t, 1, pairs), F.slice(t, 2, pairs), lambda a, b: F.concat(a, F.lit(" "), b)
+def with_terms(df: DataFrame, tokens: str = "tokens", out: str = "terms") -> DataFrame:
+    """Add the distinct unigrams and adjacent-token bigrams of ``tokens``,
+    sorted ascending.
+
+    Bigrams come from MLlib's ``NGram`` (tokens joined by one space) and
+    the set is sorted natively, so no per-element lambda is evaluated.
+    """
+    bigrams = NGram(n=2, inputCol=tokens, outputCol="_bigrams").transform(df)
+    return bigrams.withColumn(out, F.sort_array(F.array_distinct(F.concat(F.col(tokens), F.col("_bigrams"))))).drop(
+        "_bigrams"
     )
-    return F.array_sort(F.array_distinct(F.concat(t, bigrams)))
 
 
 def ngram_terms(corpus: DataFrame) -> DataFrame:
     """Distinct unigrams and bigrams present in each text (presence only)."""
-    return corpus.select("text_id", term_list("tokens").alias("terms"))
+    return with_terms(corpus).select("text_id", "terms")
 
 
 def tfidf_weights(terms: DataFrame) -> DataFrame:

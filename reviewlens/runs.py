@@ -333,9 +333,7 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
     corpus = _classifier_corpus(spark, folder)
     model = models.fit_tfidf_classifier(corpus)
-    texts = _corpus(spark, folder).select("text_id", F.col("tokens")).withColumn(
-        "terms", models.term_list("tokens")
-    )
+    texts = models.with_terms(_corpus(spark, folder).select("text_id", F.col("tokens")))
     return models.saved_model_scoring(model, texts, work_folder(spark, "classifier"))
 
 
