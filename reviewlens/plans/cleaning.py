@@ -176,6 +176,10 @@ WHERE user_id IS NOT NULL AND name IS NOT NULL AND review_count IS NOT NULL
   AND cool IS NOT NULL AND elite IS NOT NULL AND fans IS NOT NULL AND average_stars IS NOT NULL
 """
 
+CLEAN_BUSINESS_SQL = """
+SELECT * FROM business WHERE stars IS NOT NULL AND categories IS NOT NULL AND state IS NOT NULL
+"""
+
 REVIEW_INTERACTIONS_SQL = """
 SELECT user_id AS id, business_id, user_id, stars FROM reviews
 """

@@ -21,6 +21,11 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 # Cleaning, publishing and audits ------------------------------------------------
 
+def clean_business(spark: SparkSession, folder: str) -> DataFrame:
+    (business,) = _tables(spark, folder, "business")
+    return cleaning.clean_business(business)
+
+
 def clean_users(spark: SparkSession, folder: str) -> DataFrame:
     (users,) = _tables(spark, folder, "users")
     return cleaning.clean_users(users)
