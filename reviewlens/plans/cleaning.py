@@ -75,19 +75,22 @@ def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.distinct()
 
 
-def _pk_violations(name: str, df: DataFrame, key: str) -> DataFrame:
-    per_key = df.groupBy(key).count()
-    return per_key.agg(
-        F.coalesce(
-            F.sum(F.when(F.col(key).isNull() | (F.col("count") > 1), F.col("count"))), F.lit(0)
-        ).cast("bigint").alias("violations")
-    ).select(F.lit(name).alias("constraint"), "violations")
-
-
-def _fk_violations(name: str, child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    keys = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-    orphans = child.select(fk).where(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+def _key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per key value (null included), reduced map-side before the shuffle."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _pk_violations(name: str, counts: DataFrame, key: str) -> DataFrame:
+    bad = F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n"))
+    return counts.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("violations")).select(
+        F.lit(name).alias("constraint"), "violations"
+    )
+
+
+def _fk_violations(name: str, child_counts: DataFrame, fk: str, parent_counts: DataFrame, pk: str) -> DataFrame:
+    keys = parent_counts.where(F.col(pk).isNotNull()).select(F.col(pk).alias(fk))
+    orphans = child_counts.where(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(name).alias("constraint"), "violations"
     )
 
@@ -97,16 +100,20 @@ def key_violations(business: DataFrame, users: DataFrame, reviews: DataFrame, ti
 
     A primary-key violation is a null key or a key on more than one row
     (each such row counts).  A foreign-key violation is a non-null key with
-    no parent row.  Matching is exact.
+    no parent row.  Matching is exact.  Every key column is first reduced
+    to (value, rows), so the large tables shuffle distinct keys, not rows,
+    and each parent's counts serve both its own check and its children's.
     """
+    b_keys = _key_counts(business, "business_id")
+    u_keys = _key_counts(users, "user_id")
     parts = [
-        _pk_violations("business_pk", business, "business_id"),
-        _pk_violations("users_pk", users, "user_id"),
-        _pk_violations("reviews_pk", reviews, "review_id"),
-        _fk_violations("reviews_user_fk", reviews, "user_id", users, "user_id"),
-        _fk_violations("reviews_business_fk", reviews, "business_id", business, "business_id"),
-        _fk_violations("tips_user_fk", tips, "user_id", users, "user_id"),
-        _fk_violations("tips_business_fk", tips, "business_id", business, "business_id"),
+        _pk_violations("business_pk", b_keys, "business_id"),
+        _pk_violations("users_pk", u_keys, "user_id"),
+        _pk_violations("reviews_pk", _key_counts(reviews, "review_id"), "review_id"),
+        _fk_violations("reviews_user_fk", _key_counts(reviews, "user_id"), "user_id", u_keys, "user_id"),
+        _fk_violations("reviews_business_fk", _key_counts(reviews, "business_id"), "business_id", b_keys, "business_id"),
+        _fk_violations("tips_user_fk", _key_counts(tips, "user_id"), "user_id", u_keys, "user_id"),
+        _fk_violations("tips_business_fk", _key_counts(tips, "business_id"), "business_id", b_keys, "business_id"),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -70,3 +70,15 @@ def test_save_table_replaces(spark):
     files.save_table(df, "reviewlens_test_table")
     back = files.save_table(df.union(df), "reviewlens_test_table")
     assert back.count() == 2
+
+
+def test_labelled_csv_keeps_quoted_multiline_fields(spark):
+    from reviewlens.sources.schemas import LABELLED_REVIEWS_SCHEMA
+
+    d = _tmp()
+    with open(os.path.join(d, "corpus.csv"), "w", encoding="utf-8") as fh:
+        fh.write('text_id,text,label\n1,"Great, ""really"" great\nsecond line<br /><br />end",5\n2,,\n3,plain,1\n')
+    rows = {r.text_id: r for r in files.read_labelled_csv(spark, d, LABELLED_REVIEWS_SCHEMA).collect()}
+    assert rows[1].text == 'Great, "really" great\nsecond line<br /><br />end' and rows[1].label == "5"
+    assert rows[2].text is None and rows[2].label is None
+    assert rows[3].text == "plain"
