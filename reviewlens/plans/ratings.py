@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import normalise_attribute
@@ -129,8 +129,7 @@ def stars_by_attribute(
 def review_star_distribution(reviews: DataFrame) -> DataFrame:
     """Reviews per star value and each value's share of all rated reviews."""
     counts = reviews.where(F.col("stars").isNotNull()).groupBy("stars").agg(F.count(F.lit(1)).alias("num"))
-    # The window runs over one row per distinct star value only.
-    total = F.sum("num").over(Window.partitionBy())
+    total = counts.select(F.sum("num")).scalar()
     return counts.select("stars", "num", (F.col("num") / total).alias("share"))
 
 

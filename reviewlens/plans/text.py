@@ -185,18 +185,11 @@ def sample_balanced_corpus(labelled: DataFrame, seed: int = SPLIT_SEED, label: s
     m / size(c), decided by a seeded hash of its key."""
     rows = labelled.where(F.col("text").isNotNull() & F.col(label).isNotNull())
     sizes = _class_sizes(rows, label)
-    fractions = sizes.select(label, (F.min("_size").over(_all_rows()) / F.col("_size")).alias("_keep"))
-    fractions = broadcast_if_small(fractions, 100_000)
+    smallest = sizes.select(F.min("_size")).scalar()
+    fractions = broadcast_if_small(sizes.select(label, (smallest / F.col("_size")).alias("_keep")), 100_000)
     return rows.join(fractions, label, "inner").where(seeded_unit(seed, key) < F.col("_keep")).select(key, "text", label)
 
 
-def _all_rows():
-    from pyspark.sql import Window
-
-    # Over one row per class only.
-    return Window.partitionBy()
-
-
 # Reference SQL (DuckDB dialect).
 
 SQL_TOKENS = "list_filter(regexp_split_to_array(lower({t}), '[^a-z0-9_]+'), lambda x: x <> '')"

@@ -109,3 +109,18 @@ def test_split_depends_only_on_key(spark):
     x = sorted(text.split_corpus(df.repartition(3)).collect())
     y = sorted(text.split_corpus(df.repartition(11)).collect())
     assert x == y
+
+
+def test_sampled_corpus_is_near_balanced_and_reproducible(spark):
+    sizes = {"5": 1200, "3": 500, "1": 300}
+    rows, i = [], 0
+    for label, n in sizes.items():
+        for _ in range(n):
+            rows.append((i, f"text {i}", label))
+            i += 1
+    df = spark.createDataFrame(rows, "text_id bigint, text string, label string")
+    a = text.sample_balanced_corpus(df, seed=11)
+    counts = {r.label: r["count"] for r in a.groupBy("label").count().collect()}
+    assert all(abs(c - 300) <= 0.05 * 300 + 30 for c in counts.values()) and set(counts) == set(sizes)
+    b = text.sample_balanced_corpus(df.repartition(3), seed=11)
+    assert sorted(r.text_id for r in a.collect()) == sorted(r.text_id for r in b.collect())
