@@ -27,6 +27,8 @@ SPLIT_SEED = 6490
 SPLIT_SHARES = (0.2, 0.4)  # train, valid; the rest is test
 CONTEXT_WIDTH = 3
 VOCABULARY_SIZE = 5000
+# Largest term table broadcast to every task.
+BROADCAST_TERMS = 2_000_000
 
 
 def tokenize_reviews(reviews: DataFrame) -> DataFrame:
@@ -145,13 +147,15 @@ def tfidf_weights(terms: DataFrame) -> DataFrame:
 
     idf = ln((1 + N) / (1 + df)) + 1, so a term in every text weighs 1
     before normalisation.  Document frequencies are aggregated with a
-    map-side combine; adaptive execution splits the hot terms of the join.
+    map-side combine before the join back to the texts.
     """
     n_docs = terms.count()
     present = terms.select("text_id", F.explode("terms").alias("term"))
     df_counts = present.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = df_counts.select("term", (F.log((F.lit(1 + n_docs)) / (F.col("df") + 1)) + 1).alias("raw"))
-    raw = present.join(idf, "term", "inner")
+    # Frequent terms are hot join keys: send the idf table whole when its
+    # size allows, otherwise let adaptive execution split the hot keys.
+    raw = present.join(broadcast_if_small(idf, BROADCAST_TERMS), "term", "inner")
     norms = raw.groupBy("text_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
     return raw.join(norms, "text_id", "inner").select(
         "text_id", "term", (F.col("raw") / F.col("norm")).alias("weight")
