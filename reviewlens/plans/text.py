@@ -10,7 +10,7 @@ which inlines a table only after checking its size.
 from __future__ import annotations
 
 from pyspark.ml.feature import NGram, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import seeded_unit, strip_markup, tokens_of
@@ -27,8 +27,6 @@ SPLIT_SEED = 6490
 SPLIT_SHARES = (0.2, 0.4)  # train, valid; the rest is test
 CONTEXT_WIDTH = 3
 VOCABULARY_SIZE = 5000
-# Largest term table broadcast to every task.
-BROADCAST_TERMS = 2_000_000
 
 
 def tokenize_reviews(reviews: DataFrame) -> DataFrame:
@@ -62,7 +60,11 @@ def build_vocabulary(corpus: DataFrame, size: int = VOCABULARY_SIZE) -> DataFram
     Ids 0 and 1 are kept for padding and unknown tokens.  The ranking runs
     over at most ``size`` rows after a distributed top-k.
     """
-    counts = corpus.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
+    counts = (
+        _explode_present(corpus, "tokens", "token")
+        .groupBy("token")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
     order = [F.desc("count"), F.asc("token")]
     top = counts.orderBy(*order).limit(size).withColumn("_all", F.lit(0))
     return top_n_per_group(top, ["_all"], order, size, "_rank").select(
@@ -114,8 +116,8 @@ def context_windows(corpus: DataFrame, w: int = CONTEXT_WIDTH) -> DataFrame:
     n = F.size("tokens")
     long_enough = corpus.where(n >= 2 * w + 1)
     positions = long_enough.select(
-        "text_id", "tokens", F.explode(F.sequence(F.lit(w), n - F.lit(w + 1))).alias("position")
-    )
+        "text_id", "tokens", F.explode_outer(F.sequence(F.lit(w), n - F.lit(w + 1))).alias("position")
+    ).where(F.col("position").isNotNull())
     i = F.col("position")
     context = F.concat(F.slice("tokens", i - F.lit(w - 1), F.lit(w)), F.slice("tokens", i + F.lit(2), F.lit(w)))
     return positions.select(
@@ -124,6 +126,16 @@ def context_windows(corpus: DataFrame, w: int = CONTEXT_WIDTH) -> DataFrame:
     )
 
 
+def _explode_present(df: DataFrame, array_col: str, out: str, *keep: str) -> DataFrame:
+    """One row per element of a non-empty array.
+
+    ``explode_outer`` plus a null filter on the output keeps the optimizer
+    from pushing an inferred ``size(array) > 0`` filter into the scan, which
+    would evaluate the whole array expression twice per row.
+    """
+    return df.select(*keep, F.explode_outer(array_col).alias(out)).where(F.col(out).isNotNull())
+
+
 def with_terms(df: DataFrame, tokens: str = "tokens", out: str = "terms") -> DataFrame:
     """Add the distinct unigrams and adjacent-token bigrams of ``tokens``,
     sorted ascending.
@@ -149,17 +161,17 @@ def tfidf_weights(terms: DataFrame) -> DataFrame:
     before normalisation.  Document frequencies are aggregated with a
     map-side combine before the join back to the texts.
     """
-    n_docs = terms.count()
-    present = terms.select("text_id", F.explode("terms").alias("term"))
+    n_docs = terms.select(F.count(F.lit(1)).cast("double")).scalar()
+    present = _explode_present(terms, "terms", "term", "text_id")
     df_counts = present.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = df_counts.select("term", (F.log((F.lit(1 + n_docs)) / (F.col("df") + 1)) + 1).alias("raw"))
-    # Frequent terms are hot join keys: send the idf table whole when its
-    # size allows, otherwise let adaptive execution split the hot keys.
-    raw = present.join(broadcast_if_small(idf, BROADCAST_TERMS), "term", "inner")
-    norms = raw.groupBy("text_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norms, "text_id", "inner").select(
-        "text_id", "term", (F.col("raw") / F.col("norm")).alias("weight")
-    )
+    idf = df_counts.select("term", (F.log((n_docs + 1) / (F.col("df") + 1)) + 1).alias("raw"))
+    # Frequent terms are hot join keys.  The idf side is measured after its
+    # shuffle: adaptive execution broadcasts it when it is small and splits
+    # skewed partitions of the texts side when it is not.
+    raw = present.join(idf, "term", "inner")
+    # One text is one window partition; its terms are already in memory.
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("text_id")))
+    return raw.select("text_id", "term", (F.col("raw") / norm).alias("weight"))
 
 
 def _class_sizes(rows: DataFrame, label: str) -> DataFrame:
