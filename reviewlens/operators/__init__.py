@@ -1,7 +1,7 @@
 """Reusable DataFrame operators."""
 
 from reviewlens.operators.indexing import dense_ids, ordered_index, rank_within_group
-from reviewlens.operators.grouping import top_n_per_group
+from reviewlens.operators.grouping import group_size, top_n_per_group
 from reviewlens.operators.lookup import (
     broadcast_if_small,
     drop_listed_tokens,
@@ -14,6 +14,7 @@ __all__ = [
     "dense_ids",
     "drop_listed_tokens",
     "encode_listed_tokens",
+    "group_size",
     "ordered_index",
     "rank_within_group",
     "replace_listed_tokens",

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators import group_size
+
 
 def reviews_by_state(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews (non-null ``review_id``) per business state.
@@ -56,15 +58,11 @@ def five_star_locations(business: DataFrame, stars: float = 5.0) -> DataFrame:
     (across states) and per state, counted before rows with a missing city
     or state are left out."""
     five = business.where(F.col("stars") == stars).select("city", "state", "longitude", "latitude")
-    per_city = five.groupBy("city").agg(F.count(F.lit(1)).alias("num_city"))
+    # Both counts are taken over all five-star rows, before the joins drop
+    # rows whose city or state is null.
     per_state = five.groupBy("state").agg(F.count(F.lit(1)).alias("num_state"))
-    located = five.where(F.col("city").isNotNull() & F.col("state").isNotNull())
-    return (
-        located.join(per_city, "city", "inner")
-        .join(per_state, "state", "inner")
-        .select("city", "num_city", "state", "num_state", "longitude", "latitude")
-        .distinct()
-    )
+    counted = group_size(five, ["city"], "num_city").join(per_state, "state", "inner")
+    return counted.select("city", "num_city", "state", "num_state", "longitude", "latitude").distinct()
 
 
 REVIEWS_BY_STATE_SQL = """

@@ -121,6 +121,27 @@ def compact_json(spark: SparkSession, src: str, dst: str, num_files: int = 1) ->
     lines.repartition(num_files).write.mode("overwrite").text(dst)
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select ``schema``'s columns by name, cast to its types; a column the
+    input lacks becomes null.  Extra input columns are dropped."""
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def publish_table(df: DataFrame, name: str, schema: StructType | None = None, id_col: str | None = None) -> DataFrame:
+    """Conform ``df`` to ``schema`` by column name, optionally add a unique
+    surrogate ``id_col`` (bigint), and replace catalog table ``name``."""
+    out = conform(df, schema) if schema is not None else df
+    if id_col:
+        out = out.select(F.monotonically_increasing_id().alias(id_col), *out.columns)
+    return save_table(out, name)
+
+
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Replace catalog table ``name`` with ``df`` and return the published table."""
     df.write.mode("overwrite").saveAsTable(name)
