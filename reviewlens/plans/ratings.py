@@ -206,3 +206,13 @@ NORMALISED_ATTRIBUTE_PROFILE_SQL = (
     "SELECT attribute, " + SQL_NORMALISE.format(v="raw") + " AS value, count(*) AS businesses\n"
     "FROM a GROUP BY ALL"
 )
+
+ATTRIBUTE_STAR_PROFILE_SQL = (
+    "WITH a AS (SELECT r.stars, x.attribute, x.raw FROM reviews r JOIN business b USING (business_id), "
+    "(SELECT unnest(["
+    + ", ".join(f"{{'attribute': '{n}', 'raw': b.attributes.{n}}}" for n in ATTRIBUTE_NAMES)
+    + "], recursive := true)) x WHERE r.stars IS NOT NULL)\n"
+    "SELECT attribute, value, avg(stars) AS stars FROM (SELECT attribute, "
+    + SQL_NORMALISE.format(v="raw")
+    + " AS value, stars FROM a) WHERE value IS NOT NULL GROUP BY attribute, value"
+)

@@ -83,6 +83,14 @@ def stars_by_attribute(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.stars_by_attribute(b, r)
 
 
+def attribute_star_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean review stars for every normalised value of all fifteen attributes."""
+    from reviewlens.sources.schemas import ATTRIBUTE_NAMES
+
+    b, r = _tables(spark, folder, "business", "reviews")
+    return ratings.stars_by_attribute(b, r, ATTRIBUTE_NAMES)
+
+
 def review_star_distribution(spark: SparkSession, folder: str) -> DataFrame:
     (r,) = _tables(spark, folder, "reviews")
     return ratings.review_star_distribution(r)
