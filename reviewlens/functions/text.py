@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 PARAGRAPH_MARKUP = "<br /><br />"
 
 # Split points: every character that is not an ASCII letter, digit or
-# underscore (text is lower-cased first).
+# underscore (text is lower-cased first); a token is a maximal run of the rest.
 NON_WORD = "[^a-z0-9_]+"
+WORD = "[a-z0-9_]+"
 
 
 def _col(c) -> Column:
@@ -25,6 +26,9 @@ def strip_markup(c) -> Column:
 def tokens_of(c) -> Column:
     """Lower-case word tokens in order, repeats kept, empty pieces dropped.
 
-    ``Café isn't`` gives ``caf, isn, t``; empty or blank text gives [].
+    Equivalent to splitting the lower-cased text at every non-word
+    character and dropping empty pieces, but extracts the word runs
+    directly.  ``Café isn't`` gives ``caf, isn, t``; empty or blank text
+    gives [].
     """
-    return F.array_remove(F.split(F.lower(_col(c)), NON_WORD), "")
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD), 0)
