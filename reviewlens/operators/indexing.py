@@ -29,13 +29,19 @@ def _with_offsets(df: DataFrame, index_col: str, base: int) -> DataFrame:
             "_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS))
         )
     )
+    # One (partition, rows) pair per partition reaches the driver.
     counts = dict(tagged.groupBy("_pid").count().collect())
     n_parts = tagged.rdd.getNumPartitions()
     sizes = [counts.get(p, 0) for p in range(n_parts)]
     starts = [0] + list(accumulate(sizes))[:-1]
-    offset = F.element_at(F.array(*[F.lit(s) for s in starts]), F.col("_pid") + 1) if starts else F.lit(0)
-    return tagged.withColumn(index_col, (offset + F.col("_local") + F.lit(base)).cast("bigint")).drop(
-        "_pid", "_local"
+    offsets = df.sparkSession.createDataFrame(
+        [(p, s) for p, s in enumerate(starts)], "_pid int, _start bigint"
+    )
+    # The offset table has exactly one row per partition: a known bound.
+    return (
+        tagged.join(F.broadcast(offsets), "_pid", "inner")
+        .withColumn(index_col, (F.col("_start") + F.col("_local") + F.lit(base)).cast("bigint"))
+        .drop("_pid", "_local", "_start")
     )
 
 
