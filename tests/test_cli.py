@@ -1,5 +1,7 @@
 """The command-line jobs read JSON Lines with fixed schemas and replace output."""
 
+# Every business, user, review, tip and text line built here is made up for the tests.
+
 import json
 import os
 import tempfile

@@ -1,5 +1,7 @@
 """Hand-written rows for the semantics each report must keep."""
 
+# Every business, user, review, tip and text line built here is made up for the tests.
+
 from pyspark.sql import functions as F
 
 from reviewlens.plans import categories, cleaning, engagement, geography, ratings, text, trends

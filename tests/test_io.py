@@ -1,5 +1,7 @@
 """Readers and writers keep values exactly through a round trip."""
 
+# Every business, user, review, tip and text line built here is made up for the tests.
+
 import json
 import os
 import tempfile

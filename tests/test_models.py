@@ -71,7 +71,10 @@ def test_loss_history_falls(spark, data_root):
 
 
 def _planted(spark):
-    """Two user groups with separate tastes; some positives held out."""
+    """Two user groups with separate tastes; some positives held out.
+
+    The users and businesses are made up for the test.
+    """
     rnd = random.Random(3)
     rows, held = [], []
     for g, items in (("a", [f"a{i}" for i in range(12)]), ("b", [f"b{i}" for i in range(12)])):

@@ -1,5 +1,7 @@
 """Operators against brute-force results, on several partitionings."""
 
+# Every business, user, review, tip and text line built here is made up for the tests.
+
 import random
 
 import pytest

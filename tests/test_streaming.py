@@ -1,5 +1,7 @@
 """The live splitter equals its batch result and resumes from its checkpoint."""
 
+# Every business, user, review, tip and text line built here is made up for the tests.
+
 import os
 import tempfile
 
