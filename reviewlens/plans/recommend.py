@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators import broadcast_if_small, dense_ids, ordered_index, top_n_per_group
-from reviewlens.session import checkpoint_root
+from reviewlens.session import checkpoint_root, materialize
 
 # Candidate ranks are generated and counted in blocks of this many ranks,
 # so a user with many reviews is spread over many small window partitions.
@@ -184,7 +184,8 @@ def _bucketed_top(model: FactorModel, seen: DataFrame, side: str, n: int, only:
     targets = ids.join(seen_counts, key, "left").withColumn("k", F.coalesce("k", F.lit(0)))
     if only is not None:
         targets = targets.join(only.select(key), key, "left_semi")
-    targets = targets.withColumn("bucket", F.ceil(F.log2(F.col("k") + 1)).cast("int"))
+    # One row per id, filtered once per bucket below: computed once.
+    targets = materialize(targets.withColumn("bucket", F.ceil(F.log2(F.col("k") + 1)).cast("int")))
     buckets = targets.groupBy("bucket").agg(F.max("k").alias("kmax")).collect()
     parts = []
     for row in buckets:
