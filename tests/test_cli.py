@@ -36,3 +36,35 @@ def test_yearly_stats_job_partitions_by_year(spark):
     cli.main(["yearly-stats", "--business", f"{root}/b", "--reviews", f"{root}/r", "--out", f"{root}/out"])
     assert sorted(d for d in os.listdir(f"{root}/out/yearly_name_stats") if d.startswith("year=")) == ["year=2008", "year=2020"]
     assert spark.read.json(f"{root}/out/survivor_count").first().survivors == 1
+
+
+def test_stream_job_scores_with_saved_model_and_resumes(spark, data_root):
+    from reviewlens.streaming import split_reviews
+
+    sf = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="reviewlens-cli-")
+    cli.main(["text-star-model", "--reviews", f"{sf}/reviews.parquet", "--stop-words", f"{sf}/stop_words.parquet",
+              "--out", f"{root}/text"])
+    lines = spark.read.parquet(f"{sf}/review_lines.parquet")
+    lines.write.parquet(f"{root}/incoming/batch-1")
+    args = ["stream", "--model", f"{root}/text/model", "--source", "parquet", "--lines", f"{root}/incoming/*",
+            "--checkpoint", f"{root}/ckpt", "--out", f"{root}/scored", "--once"]
+    cli.main(args)
+    cli.main(args)
+    scored = spark.read.parquet(f"{root}/scored")
+    assert scored.count() == split_reviews(lines).count()
+    assert scored.select("line_id", "seq").distinct().count() == scored.count()
+    assert {r.prediction for r in scored.select("prediction").distinct().collect()} <= {1.0, 2.0, 3.0, 4.0, 5.0}
+
+
+def test_recommend_job_reads_interactions_and_saves_factors(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="reviewlens-cli-")
+    cli.main(["review-interactions", "--reviews", f"{sf}/reviews.parquet", "--out", f"{root}/interactions"])
+    cli.main(["recommend", "--interactions", f"{root}/interactions", "--out", f"{root}/rec"])
+    from reviewlens.plans.recommend import FactorModel
+
+    model = FactorModel.load(spark, f"{root}/rec/factors")
+    assert model.user_factors().count() > 0 and model.item_factors().count() > 0
+    recs = spark.read.json(f"{root}/rec/recommendations")
+    assert recs.count() > 0 and recs.agg({"rank": "max"}).first()[0] <= 10
