@@ -351,22 +351,19 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Word vectors learned on the normalised corpus, projected to two
+    dimensions for its 20 most frequent tokens."""
     from pyspark.ml.feature import Word2Vec
+    from pyspark.sql import functions as F
 
     from reviewlens.plans import models, text
 
     corpus = _corpus(spark, folder)
     vectors = Word2Vec(inputCol="tokens", vectorSize=100, minCount=1, seed=42).fit(corpus).getVectors()
-    words = text.build_vocabulary(corpus, size=20).select(F_col_word())
+    words = text.build_vocabulary(corpus, size=20).select(F.col("token").alias("word"))
     return models.embedding_projection(vectors, words)
 
 
-def F_col_word():
-    from pyspark.sql import functions as F
-
-    return F.col("token").alias("word")
-
-
 # Recommendation ---------------------------------------------------------------
 
 def _interactions(spark: SparkSession, folder: str) -> DataFrame:
