@@ -69,15 +69,18 @@ def _job_quarantine(spark, a):
 def _job_publish(spark, a):
     from reviewlens.plans import cleaning
 
+    # Tables are stored under --out, one folder per table, and replaced on rerun.
     prefix = f"{a.database}." if a.database else ""
     if a.users:
-        files.save_table(cleaning.typed_users(read_input(spark, a.users, "users")), prefix + "users")
+        files.save_table(cleaning.typed_users(read_input(spark, a.users, "users")), prefix + "users", f"{a.out}/users")
     if a.reviews:
-        files.save_table(cleaning.typed_reviews(read_input(spark, a.reviews, "reviews")), prefix + "reviews")
+        files.save_table(
+            cleaning.typed_reviews(read_input(spark, a.reviews, "reviews")), prefix + "reviews", f"{a.out}/reviews"
+        )
     if a.tips:
-        files.save_table(cleaning.typed_tips(read_input(spark, a.tips, "tips")), prefix + "tips")
+        files.save_table(cleaning.typed_tips(read_input(spark, a.tips, "tips")), prefix + "tips", f"{a.out}/tips")
     if a.business:
-        files.save_table(read_input(spark, a.business, "business"), prefix + "business")
+        files.save_table(read_input(spark, a.business, "business"), prefix + "business", f"{a.out}/business")
 
 
 def _job_key_audit(spark, a):

@@ -464,10 +464,10 @@ def stream_review_scoring(spark: SparkSession, folder: str) -> DataFrame:
 # Publishing and export --------------------------------------------------------
 
 def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    from reviewlens.session import work_folder
     from reviewlens.sources.files import save_table
 
-    save_table(df, name)
-    return spark.read.table(f"spark_catalog.default.{name}")
+    return save_table(df, name, work_folder(spark, f"table-{name}"))
 
 
 def publish_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,19 +133,34 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def publish_table(df: DataFrame, name: str, schema: StructType | None = None, id_col: str | None = None) -> DataFrame:
+def publish_table(
+    df: DataFrame,
+    name: str,
+    schema: StructType | None = None,
+    id_col: str | None = None,
+    path: str | None = None,
+) -> DataFrame:
     """Conform ``df`` to ``schema`` by column name, optionally add a unique
     surrogate ``id_col`` (bigint), and replace catalog table ``name``."""
     out = conform(df, schema) if schema is not None else df
     if id_col:
         out = out.select(F.monotonically_increasing_id().alias(id_col), *out.columns)
-    return save_table(out, name)
+    return save_table(out, name, path)
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace catalog table ``name`` with ``df`` and return the published table."""
-    df.write.mode("overwrite").saveAsTable(name)
-    return df.sparkSession.table(name)
+def save_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Replace catalog table ``name`` with ``df`` and return the published table.
+
+    With ``path`` the table's files live in that folder (an external
+    table), which a rerun overwrites; this also works when a catalog that
+    does not persist between sessions has forgotten an earlier table whose
+    managed folder still exists.
+    """
+    writer = df.write.mode("overwrite")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return df.sparkSession.read.table(name)
 
 
 def preview(df: DataFrame, n: int = 20, schema: bool = False) -> None:

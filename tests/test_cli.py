@@ -68,3 +68,18 @@ def test_recommend_job_reads_interactions_and_saves_factors(spark, data_root):
     assert model.user_factors().count() > 0 and model.item_factors().count() > 0
     recs = spark.read.json(f"{root}/rec/recommendations")
     assert recs.count() > 0 and recs.agg({"rank": "max"}).first()[0] <= 10
+
+
+def test_publish_then_audit_the_published_tables(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="reviewlens-cli-")
+    spark.sql("CREATE DATABASE IF NOT EXISTS reviewlens_cli_test")
+    args = ["publish", "--database", "reviewlens_cli_test", "--out", f"{root}/tables"]
+    for table in ("business", "users", "reviews", "tips"):
+        args += [f"--{table}", f"{sf}/{table}.parquet"]
+    cli.main(args)
+    cli.main(args)
+    assert spark.read.table("reviewlens_cli_test.reviews").count() == spark.read.parquet(f"{sf}/reviews.parquet").count()
+    assert dict(spark.read.table("reviewlens_cli_test.users").dtypes)["member_since"] == "date"
+    cli.main(["key-audit", "--database", "reviewlens_cli_test", "--out", f"{root}/audit"])
+    assert spark.read.json(f"{root}/audit").count() == 7
