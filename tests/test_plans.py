@@ -17,7 +17,8 @@ REPORTS = [
     runs.high_rated_trend, runs.top_survivors_high_rated, runs.key_violations_audit, runs.review_count_drift,
     runs.quarantine_orphan_reviews, runs.dedupe_reviews, runs.clean_users, runs.tokenize_reviews,
     runs.remove_stop_words, runs.normalize_corpus, runs.ngram_terms, runs.tfidf_weights, runs.context_windows,
-    runs.item_popularity, runs.star_features,
+    runs.item_popularity, runs.star_features, runs.negative_samples, runs.training_pairs,
+    runs.attribute_star_profile, runs.balance_classes, runs.sample_balanced_corpus,
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
