@@ -55,6 +55,14 @@ def test_stream_job_scores_with_saved_model_and_resumes(spark, data_root):
     assert scored.count() == split_reviews(lines).count()
     assert scored.select("line_id", "seq").distinct().count() == scored.count()
     assert {r.prediction for r in scored.select("prediction").distinct().collect()} <= {1.0, 2.0, 3.0, 4.0, 5.0}
+    from pyspark.ml import PipelineModel
+
+    from reviewlens.streaming import score_reviews
+
+    batch = score_reviews(PipelineModel.load(f"{root}/text/model"), split_reviews(lines))
+    assert sorted(map(tuple, scored.select("line_id", "seq", "text", "prediction").collect())) == sorted(
+        map(tuple, batch.collect())
+    )
 
 
 def test_recommend_job_reads_interactions_and_saves_factors(spark, data_root):
