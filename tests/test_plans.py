@@ -62,3 +62,15 @@ def test_group_size_and_publish_table(spark):
     table = files.publish_table(df, "reviewlens_published", schema, id_col="row_id")
     assert table.columns == ["row_id", "k", "v", "w"]
     assert table.select("row_id").distinct().count() == 4 and table.where("w IS NOT NULL").count() == 0
+
+
+def test_top_n_limits_each_group_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators import top_n_per_group
+
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    out = top_n_per_group(df, ["g"], [F.desc("v")], 10)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan and "WindowGroupLimit" in plan
+    assert out.count() == 30
