@@ -91,3 +91,61 @@ def test_publish_then_audit_the_published_tables(spark, data_root):
     assert dict(spark.read.table("reviewlens_cli_test.users").dtypes)["member_since"] == "date"
     cli.main(["key-audit", "--database", "reviewlens_cli_test", "--out", f"{root}/audit"])
     assert spark.read.json(f"{root}/audit").count() == 7
+
+
+def test_report_jobs_write_what_the_library_returns(spark, data_root):
+    from reviewlens import runs
+
+    sf = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="reviewlens-cli-")
+    t = {name: f"{sf}/{name}.parquet" for name in ("business", "users", "reviews", "tips")}
+    both = ["--business", t["business"], "--reviews", t["reviews"]]
+
+    def count(path):
+        return spark.read.json(path).count()
+
+    cli.main(["clean-business", "--business", t["business"], "--out", f"{root}/cb"])
+    assert count(f"{root}/cb") == runs.clean_business(spark, sf).count()
+    cli.main(["clean-users", "--users", t["users"], "--out", f"{root}/cu"])
+    assert count(f"{root}/cu") == runs.clean_users(spark, sf).count()
+    cli.main(["dedupe-reviews", "--reviews", t["reviews"], "--out", f"{root}/dd"])
+    assert count(f"{root}/dd") == runs.dedupe_reviews(spark, sf).count()
+    cli.main(["quarantine-orphans", "--users", t["users"], *both, "--out", f"{root}/q"])
+    assert count(f"{root}/q/quarantined") + count(f"{root}/q/linked") == spark.read.parquet(t["reviews"]).count()
+    cli.main(["review-ratios", *both, "--out", f"{root}/ratios"])
+    assert count(f"{root}/ratios/good_review_ratio") == runs.good_review_ratio(spark, sf).count()
+    assert os.path.isdir(f"{root}/ratios/bad_review_ratio")
+    cli.main(["good-review-counts", *both, "--out", f"{root}/g"])
+    assert count(f"{root}/g") == runs.good_review_counts(spark, sf).count()
+    cli.main(["bad-review-counts", *both, "--out", f"{root}/b"])
+    assert count(f"{root}/b") == runs.bad_review_counts(spark, sf).count()
+    cli.main(["stars-by-attribute", *both, "--out", f"{root}/attr"])
+    assert sorted(d for d in os.listdir(f"{root}/attr")) == ["DogsAllowed", "NoiseLevel", "WiFi"]
+    cli.main(["top-businesses", "--users", t["users"], "--tips", t["tips"], *both, "--out", f"{root}/top"])
+    for sub in ("top_city_businesses", "top_star_distribution", "cohort_reputation", "tip_review_balance"):
+        assert os.path.isdir(f"{root}/top/{sub}")
+    cli.main(["five-star-locations", "--business", t["business"], "--out", f"{root}/five"])
+    cli.main(["category-counts", "--business", t["business"], "--out", f"{root}/cats"])
+    cli.main(["category-review-quality", *both, "--category-counts", f"{root}/cats", "--out", f"{root}/catq"])
+    assert count(f"{root}/catq") == runs.category_review_quality(spark, sf).count()
+    cli.main(["yearly-stats", *both, "--out", f"{root}/yearly"])
+    cli.main(["survivors", "--stats", f"{root}/yearly/yearly_name_stats", "--out", f"{root}/surv"])
+    assert count(f"{root}/surv/high_rated_trend") == runs.high_rated_trend(spark, sf).count()
+    cli.main(["export-csv", "--business", t["business"], "--out", f"{root}/csv"])
+    assert spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{root}/csv").count() == 15
+    cli.main(["compact", "--src", f"{root}/dd", "--files", "1", "--out", f"{root}/one"])
+    assert count(f"{root}/one") == count(f"{root}/dd")
+    cli.main(["star-model", "--business", t["business"], "--out", f"{root}/star"])
+    assert os.path.isdir(f"{root}/star/model") and os.path.isdir(f"{root}/star/predictions")
+
+
+def test_text_classifier_job_saves_models_and_reports(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    root = tempfile.mkdtemp(prefix="reviewlens-cli-")
+    cli.main(["text-classifiers", "--labelled", f"{sf}/labelled_reviews.parquet", "--stop-words",
+              f"{sf}/stop_words.parquet", "--stem-terms", f"{sf}/stem_terms.parquet", "--out", f"{root}/clf"])
+    for sub in ("tfidf_model", "neural_model"):
+        assert os.path.isdir(f"{root}/clf/{sub}")
+    splits = {r.split for r in spark.read.json(f"{root}/clf/tfidf_report").collect()}
+    assert splits == {"train", "valid", "test"}
+    assert spark.read.json(f"{root}/clf/loss_history").count() > 1
