@@ -61,6 +61,26 @@ def category_review_quality(
     )
 
 
+def category_star_profile(business: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category: rated businesses listing it, their mean stars, and the
+    mean business stars weighted by each business's matched reviews.
+
+    Categories are split as in :func:`category_counts`; businesses without
+    stars are left out.  A category whose businesses have no reviews gets a
+    null weighted mean.
+    """
+    per_business = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    rated = business.where(F.col("stars").isNotNull()).select("business_id", "stars", "categories")
+    spread = _category_rows(rated, "business_id", "stars").join(per_business, "business_id", "left")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    return spread.groupBy("category").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.avg("stars").alias("mean_stars"),
+        F.try_divide(F.sum(F.col("stars") * n), F.sum(n)).alias("review_weighted_stars"),
+        F.sum(n).cast("bigint").alias("reviews"),
+    )
+
+
 CATEGORY_COUNTS_SQL = """
 SELECT categories, count(*) AS num
 FROM (SELECT unnest(string_split(categories, ', ')) AS categories FROM business WHERE categories IS NOT NULL)
@@ -76,3 +96,13 @@ WITH bc AS (SELECT business_id, unnest(string_split(categories, ', ')) AS catego
 SELECT q.category, q.sum_reviews, q.good_reviews, q.good_reviews / q.sum_reviews AS good_rate, cnt.num
 FROM q JOIN cnt USING (category)
 """
+
+CATEGORY_STAR_PROFILE_SQL = """
+WITH bc AS (SELECT business_id, stars, unnest(string_split(categories, ', ')) AS category
+            FROM business WHERE categories IS NOT NULL AND stars IS NOT NULL),
+     n AS (SELECT business_id, count(*) AS n FROM reviews GROUP BY business_id)
+SELECT category, count(*) AS businesses, avg(stars) AS mean_stars,
+       sum(stars * coalesce(n.n, 0)) / sum(coalesce(n.n, 0)) AS review_weighted_stars,
+       CAST(sum(coalesce(n.n, 0)) AS BIGINT) AS reviews
+FROM bc LEFT JOIN n USING (business_id) GROUP BY category
+"""

@@ -135,6 +135,11 @@ def category_review_quality(spark: SparkSession, folder: str) -> DataFrame:
     return categories.category_review_quality(b, r)
 
 
+def category_star_profile(spark: SparkSession, folder: str) -> DataFrame:
+    b, r = _tables(spark, folder, "business", "reviews")
+    return categories.category_star_profile(b, r)
+
+
 # Engagement -------------------------------------------------------------------
 
 def cohort_reputation(spark: SparkSession, folder: str) -> DataFrame:

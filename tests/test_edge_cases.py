@@ -267,3 +267,13 @@ def test_survivors_need_every_year(spark):
     assert trends.survivor_count(stats).first().survivors == 2
     assert [r.name for r in trends.survivors_all_years(stats).collect()] == ["b"]
     assert F is not None
+
+
+def test_category_star_profile_without_reviews(spark):
+    b = business(spark, [{"business_id": "a", "categories": "Food", "stars": 4.0},
+                         {"business_id": "b", "categories": "Food, Bars", "stars": 2.0},
+                         {"business_id": "c", "categories": "Bars", "stars": None}])
+    r = reviews(spark, [{"business_id": "a"}, {"business_id": "a"}, {"business_id": "a"}])
+    got = {x.category: (x.businesses, x.mean_stars, x.review_weighted_stars, x.reviews)
+           for x in categories.category_star_profile(b, r).collect()}
+    assert got == {"Food": (2, 3.0, 4.0, 3), "Bars": (1, 2.0, None, 0)}
