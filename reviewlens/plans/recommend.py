@@ -46,29 +46,36 @@ def popularity_ranks(interactions: DataFrame) -> DataFrame:
 
 def negative_samples(interactions: DataFrame, block: int = RANK_BLOCK) -> DataFrame:
     """For each user with k distinct businesses, the first k businesses in
-    popularity order that the user never reviewed (fewer if fewer exist).
+    popularity order that the user never reviewed (fewer if fewer exist)."""
+    return popular_unseen(interactions, None, block).select("user_id", "business_id")
 
-    Those k lie within the 2k most popular businesses, so each user gets
-    at most 2k candidate ranks (twice the interactions overall).  A
-    candidate is kept when its rank minus the user's reviewed businesses
-    ranked before it is at most k; that running count is a prefix sum over
-    rank blocks, then within a block.
+
+def popular_unseen(interactions: DataFrame, want: int | None = None, block: int = RANK_BLOCK) -> DataFrame:
+    """For each user, the first ``want`` businesses in popularity order that
+    the user never reviewed (``want=None``: as many as the user reviewed).
+
+    With k reviewed businesses those lie within the k + want most popular,
+    so each user gets at most k + want candidate ranks.  A candidate is kept
+    when its rank minus the user's reviewed businesses ranked before it is
+    at most ``want``; that running count is a prefix sum over rank blocks,
+    then within a block.
     """
     pairs = reviewed_pairs(interactions)
-    per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
-    max_k = per_user.agg(F.max("k")).first()[0]
-    if not max_k:
+    want_col = F.col("k") if want is None else F.lit(want)
+    per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("k")).withColumn("want", want_col)
+    max_lim = per_user.agg(F.max(F.col("k") + F.col("want"))).first()[0]
+    if not max_lim:
         return pairs.select("user_id", "business_id").limit(0)
-    ranks = popularity_ranks(interactions).where(F.col("prank") <= 2 * max_k).select("prank", "business_id")
+    ranks = popularity_ranks(interactions).where(F.col("prank") <= max_lim).select("prank", "business_id")
     n_ranked = ranks.count()
     ranks = broadcast_if_small(ranks, BROADCAST_ROWS)
 
-    lim = F.least(F.col("k") * 2, F.lit(n_ranked))
+    lim = F.least(F.col("k") + F.col("want"), F.lit(n_ranked))
     blocks = per_user.select(
-        "user_id", "k", lim.alias("lim"),
-    ).select("user_id", "k", "lim", F.explode(F.sequence(F.lit(0), F.floor((F.col("lim") - 1) / block))).alias("blk"))
+        "user_id", "want", lim.alias("lim"),
+    ).select("user_id", "want", "lim", F.explode(F.sequence(F.lit(0), F.floor((F.col("lim") - 1) / block))).alias("blk"))
     candidates = blocks.select(
-        "user_id", "k", "blk",
+        "user_id", "want", "blk",
         F.explode(
             F.sequence(F.col("blk") * block + 1, F.least((F.col("blk") + 1) * block, F.col("lim")))
         ).alias("prank"),
@@ -94,7 +101,9 @@ def negative_samples(interactions: DataFrame, block: int = RANK_BLOCK) -> DataFr
         before_block, ["user_id", "blk"], "inner"
     )
     unseen_position = F.col("prank") - F.col("before_block") - F.col("before_in_block")
-    return counted.where((F.col("seen") == 0) & (unseen_position <= F.col("k"))).select("user_id", "business_id")
+    return counted.where((F.col("seen") == 0) & (unseen_position <= F.col("want"))).select(
+        "user_id", "business_id", unseen_position.cast("int").alias("rank")
+    )
 
 
 def training_pairs(interactions: DataFrame) -> DataFrame:
@@ -223,6 +232,35 @@ def likely_customers(model: FactorModel, interactions: DataFrame, n: int = 10, b
     return _bucketed_top(model, reviewed_pairs(interactions), "item", n, only)
 
 
+def hit_rate(interactions: DataFrame, n: int = 10, holdout: float = 0.1, seed: int = 7) -> DataFrame:
+    """Share of held-out reviewed pairs whose business reaches the user's
+    top ``n``, for the factor model and for a most-popular baseline.
+
+    A seeded hash of each distinct (user, business) pair holds out about
+    ``holdout`` of them; both recommenders learn from the other reviews
+    only.  Held-out pairs of users with no remaining reviews count as
+    misses.
+    """
+    from reviewlens.functions import seeded_unit
+
+    pairs = reviewed_pairs(interactions)
+    key = F.concat_ws("|", "user_id", "business_id")
+    held = pairs.where(seeded_unit(seed, key) < holdout)
+    kept = interactions.where(seeded_unit(seed, key) >= holdout)
+    model = fit_factors(training_pairs(kept))
+    candidates = {
+        "factor_model": recommend_for_users(model, kept, n).select("user_id", "business_id"),
+        "most_popular": popular_unseen(kept, n).select("user_id", "business_id"),
+    }
+    spark = interactions.sparkSession
+    held_out = held.count()
+    rows = []
+    for name, recs in candidates.items():
+        hits = held.join(recs, ["user_id", "business_id"], "left_semi").count()
+        rows.append((name, held_out, hits, hits / held_out if held_out else None))
+    return spark.createDataFrame(rows, "recommender string, held_out bigint, hits bigint, hit_rate double")
+
+
 # Reference SQL (DuckDB dialect).  The negative samples are stated by brute
 # force over all users x businesses, which is fine for checking small data.
 

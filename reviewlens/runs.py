@@ -417,6 +417,12 @@ def score_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.score_pairs(model, recommend.training_pairs(interactions))
 
 
+def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import recommend
+
+    return recommend.hit_rate(_interactions(spark, folder))
+
+
 def recommend_for_users(spark: SparkSession, folder: str) -> DataFrame:
     from reviewlens.plans import recommend
 

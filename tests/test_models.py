@@ -113,3 +113,12 @@ def test_likely_customers_for_one_business(spark):
     assert rows and all(r.business_id == "a0" for r in rows)
     assert not any((r.user_id, r.business_id) in seen for r in rows)
     assert [r.rank for r in sorted(rows, key=lambda r: r.rank)] == list(range(1, len(rows) + 1))
+
+
+def test_hit_rate_of_factor_model_beats_popularity_on_planted_tastes(spark):
+    interactions, _ = _planted(spark)
+    rows = {r.recommender: r for r in recommend.hit_rate(interactions, n=5, holdout=0.2).collect()}
+    assert set(rows) == {"factor_model", "most_popular"}
+    assert rows["factor_model"].held_out == rows["most_popular"].held_out > 0
+    assert 0 <= rows["most_popular"].hit_rate <= 1
+    assert rows["factor_model"].hit_rate > rows["most_popular"].hit_rate

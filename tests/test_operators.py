@@ -126,3 +126,20 @@ def test_sampled_corpus_is_near_balanced_and_reproducible(spark):
     assert all(abs(c - 300) <= 0.05 * 300 + 30 for c in counts.values()) and set(counts) == set(sizes)
     b = text.sample_balanced_corpus(df.repartition(3), seed=11)
     assert sorted(r.text_id for r in a.collect()) == sorted(r.text_id for r in b.collect())
+
+
+@pytest.mark.parametrize("block", [1, 3, 4096])
+def test_popular_unseen_fixed_count_matches_brute_force(spark, block):
+    from collections import Counter
+
+    rnd = random.Random(40 + block)
+    pairs = [(f"u{rnd.randint(0, 9)}", f"b{int(rnd.paretovariate(1.1)) % 18}") for _ in range(150)]
+    df = spark.createDataFrame([(u, b, u) for u, b in pairs], "user_id string, business_id string, id string")
+    got = {(r.user_id, r.business_id, r.rank) for r in recommend.popular_unseen(df, 3, block=block).collect()}
+    pop = Counter(b for _, b in pairs)
+    order = sorted(pop, key=lambda b: (-pop[b], b))
+    seen = {}
+    for u, b in pairs:
+        seen.setdefault(u, set()).add(b)
+    want = {(u, b, i + 1) for u, items in seen.items() for i, b in enumerate([b for b in order if b not in items][:3])}
+    assert got == want
