@@ -50,25 +50,36 @@ def _explode_regroup(
     tokens_col: str,
     rewrite,
     out_col: str,
+    key: str | None = None,
 ) -> DataFrame:
     """Rewrite each token array through a join: explode with positions,
     transform, then rebuild the arrays in order.  Rows keep their identity
-    through a generated, checkpointed row id; empty results stay empty."""
+    through ``key`` when the caller names a unique column, otherwise
+    through a generated row id fixed by a checkpoint; empty results stay
+    empty."""
     from reviewlens.session import materialize
 
-    keyed = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+    if key is not None:
+        keyed = df.withColumn("_row", F.col(key))
+    else:
+        keyed = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
     parts = keyed.select("_row", F.posexplode(tokens_col).alias("_pos", "_tok"))
     parts = rewrite(parts)
     tok_type = parts.schema["_tok"].dataType.simpleString()
     rebuilt = parts.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_parts"))
     out = keyed.join(rebuilt, "_row", "left")
     empty = F.array().cast(f"array<{tok_type}>")
+    rebuilt_tokens = F.coalesce(F.transform("_parts", lambda s: s["_tok"]), empty)
+    null_in = F.col(tokens_col).isNull()
     return out.withColumn(
-        out_col, F.coalesce(F.transform("_parts", lambda s: s["_tok"]), empty)
+        out_col, F.when(null_in, F.lit(None).cast(f"array<{tok_type}>")).otherwise(rebuilt_tokens)
     ).drop("_row", "_parts")
 
 
-def drop_listed_tokens(df: DataFrame, tokens_col: str, words: DataFrame, word_col: str = "word", out_col: str | None = None) -> DataFrame:
+def drop_listed_tokens(
+    df: DataFrame, tokens_col: str, words: DataFrame, word_col: str = "word", out_col: str | None = None,
+    key: str | None = None,
+) -> DataFrame:
     """Remove every token found in ``words``; order and repeats of the rest stay.
 
     A word list of checked size goes to MLlib's case-sensitive
@@ -88,11 +99,16 @@ def drop_listed_tokens(df: DataFrame, tokens_col: str, words: DataFrame, word_co
         kept = F.when(F.col(tokens_col).isNull(), F.lit(None).cast("array<string>")).otherwise(F.col("_kept"))
         return removed.withColumn(out_col, kept).drop("_in", "_kept")
     table = words.select(F.col(word_col).alias("_tok")).distinct()
-    return _explode_regroup(df, tokens_col, lambda p: p.join(table, "_tok", "left_anti"), out_col)
+    return _explode_regroup(df, tokens_col, lambda p: p.join(table, "_tok", "left_anti"), out_col, key)
+
 
+def replace_listed_tokens(
+    df: DataFrame, tokens_col: str, terms: DataFrame, key: str = "token", value: str = "stem",
+    out_col: str | None = None, row_key: str | None = None,
+) -> DataFrame:
+    """Replace every token found in ``terms.key`` by its ``value``; others stay.
 
-def replace_listed_tokens(df: DataFrame, tokens_col: str, terms: DataFrame, key: str = "token", value: str = "stem", out_col: str | None = None) -> DataFrame:
-    """Replace every token found in ``terms.key`` by its ``value``; others stay."""
+    ``row_key`` names a unique column of ``df``, used by the join path."""
     out_col = out_col or tokens_col
     m = _constant_map(terms, key, value)
     if m is not None:
@@ -106,11 +122,16 @@ def replace_listed_tokens(df: DataFrame, tokens_col: str, terms: DataFrame, key:
             "_row", "_pos", F.coalesce("_new", "_tok").alias("_tok")
         )
 
-    return _explode_regroup(df, tokens_col, rewrite, out_col)
+    return _explode_regroup(df, tokens_col, rewrite, out_col, row_key)
 
 
-def encode_listed_tokens(df: DataFrame, tokens_col: str, vocab: DataFrame, key: str = "token", value: str = "id", unknown: int = 1, out_col: str = "ids") -> DataFrame:
-    """Map each token to its vocabulary id, or ``unknown`` when absent."""
+def encode_listed_tokens(
+    df: DataFrame, tokens_col: str, vocab: DataFrame, key: str = "token", value: str = "id", unknown: int = 1,
+    out_col: str = "ids", row_key: str | None = None,
+) -> DataFrame:
+    """Map each token to its vocabulary id, or ``unknown`` when absent.
+
+    ``row_key`` names a unique column of ``df``, used by the join path."""
     m = _constant_map(vocab, key, value)
     if m is not None:
         return df.withColumn(
@@ -124,4 +145,4 @@ def encode_listed_tokens(df: DataFrame, tokens_col: str, vocab: DataFrame, key:
             "_row", "_pos", F.coalesce("_id", F.lit(unknown)).cast("int").alias("_tok")
         )
 
-    return _explode_regroup(df, tokens_col, rewrite, out_col)
+    return _explode_regroup(df, tokens_col, rewrite, out_col, row_key)

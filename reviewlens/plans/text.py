@@ -50,8 +50,10 @@ def normalize_corpus(labelled: DataFrame, stop_words: DataFrame, stem_terms: Dat
     tokens = labelled.where(F.col("text").isNotNull()).select(
         "text_id", "label", tokens_of(strip_markup("text")).alias("tokens")
     )
-    tokens = drop_listed_tokens(tokens, "tokens", stop_words, "word")
-    return replace_listed_tokens(tokens, "tokens", stem_terms, "token", "stem")
+    # text_id is unique, so large lookup tables can be joined without
+    # fixing generated row ids first.
+    tokens = drop_listed_tokens(tokens, "tokens", stop_words, "word", key="text_id")
+    return replace_listed_tokens(tokens, "tokens", stem_terms, "token", "stem", row_key="text_id")
 
 
 def build_vocabulary(corpus: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -78,7 +80,7 @@ def encode_tokens(corpus: DataFrame, vocabulary: DataFrame, pad_to: int | None =
     With ``pad_to`` the id list is padded on the right with 0 up to that
     length; ``length`` is always the number of tokens.
     """
-    out = encode_listed_tokens(corpus, "tokens", vocabulary, "token", "id", unknown=1, out_col="ids")
+    out = encode_listed_tokens(corpus, "tokens", vocabulary, "token", "id", unknown=1, out_col="ids", row_key="text_id")
     ids = F.col("ids")
     if pad_to is not None:
         ids = F.concat(ids, F.array_repeat(F.lit(0), F.greatest(F.lit(pad_to) - F.size("ids"), F.lit(0))))

@@ -143,3 +143,18 @@ def test_popular_unseen_fixed_count_matches_brute_force(spark, block):
         seen.setdefault(u, set()).add(b)
     want = {(u, b, i + 1) for u, items in seen.items() for i, b in enumerate([b for b in order if b not in items][:3])}
     assert got == want
+
+
+def test_join_path_with_a_row_key_matches_generated_ids(spark, monkeypatch):
+    corpus = spark.createDataFrame(
+        [(1, ["a", "the", "b", "a"]), (2, []), (3, ["the"]), (4, None)], "text_id bigint, tokens array<string>"
+    )
+    stems = spark.createDataFrame([("a", "A")], "token string, stem string")
+    monkeypatch.setattr(lookup, "MAX_CONSTANT_ENTRIES", 0)
+    keyed = sorted((r.text_id, r.tokens) for r in lookup.replace_listed_tokens(corpus, "tokens", stems, row_key="text_id").collect())
+    generated = sorted((r.text_id, r.tokens) for r in lookup.replace_listed_tokens(corpus, "tokens", stems).collect())
+    assert keyed == generated
+    assert keyed[0] == (1, ["A", "the", "b", "A"]) and keyed[1] == (2, []) and keyed[3] == (4, None)
+    monkeypatch.setattr(lookup, "MAX_CONSTANT_ENTRIES", 1000)
+    inline = sorted((r.text_id, r.tokens) for r in lookup.replace_listed_tokens(corpus, "tokens", stems).collect())
+    assert inline == keyed
