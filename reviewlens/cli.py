@@ -260,7 +260,9 @@ def _job_stream(spark, a):
 
     from reviewlens.streaming import read_review_stream, score_reviews, split_reviews, write_stream
 
-    options = {"host": a.host, "port": a.port} if a.source == "socket" else {}
+    # File sources take at most --max-files new files per micro-batch, so a
+    # backlog is worked off in bounded batches instead of one huge one.
+    options = {"host": a.host, "port": a.port} if a.source == "socket" else {"maxFilesPerTrigger": a.max_files}
     lines = read_review_stream(spark, a.source, a.lines, **options)
     pieces = split_reviews(lines)
     if a.model:
@@ -334,6 +336,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", help="stream checkpoint folder")
     p.add_argument("--interval", default="3 seconds")
     p.add_argument("--once", action="store_true", help="process the backlog and stop")
+    p.add_argument("--max-files", type=int, default=1000, help="new files per micro-batch (file sources)")
     return p
 
 
