@@ -19,19 +19,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(
         links.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     )
-    state = None
-    while True:
-        both = edges.union(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-        least = both.groupBy(F.col("hi").alias("n")).agg(F.least(F.min("lo"), F.first("hi")).alias("least"))
-        large = (
-            edges.join(least, edges["lo"] == least["n"]).select("hi", F.col("least").alias("lo")).distinct()
-        )
+    while not _only_stars(edges):
+        ends = edges.select(F.explode(F.array(F.struct("hi", "lo"), F.struct(F.col("lo").alias("hi"), F.col("hi").alias("lo")))).alias("e"))
+        least = ends.groupBy(F.col("e.hi").alias("n")).agg(F.least(F.min("e.lo"), F.min("e.hi")).alias("least"))
+        large = edges.join(least, edges["lo"] == least["n"]).select("hi", F.col("least").alias("lo"))
         least = large.groupBy(F.col("hi").alias("n")).agg(F.min("lo").alias("least"))
-        small = large.join(least, large["hi"] == least["n"]).select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("least").alias("lo"))
+        small = large.join(least, large["hi"] == least["n"])
+        small = small.select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("least").alias("lo"))
         edges = materialize(small.where("hi != lo").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
-                edges.select("lo", "lo").distinct()
-            )
-        state = now
+    roots = edges.select("lo", "lo").distinct()
+    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or hangs under exactly one."""
+    sides = F.explode(F.array(F.struct(F.col("hi").alias("n"), F.lit(1).alias("up")), F.struct(F.col("lo").alias("n"), F.lit(0).alias("up"))))
+    roles = edges.select(sides.alias("s")).groupBy("s.n").agg(F.sum("s.up").alias("up"), F.min("s.up").alias("least"))
+    return not roles.where("up > 1 OR (up = 1 AND least = 0)").head(1)

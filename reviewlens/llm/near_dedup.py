@@ -26,10 +26,12 @@ from reviewlens.session import materialize
 BANDS = 28
 ROWS = 5  # a pair at similarity 0.8 shares no band once in 65,000 times
 _RING = 1 << 20
-# In a bucket of up to so many different texts all pairs are compared; in a
-# larger one every text is compared with the bucket's centre, again and
-# again with other centres until none adds a link.
-ALL_PAIRS = 24
+# In a bucket of up to so many different texts all pairs are compared.  In a
+# larger one all are compared with the one that has most in common with
+# others, and those that stay outside its main group then with every member.
+ALL_PAIRS = 48
+# Texts of a large bucket that one task compares at a time.
+BLOCK_TEXTS = 2_000
 
 
 def _ring() -> np.ndarray:
@@ -94,30 +96,60 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     return both.mapInPandas(compare, "a bigint, b bigint")
 
 
-def candidate_pairs(buckets: DataFrame, groups: DataFrame | None, percent: int, turn: int) -> DataFrame:
-    """Pairs to compare in this turn, from (band, node, size, members, weight) rows.
+def candidate_pairs(buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs to compare, from (band, node, size, members, weight) rows.
 
     ``weight`` is how many texts a node meets in its buckets; the heaviest
-    member of a bucket stands near the middle of its copies and is the
-    first centre.  Later turns take centres by hash, and pass over pairs
-    that are already in one group.
+    member of a large bucket stands near the middle of its copies.
     """
     fits = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-    rank = F.struct("weight", "node") if turn == 0 else F.struct(F.xxhash64("node", F.lit(turn)), "node")
-    large = buckets.where(F.col("members") > ALL_PAIRS)
-    centres = large.groupBy("band").agg(F.max(F.struct(rank.alias("rank"), "size")).alias("c"))
-    centres = centres.select("band", F.col("c.rank.node").alias("other"), F.col("c.size").alias("other_size"))
-    pairs = large.join(centres, "band").where((F.col("node") != F.col("other")) & fits).select("node", "other")
-    if turn == 0:
-        small = buckets.where(F.col("members") <= ALL_PAIRS).select("band", "node", "size")
-        others = small.select("band", F.col("node").alias("other"), F.col("size").alias("other_size"))
-        pairs = pairs.union(small.join(others, "band").where((F.col("node") < F.col("other")) & fits).select("node", "other"))
-    pairs = pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-    if groups is not None:
-        side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}"))
-        joined = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-        pairs = joined.where("NOT group_a <=> group_b OR group_a IS NULL").select("a", "b")
-    return pairs
+    large, small = buckets.where(F.col("members") > ALL_PAIRS), buckets.where(F.col("members") <= ALL_PAIRS)
+    middle = large.groupBy("band").agg(F.max(F.struct("weight", "node", "size")).alias("m"))
+    middle = middle.select("band", F.col("m.node").alias("other"), F.col("m.size").alias("other_size"))
+    others = small.select("band", F.col("node").alias("other"), F.col("size").alias("other_size"))
+    pairs = large.join(middle, "band").where((F.col("node") != F.col("other")) & fits).select("node", "other")
+    pairs = pairs.union(small.join(others, "band").where((F.col("node") < F.col("other")) & fits).select("node", "other"))
+    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+
+
+def outside_links(buckets: DataFrame, groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) between a large bucket's members outside its main group and all its others.
+
+    Both sides are dealt in blocks, so a bucket of any size is shared out
+    over many tasks.  One link to each group is enough.
+    """
+    large = buckets.where(F.col("members") > ALL_PAIRS).select("band", "node", "members")
+    large = large.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    sizes = large.groupBy("band", "group").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "group")).alias("m"), F.sum("n").alias("all"))
+    main = main.where("m.n < all").select("band", F.col("m.group").alias("main"), (F.col("all") - F.col("m.n")).alias("outside"))
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    rows = large.join(main, "band").join(texts, "node")
+    parts = lambda n: F.ceil(F.col(n) / BLOCK_TEXTS).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("node"), parts(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), parts(n) - 1))
+    members = rows.select("band", "node", "group", "text", own("members").alias("i"), every("outside").alias("j"))
+    outsiders = rows.where("group != main").select("band", "node", "group", "text", every("members").alias("i"), own("outside").alias("j"))
+
+    def compare(all_rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(all_rows) and len(asked):
+            sets = list(shingle_sets(all_rows["text"].tolist(), shingle_words))
+            nodes, group, sizes = all_rows["node"].to_numpy(), all_rows["group"].to_numpy(), np.array([len(s) for s in sets])
+            shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(shingles, kind="stable")
+            shingles, owners = shingles[order], owners[order]
+            for node, own_group, s in zip(asked["node"], asked["group"], shingle_sets(asked["text"].tolist(), shingle_words)):
+                first, last = np.searchsorted(shingles, s, "left"), np.searchsorted(shingles, s, "right")
+                common = np.bincount(np.concatenate([owners[a:b] for a, b in zip(first, last)]), minlength=len(sets))
+                linked = (100 * common >= percent * (len(s) + sizes - common)) & (group != own_group)
+                _, one = np.unique(group[linked], return_index=True)
+                links += [(node, other) for other in nodes[linked][one]]
+        return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+
+    keys = ["band", "i", "j"]
+    outsiders = outsiders.select(*[F.col(c).alias(c) for c in outsiders.columns])
+    return members.groupBy(*keys).cogroup(outsiders.groupBy(*keys)).applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -150,16 +182,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     # A document with several rows under its id links their sets, too.
     links = members.where("node != doc_id").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    links = materialize(links.union(confirmed(candidate_pairs(buckets, None, percent, 0), docs, shingle_words, percent)))
-    groups = connected_components(links)
-    turn = 1
-    while buckets.where(F.col("members") > ALL_PAIRS).head(1):
-        more = materialize(confirmed(candidate_pairs(buckets, groups, percent, turn), docs, shingle_words, percent))
-        if not more.head(1):
-            break
-        links = links.union(more)
-        groups = connected_components(links)
-        turn += 1
+    groups = connected_components(links.union(confirmed(candidate_pairs(buckets, percent), docs, shingle_words, percent)))
+    if buckets.where(F.col("members") > ALL_PAIRS).head(1):
+        more = outside_links(buckets, groups, docs, shingle_words, percent)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     groups = groups.select(F.col("node").alias("doc_id"), "component")
     result = members.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
