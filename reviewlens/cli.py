@@ -29,13 +29,16 @@ def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _job_clean_business(spark, a):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
     from reviewlens.plans import cleaning
 
     business = read_input(spark, a.business, "business")
-    cleaned = cleaning.clean_business(business)
+    written = Observation("written")
+    cleaned = cleaning.clean_business(business).observe(written, F.count(F.lit(1)).alias("rows"))
     files.write_json(cleaned, a.out)
-    written = spark.read.json(a.out).count()
-    print(f"business rows before cleaning: {business.count()}, after: {written}")
+    print(f"business rows before cleaning: {business.count()}, after: {written.get['rows']}")
 
 
 def _job_clean_users(spark, a):
@@ -83,6 +86,15 @@ def _job_publish(spark, a):
         files.save_table(read_input(spark, a.business, "business"), prefix + "business", f"{a.out}/business")
 
 
+def _job_publish_results(spark, a):
+    from reviewlens.plans import publishing
+
+    publishing.publish_results(
+        read_input(spark, a.business, "business"), read_input(spark, a.reviews, "reviews"), a.out,
+        f"{a.database}." if a.database else "", tuple(int(y) for y in a.years.split(",")),
+    ).show(truncate=False)
+
+
 def _job_key_audit(spark, a):
     from reviewlens.plans import cleaning
 
@@ -203,10 +215,15 @@ def _job_yearly_stats(spark, a):
 def _job_survivors(spark, a):
     from reviewlens.plans import trends
 
-    stats = spark.read.schema(
-        "name string, order_numbers bigint, average_stars double, useful_nums bigint, year int"
-    ).json(a.stats)
     years = tuple(int(y) for y in a.years.split(","))
+    if a.stats:
+        stats = spark.read.schema(
+            "name string, order_numbers bigint, average_stars double, useful_nums bigint, year int"
+        ).json(a.stats)
+    else:
+        from reviewlens.plans import publishing
+
+        stats = publishing.published_yearly_stats(spark, f"{a.database}." if a.database else "", years)
     survivors = trends.survivors_all_years(stats, years)
     files.write_json(survivors, f"{a.out}/survivors_all_years")
     files.write_json(trends.top_survivors_high_rated(stats, survivors, year=max(years)), f"{a.out}/top_survivors_high_rated")
@@ -247,7 +264,7 @@ def _job_text_classifiers(spark, a):
         )
     )
     linear = models.fit_tfidf_classifier(corpus)
-    models.scoring_stages(linear).write().overwrite().save(f"{a.out}/tfidf_model")
+    linear.write().overwrite().save(f"{a.out}/tfidf_model")
     files.write_json(models.classifier_report(linear, corpus), f"{a.out}/tfidf_report")
     files.write_json(models.loss_history(linear), f"{a.out}/loss_history")
     neural = models.fit_neural_classifier(corpus)
@@ -291,6 +308,7 @@ JOBS = {
     "dedupe-reviews": (_job_dedupe_reviews, ["reviews"]),
     "quarantine-orphans": (_job_quarantine, ["business", "users", "reviews"]),
     "publish": (_job_publish, []),
+    "publish-results": (_job_publish_results, ["business", "reviews"]),
     "key-audit": (_job_key_audit, []),
     "compact": (_job_compact, []),
     "export-csv": (_job_export_csv, ["business"]),
@@ -320,10 +338,10 @@ def parser() -> argparse.ArgumentParser:
         p.add_argument(f"--{table}")
     p.add_argument("--out", required=True, help="output folder (replaced)")
     p.add_argument("--src", help="folder of JSON Lines part files (compact)")
-    p.add_argument("--files", type=int, default=1, help="number of output files (compact)")
-    p.add_argument("--database", help="catalog database for publish and key-audit")
+    p.add_argument("--files", type=int, help="number of output files (compact); by default it follows their size")
+    p.add_argument("--database", help="catalog database of published tables")
     p.add_argument("--category-counts", help="category_counts output folder to read back")
-    p.add_argument("--stats", help="published per-year stats folder (survivors)")
+    p.add_argument("--stats", help="per-year stats folder (survivors); by default the published tables")
     p.add_argument("--years", default="2008,2012,2016,2020")
     p.add_argument("--city", default="Vancouver")
     p.add_argument("--more-than", type=int, default=100)

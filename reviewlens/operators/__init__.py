@@ -3,14 +3,12 @@
 from reviewlens.operators.indexing import dense_ids, ordered_index, rank_within_group
 from reviewlens.operators.grouping import group_size, top_n_per_group
 from reviewlens.operators.lookup import (
-    broadcast_if_small,
     drop_listed_tokens,
     encode_listed_tokens,
     replace_listed_tokens,
 )
 
 __all__ = [
-    "broadcast_if_small",
     "dense_ids",
     "drop_listed_tokens",
     "encode_listed_tokens",

@@ -25,14 +25,12 @@ def top_n_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def group_size(df: DataFrame, keys: Sequence[str], out: str = "group_size", broadcast_rows: int = 1_000_000) -> DataFrame:
+def group_size(df: DataFrame, keys: Sequence[str], out: str = "group_size") -> DataFrame:
     """Attach to every row the number of rows sharing its ``keys``.
 
     Counted with a map-side-combined aggregate and joined back, instead of
     a window partitioned by the keys, so a hot key is never one task.  Rows
     with a null key get no count (the join drops them).
     """
-    from reviewlens.operators.lookup import broadcast_if_small
-
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-    return df.join(broadcast_if_small(counts, broadcast_rows), list(keys), "inner")
+    return df.join(counts, list(keys), "inner")

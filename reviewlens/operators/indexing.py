@@ -71,23 +71,18 @@ def rank_within_group(
     group_cols: Sequence[str],
     order: Sequence[Column | str],
     rank_col: str = "rank",
-    groups_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """1-based rank of each row inside its group, in a total order.
 
     Unlike a window partitioned by the group, a hot group holding a large
     share of the rows is spread over many sort partitions.  Each group's
-    first global position comes from a small aggregate joined back; it is
-    broadcast only when its row count is checked to be small.
+    first global position comes from a small aggregate joined back.
     """
-    from reviewlens.operators.lookup import broadcast_if_small
-
     indexed = ordered_index(df, [*group_cols, *order], "_pos")
     keys = [f"_g{i}" for i in range(len(group_cols))]
     starts = indexed.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(
         F.min("_pos").alias("_start")
     )
-    starts = broadcast_if_small(starts, groups_broadcast_rows)
     cond = None
     for c, k in zip(group_cols, keys):
         test = F.col(c).eqNullSafe(F.col(k))

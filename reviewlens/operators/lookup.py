@@ -1,148 +1,65 @@
-"""Lookups against small reference tables, with a checked size.
+"""Lookups of tokens in dictionaries: stop words, stems and vocabularies.
 
-A reference table (stop words, stem terms, a vocabulary) is turned into
-a constant map inside the plan only after its row count is checked;
-beyond the limit the same rewrite runs as a distributed join, so nothing
-unbounded is broadcast or collected.
+These tables are fixed dictionaries or bounded by a requested size, so
+they travel inside the plan.  Stems and ids are spread over many small
+maps by the token's hash, and a lookup reads one of them; its time does
+not grow with the dictionary.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest value lookup inlined as a constant map in the plan.  Spark
-# searches a constant map's keys one by one, so larger tables go through a
-# broadcast or shuffled join instead.
-MAX_CONSTANT_ENTRIES = 1_000
-# Largest word list handed to MLlib's StopWordsRemover, which keeps it as a
-# hash set inside generated code.
-MAX_REMOVER_WORDS = 100_000
 
+def word_list(words: DataFrame, word_col: str = "word") -> list[str]:
+    """The distinct words of a dictionary table, sorted."""
+    return sorted({r[0] for r in words.select(word_col).where(F.col(word_col).isNotNull()).collect()})
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count runs as its own small job; larger tables are left to the
-    planner and adaptive execution (sort-merge join, skew splitting).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def _constant_map(table: DataFrame, key: str, value: str | None) -> Column | None:
-    """A constant map key -> value (or key -> true) when the table is small."""
-    rows = table.select(key, *([value] if value else [])).limit(MAX_CONSTANT_ENTRIES + 1).collect()
-    if len(rows) > MAX_CONSTANT_ENTRIES:
-        return None
-    keys = [r[0] for r in rows]
-    vals = [r[1] for r in rows] if value else [True] * len(rows)
-    if not keys:
-        return F.create_map().cast(
-            "map<string,%s>" % ("boolean" if value is None else table.schema[value].dataType.simpleString())
-        )
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(v) for v in vals]))
-
-
-def _explode_regroup(
-    df: DataFrame,
-    tokens_col: str,
-    rewrite,
-    out_col: str,
-    key: str | None = None,
+def drop_listed_tokens(
+    df: DataFrame, tokens_col: str, words: DataFrame, word_col: str = "word", out_col: str | None = None
 ) -> DataFrame:
-    """Rewrite each token array through a join: explode with positions,
-    transform, then rebuild the arrays in order.  Rows keep their identity
-    through ``key`` when the caller names a unique column, otherwise
-    through a generated row id fixed by a checkpoint; empty results stay
-    empty."""
-    from reviewlens.session import materialize
-
-    if key is not None:
-        keyed = df.withColumn("_row", F.col(key))
-    else:
-        keyed = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    parts = keyed.select("_row", F.posexplode(tokens_col).alias("_pos", "_tok"))
-    parts = rewrite(parts)
-    tok_type = parts.schema["_tok"].dataType.simpleString()
-    rebuilt = parts.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_parts"))
-    out = keyed.join(rebuilt, "_row", "left")
-    empty = F.array().cast(f"array<{tok_type}>")
-    rebuilt_tokens = F.coalesce(F.transform("_parts", lambda s: s["_tok"]), empty)
-    null_in = F.col(tokens_col).isNull()
-    return out.withColumn(
-        out_col, F.when(null_in, F.lit(None).cast(f"array<{tok_type}>")).otherwise(rebuilt_tokens)
-    ).drop("_row", "_parts")
+    """Remove every token found in ``words``; order and repeats of the rest stay."""
+    out_col = out_col or tokens_col
+    # The remover never sees a null array, whatever order the optimizer
+    # gives inferred filters; a null input stays null.
+    safe = df.withColumn("_in", F.coalesce(F.col(tokens_col), F.array().cast("array<string>")))
+    remover = StopWordsRemover(inputCol="_in", outputCol="_kept", stopWords=word_list(words, word_col), caseSensitive=True)
+    kept = F.when(F.col(tokens_col).isNull(), F.lit(None).cast("array<string>")).otherwise(F.col("_kept"))
+    return remover.transform(safe).withColumn(out_col, kept).drop("_in", "_kept")
 
 
-def drop_listed_tokens(
-    df: DataFrame, tokens_col: str, words: DataFrame, word_col: str = "word", out_col: str | None = None,
-    key: str | None = None,
-) -> DataFrame:
-    """Remove every token found in ``words``; order and repeats of the rest stay.
+def _lookup(table: DataFrame, key: str, value: str):
+    """Function from a token column to its value, null where the table lacks it.
 
-    A word list of checked size goes to MLlib's case-sensitive
-    ``StopWordsRemover`` (a hash-set lookup per token); a larger table is
-    applied with a distributed anti-join.
+    Of a repeated key the smallest value counts.
     """
-    out_col = out_col or tokens_col
-    rows = words.select(word_col).where(F.col(word_col).isNotNull()).limit(MAX_REMOVER_WORDS + 1).collect()
-    if len(rows) <= MAX_REMOVER_WORDS:
-        from pyspark.ml.feature import StopWordsRemover
-
-        listed = sorted({r[0] for r in rows})
-        # The remover never sees a null array, whatever order the optimizer
-        # gives inferred filters; a null input stays null.
-        safe = df.withColumn("_in", F.coalesce(F.col(tokens_col), F.array().cast("array<string>")))
-        removed = StopWordsRemover(inputCol="_in", outputCol="_kept", stopWords=listed, caseSensitive=True).transform(safe)
-        kept = F.when(F.col(tokens_col).isNull(), F.lit(None).cast("array<string>")).otherwise(F.col("_kept"))
-        return removed.withColumn(out_col, kept).drop("_in", "_kept")
-    table = words.select(F.col(word_col).alias("_tok")).distinct()
-    return _explode_regroup(df, tokens_col, lambda p: p.join(table, "_tok", "left_anti"), out_col, key)
+    entries = table.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("k")).agg(F.min(value).cast("string").alias("v"))
+    slots = entries.count() // 8 + 1
+    slot = lambda token: F.pmod(F.xxhash64(token), F.lit(slots)).cast("int")
+    maps: list[dict[str, str]] = [{} for _ in range(slots)]
+    for s, k, v in entries.select(slot(F.col("k")), "k", "v").collect():
+        maps[s][k] = v
+    # Texts of the maps, which the optimizer turns into one constant.  The two
+    # control characters stand between entries, and keys and values.
+    texts = ["\x01".join(f"{k}\x02{v}" for k, v in m.items()) for m in maps]
+    known = F.array(*[F.str_to_map(F.lit(t), F.lit("\x01"), F.lit("\x02")) for t in texts])
+    return lambda token: F.try_element_at(known[slot(token)], token)
 
 
 def replace_listed_tokens(
-    df: DataFrame, tokens_col: str, terms: DataFrame, key: str = "token", value: str = "stem",
-    out_col: str | None = None, row_key: str | None = None,
+    df: DataFrame, tokens_col: str, terms: DataFrame, key: str = "token", value: str = "stem", out_col: str | None = None
 ) -> DataFrame:
-    """Replace every token found in ``terms.key`` by its ``value``; others stay.
-
-    ``row_key`` names a unique column of ``df``, used by the join path."""
-    out_col = out_col or tokens_col
-    m = _constant_map(terms, key, value)
-    if m is not None:
-        return df.withColumn(
-            out_col, F.transform(F.col(tokens_col), lambda t: F.coalesce(F.try_element_at(m, t), t))
-        )
-    table = terms.select(F.col(key).alias("_tok"), F.col(value).alias("_new"))
-
-    def rewrite(parts):
-        return parts.join(table, "_tok", "left").select(
-            "_row", "_pos", F.coalesce("_new", "_tok").alias("_tok")
-        )
-
-    return _explode_regroup(df, tokens_col, rewrite, out_col, row_key)
+    """Replace every token found in ``terms.key`` by its ``value``; others stay."""
+    found = _lookup(terms, key, value)
+    return df.withColumn(out_col or tokens_col, F.transform(tokens_col, lambda t: F.coalesce(found(t), t)))
 
 
 def encode_listed_tokens(
-    df: DataFrame, tokens_col: str, vocab: DataFrame, key: str = "token", value: str = "id", unknown: int = 1,
-    out_col: str = "ids", row_key: str | None = None,
+    df: DataFrame, tokens_col: str, vocab: DataFrame, key: str = "token", value: str = "id", unknown: int = 1, out_col: str = "ids"
 ) -> DataFrame:
-    """Map each token to its vocabulary id, or ``unknown`` when absent.
-
-    ``row_key`` names a unique column of ``df``, used by the join path."""
-    m = _constant_map(vocab, key, value)
-    if m is not None:
-        return df.withColumn(
-            out_col,
-            F.transform(F.col(tokens_col), lambda t: F.coalesce(F.try_element_at(m, t), F.lit(unknown)).cast("int")),
-        )
-    table = vocab.select(F.col(key).alias("_tok"), F.col(value).cast("int").alias("_id"))
-
-    def rewrite(parts):
-        return parts.join(table, "_tok", "left").select(
-            "_row", "_pos", F.coalesce("_id", F.lit(unknown)).cast("int").alias("_tok")
-        )
-
-    return _explode_regroup(df, tokens_col, rewrite, out_col, row_key)
+    """Map each token to its vocabulary id, or ``unknown`` when absent."""
+    found = _lookup(vocab, key, value)
+    return df.withColumn(out_col, F.transform(tokens_col, lambda t: F.coalesce(found(t).cast("int"), F.lit(unknown))))

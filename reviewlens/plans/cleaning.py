@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import elite_count, text_to_date
-from reviewlens.operators import broadcast_if_small
 
 USER_COLUMNS = [
     "user_id", "name", "review_count", "member_since", "useful",
@@ -122,15 +121,11 @@ def key_violations(business: DataFrame, users: DataFrame, reviews: DataFrame, ti
     return out
 
 
-# Largest key table broadcast when flagging reviews of unknown parents.
-BROADCAST_KEYS = 2_000_000
-
-
 def _flag_known(reviews: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     known = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    # A business with many reviews is a hot join key; a key table of
-    # checked size goes to every task instead of being shuffled.
-    return reviews.join(broadcast_if_small(known, BROADCAST_KEYS), key, "left")
+    # A business with many reviews is a hot join key; adaptive execution
+    # broadcasts a small key table and splits the hot partition otherwise.
+    return reviews.join(known, key, "left")
 
 
 def split_orphan_reviews(business: DataFrame, users: DataFrame, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:

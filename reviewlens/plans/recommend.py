@@ -9,19 +9,20 @@ step forms users x businesses.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.operators import broadcast_if_small, dense_ids, ordered_index, top_n_per_group
+from reviewlens.operators import dense_ids, ordered_index, top_n_per_group
 from reviewlens.session import checkpoint_root, materialize
 
 # Candidate ranks are generated and counted in blocks of this many ranks,
 # so a user with many reviews is spread over many small window partitions.
 RANK_BLOCK = 4096
-# Largest popularity or id table sent whole to every task.
-BROADCAST_ROWS = 2_000_000
+# Labelled pairs in one block of the factor model.
+PAIRS_PER_BLOCK = 200_000
 
 
 def item_popularity(interactions: DataFrame) -> DataFrame:
@@ -68,7 +69,6 @@ def popular_unseen(interactions: DataFrame, want: int | None = None, block: int
         return pairs.select("user_id", "business_id").limit(0)
     ranks = popularity_ranks(interactions).where(F.col("prank") <= max_lim).select("prank", "business_id")
     n_ranked = ranks.count()
-    ranks = broadcast_if_small(ranks, BROADCAST_ROWS)
 
     lim = F.least(F.col("k") + F.col("want"), F.lit(n_ranked))
     blocks = per_user.select(
@@ -141,25 +141,27 @@ class FactorModel:
 
 
 def _with_ids(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    return pairs.join(broadcast_if_small(users, BROADCAST_ROWS), "user_id", "inner").join(
-        broadcast_if_small(items, BROADCAST_ROWS), "business_id", "inner"
-    )
+    return pairs.join(users, "user_id", "inner").join(items, "business_id", "inner")
 
 
 def fit_factors(pairs: DataFrame, rank: int = 5, max_iter: int = 10, reg: float = 0.01, seed: int = 0) -> FactorModel:
     """Learn ``rank`` latent factors per user and business from 0/1 labels.
 
+    Labels count as implicit feedback: an explicit fit would learn that
+    popular businesses are disliked, since they are the negative samples.
     Text ids become consecutive integer ids through checkpointed id tables
     (no hashing, so no collisions).  The iterative fit checkpoints its
     lineage in the shared checkpoint folder.
     """
     checkpoint_root(pairs.sparkSession)
+    pairs = materialize(pairs)
+    blocks = max(2, ceil(pairs.count() / PAIRS_PER_BLOCK))
     users = dense_ids(pairs, "user_id", "uidx")
     items = dense_ids(pairs, "business_id", "iidx")
     data = _with_ids(pairs, users, items)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="uidx", itemCol="iidx",
-        ratingCol="label", implicitPrefs=False, nonnegative=False, coldStartStrategy="drop", checkpointInterval=5,
+        ratingCol="label", implicitPrefs=True, nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="drop", checkpointInterval=5,
     )
     return FactorModel(als.fit(data.select("uidx", "iidx", F.col("label").cast("float").alias("label"))), users, items)
 
@@ -196,6 +198,8 @@ def _bucketed_top(model: FactorModel, seen: DataFrame, side: str, n: int, only:
     # One row per id, filtered once per bucket below: computed once.
     targets = materialize(targets.withColumn("bucket", F.ceil(F.log2(F.col("k") + 1)).cast("int")))
     buckets = targets.groupBy("bucket").agg(F.max("k").alias("kmax")).collect()
+    if not buckets:
+        return seen.select(key, okey, F.lit(0.0).alias("score"), F.lit(0).alias("rank")).limit(0)
     parts = []
     for row in buckets:
         subset = targets.where(F.col("bucket") == row["bucket"]).select(idx)
@@ -208,9 +212,7 @@ def _bucketed_top(model: FactorModel, seen: DataFrame, side: str, n: int, only:
     recs = parts[0]
     for p in parts[1:]:
         recs = recs.unionByName(p)
-    named = recs.join(broadcast_if_small(ids, BROADCAST_ROWS), idx, "inner").join(
-        broadcast_if_small(other, BROADCAST_ROWS), oidx, "inner"
-    )
+    named = recs.join(ids, idx, "inner").join(other, oidx, "inner")
     unseen = named.join(seen, ["user_id", "business_id"], "left_anti")
     scored = unseen.select(key, okey, sigmoid(F.col("rating").cast("double")).alias("score"))
     return top_n_per_group(scored, [key], [F.desc("score"), F.asc(okey)], n).select(

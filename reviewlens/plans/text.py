@@ -4,7 +4,7 @@ and class balancing.
 
 Token arrays stay in order through every step; lookups against the stop
 word, stem and vocabulary tables go through ``reviewlens.operators.lookup``,
-which inlines a table only after checking its size.
+which puts these dictionaries into the plan.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import seeded_unit, strip_markup, tokens_of
 from reviewlens.operators import (
-    broadcast_if_small,
     drop_listed_tokens,
     encode_listed_tokens,
     rank_within_group,
@@ -24,6 +23,8 @@ from reviewlens.operators import (
 )
 
 SPLIT_SEED = 6490
+# Balancing draws on its own seed, or a later split would find one side only.
+BALANCE_SEED = 3517
 SPLIT_SHARES = (0.2, 0.4)  # train, valid; the rest is test
 CONTEXT_WIDTH = 3
 VOCABULARY_SIZE = 5000
@@ -50,10 +51,8 @@ def normalize_corpus(labelled: DataFrame, stop_words: DataFrame, stem_terms: Dat
     tokens = labelled.where(F.col("text").isNotNull()).select(
         "text_id", "label", tokens_of(strip_markup("text")).alias("tokens")
     )
-    # text_id is unique, so large lookup tables can be joined without
-    # fixing generated row ids first.
-    tokens = drop_listed_tokens(tokens, "tokens", stop_words, "word", key="text_id")
-    return replace_listed_tokens(tokens, "tokens", stem_terms, "token", "stem", row_key="text_id")
+    tokens = drop_listed_tokens(tokens, "tokens", stop_words)
+    return replace_listed_tokens(tokens, "tokens", stem_terms)
 
 
 def build_vocabulary(corpus: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -80,7 +79,7 @@ def encode_tokens(corpus: DataFrame, vocabulary: DataFrame, pad_to: int | None =
     With ``pad_to`` the id list is padded on the right with 0 up to that
     length; ``length`` is always the number of tokens.
     """
-    out = encode_listed_tokens(corpus, "tokens", vocabulary, "token", "id", unknown=1, out_col="ids", row_key="text_id")
+    out = encode_listed_tokens(corpus, "tokens", vocabulary, "token", "id")
     ids = F.col("ids")
     if pad_to is not None:
         ids = F.concat(ids, F.array_repeat(F.lit(0), F.greatest(F.lit(pad_to) - F.size("ids"), F.lit(0))))
@@ -180,7 +179,7 @@ def _class_sizes(rows: DataFrame, label: str) -> DataFrame:
     return rows.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
 
 
-def balance_classes(labelled: DataFrame, seed: int = SPLIT_SEED, label: str = "label", key: str = "text_id") -> DataFrame:
+def balance_classes(labelled: DataFrame, seed: int = BALANCE_SEED, label: str = "label", key: str = "text_id") -> DataFrame:
     """Exactly ``m`` rows of every label, ``m`` being the smallest class size.
 
     Rows are taken in a seeded order that depends only on seed and key.
@@ -192,19 +191,21 @@ def balance_classes(labelled: DataFrame, seed: int = SPLIT_SEED, label: str = "l
     smallest = sizes.agg(F.min("_size")).first()[0]
     if smallest is None:
         return rows.select(key, "text", label).limit(0)
+    # Only keys are sorted; the texts join the chosen ones afterwards.
     ranked = rank_within_group(
-        rows.withColumn("_u", seeded_unit(seed, key)), [label], [F.col("_u"), F.col(key)], "_rank"
+        rows.select(key, label, seeded_unit(seed, key).alias("_u")), [label], [F.col("_u"), F.col(key)], "_rank"
     )
-    return ranked.where(F.col("_rank") <= smallest).select(key, "text", label)
+    chosen = ranked.where(F.col("_rank") <= smallest).select(key)
+    return rows.join(chosen, key, "left_semi").select(key, "text", label)
 
 
-def sample_balanced_corpus(labelled: DataFrame, seed: int = SPLIT_SEED, label: str = "label", key: str = "text_id") -> DataFrame:
+def sample_balanced_corpus(labelled: DataFrame, seed: int = BALANCE_SEED, label: str = "label", key: str = "text_id") -> DataFrame:
     """Roughly balanced corpus: each row of class c kept with probability
     m / size(c), decided by a seeded hash of its key."""
     rows = labelled.where(F.col("text").isNotNull() & F.col(label).isNotNull())
     sizes = _class_sizes(rows, label)
     smallest = sizes.select(F.min("_size")).scalar()
-    fractions = broadcast_if_small(sizes.select(label, (smallest / F.col("_size")).alias("_keep")), 100_000)
+    fractions = sizes.select(label, (smallest / F.col("_size")).alias("_keep"))
     return rows.join(fractions, label, "inner").where(seeded_unit(seed, key) < F.col("_keep")).select(key, "text", label)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import categories, cleaning, engagement, geography, ratings, trends
+from reviewlens.session import materialize
 from reviewlens.sources.tables import read_table
 
 
@@ -177,7 +178,11 @@ def survivor_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survivors_all_years(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.survivors_all_years(_stats(spark, folder))
+    """Publish the yearly tables, then find the survivors in them."""
+    from reviewlens.plans import publishing
+
+    publish_result_tables(spark, folder)
+    return trends.survivors_all_years(publishing.published_yearly_stats(spark))
 
 
 def top_useful_high_rated(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +235,7 @@ def encode_tokens(spark: SparkSession, folder: str) -> DataFrame:
     from reviewlens.plans import text
 
     corpus = _corpus(spark, folder)
-    return text.encode_tokens(corpus, text.build_vocabulary(corpus))
+    return text.encode_tokens(corpus, materialize(text.build_vocabulary(corpus)))
 
 
 def split_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,7 +369,7 @@ def embedding_projection(spark: SparkSession, folder: str) -> DataFrame:
     from reviewlens.plans import models, text
 
     corpus = _corpus(spark, folder)
-    vectors = Word2Vec(inputCol="tokens", vectorSize=100, minCount=1, seed=42).fit(corpus).getVectors()
+    vectors = Word2Vec(inputCol="tokens", vectorSize=100, minCount=1, seed=42, numPartitions=models.training_shards(corpus)).fit(corpus).getVectors()
     words = text.build_vocabulary(corpus, size=20).select(F.col("token").alias("word"))
     return models.embedding_projection(vectors, words)
 
@@ -443,8 +448,9 @@ def _replay(spark: SparkSession, folder: str, transform) -> DataFrame:
     from reviewlens.session import work_folder
     from reviewlens.streaming import read_review_stream, write_stream
 
-    # A file stream reads a folder; only the line table's file is picked up.
-    stream = read_review_stream(spark, "parquet", folder, pathGlobFilter="review_lines.parquet")
+    # A stream's path names a folder or a pattern; this pattern matches the
+    # line table alone, be it one file or a folder of part files.
+    stream = read_review_stream(spark, "parquet", f"{folder.rstrip('/')}/review_lines.parque[t]")
     out = work_folder(spark, "stream")
     query = write_stream(transform(stream), f"{out}/sink", f"{out}/checkpoint", interval=None)
     query.awaitTermination()
@@ -481,6 +487,14 @@ def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return save_table(df, name, work_folder(spark, f"table-{name}"))
 
 
+def publish_result_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.plans import publishing
+    from reviewlens.session import work_folder
+
+    business, reviews = _tables(spark, folder, "business", "reviews")
+    return publishing.publish_results(business, reviews, work_folder(spark, "results"))
+
+
 def publish_users(spark: SparkSession, folder: str) -> DataFrame:
     (users,) = _tables(spark, folder, "users")
     return _published(spark, cleaning.typed_users(users), "users")

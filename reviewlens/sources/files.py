@@ -110,14 +110,22 @@ def json_to_csv(
     write_csv(nested_as_json(read_json(spark, src, schema)), dst)
 
 
-def compact_json(spark: SparkSession, src: str, dst: str, num_files: int = 1) -> None:
-    """Merge the JSON Lines part files of ``src`` into ``num_files`` files in ``dst``.
+# Size of a compacted file, before compression.
+COMPACT_FILE_BYTES = 128 << 20
+
+
+def compact_json(spark: SparkSession, src: str, dst: str, num_files: int | None = None) -> None:
+    """Merge the JSON Lines part files of ``src`` into ``num_files`` files in ``dst``,
+    by default as many as hold ``COMPACT_FILE_BYTES`` each.
 
     Lines are copied byte for byte (no re-serialisation), so non-ASCII text
     stays as it is; Spark's readers skip marker files such as ``_SUCCESS``.
     Line order across files is not promised.
     """
     lines = spark.read.option("wholetext", False).text(src)
+    if num_files is None:
+        size = lines.agg(F.sum(F.octet_length("value") + 1)).first()[0] or 0
+        num_files = max(1, -(-size // COMPACT_FILE_BYTES))
     lines.repartition(num_files).write.mode("overwrite").text(dst)
 
 

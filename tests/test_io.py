@@ -84,3 +84,24 @@ def test_labelled_csv_keeps_quoted_multiline_fields(spark):
     assert rows[1].text == 'Great, "really" great\nsecond line<br /><br />end' and rows[1].label == "5"
     assert rows[2].text is None and rows[2].label is None
     assert rows[3].text == "plain"
+
+
+def test_published_results_are_replaced_and_feed_the_survivors(spark, data_root):
+    from reviewlens import runs
+
+    folder = os.path.join(data_root, "sf0.001")
+    first, again = (sorted(map(tuple, runs.publish_result_tables(spark, folder).collect())) for _ in range(2))
+    assert len(first) == 10 and first == again
+    from reviewlens.plans import publishing, trends
+
+    published = trends.survivors_all_years(publishing.published_yearly_stats(spark))
+    direct = trends.survivors_all_years(runs.yearly_name_stats(spark, folder))
+    assert sorted(map(tuple, published.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+
+
+def test_compaction_chooses_its_file_count(spark, tmp_path, monkeypatch):
+    spark.range(1000).selectExpr("repeat('x', 99) AS value").repartition(7).write.text(str(tmp_path / "in"))
+    monkeypatch.setattr(files, "COMPACT_FILE_BYTES", 50_000)
+    files.compact_json(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("part-*"))) == 2
+    assert spark.read.text(str(tmp_path / "out")).count() == 1000

@@ -122,3 +122,38 @@ def test_hit_rate_of_factor_model_beats_popularity_on_planted_tastes(spark):
     assert rows["factor_model"].held_out == rows["most_popular"].held_out > 0
     assert 0 <= rows["most_popular"].hit_rate <= 1
     assert rows["factor_model"].hit_rate > rows["most_popular"].hit_rate
+
+
+def test_labels_absent_from_training_count_as_wrong(spark, data_root):
+    report = runs.tfidf_classifier_report(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert {r.split for r in report} == {"train", "valid", "test"}
+    assert all(0 <= r.accuracy <= 1 for r in report)
+
+
+def test_held_out_positives_rank_above_random_unseen_businesses(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from reviewlens.functions import seeded_unit
+    from reviewlens.plans import cleaning, recommend
+
+    reviews = spark.read.parquet(os.path.join(data_root, "sf0.01", "reviews.parquet"))
+    pairs = recommend.reviewed_pairs(cleaning.review_interactions(reviews))
+    held = seeded_unit(5, F.concat_ws("|", "user_id", "business_id")) < 0.1
+    model = recommend.fit_factors(recommend.training_pairs(pairs.where(~held)))
+    businesses = sorted(r[0] for r in pairs.select("business_id").distinct().collect())
+    seen = {tuple(r) for r in pairs.collect()}
+    rnd = random.Random(1)
+    drawn = [(u, b, rnd.choice(businesses)) for u, b in sorted(tuple(r) for r in pairs.where(held).collect())]
+    asked = [(u, b, o) for u, b, o in drawn if (u, o) not in seen]
+    rows = spark.createDataFrame([(u, x) for u, b, o in asked for x in (b, o)], "user_id string, business_id string")
+    score = {(r.user_id, r.business_id): r.score for r in recommend.score_pairs(model, rows).collect()}
+    known = [(score[u, b], score[u, o]) for u, b, o in asked if (u, b) in score and (u, o) in score]
+    assert sum(b > o for b, o in known) > 0.5 * len(known)
+
+
+def test_customers_of_an_unknown_business_are_none(spark):
+    from reviewlens.plans import recommend
+
+    pairs, _ = _planted(spark)
+    model = recommend.fit_factors(recommend.training_pairs(pairs), max_iter=2)
+    assert recommend.likely_customers(model, pairs, business_id="nowhere").count() == 0

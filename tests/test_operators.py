@@ -36,26 +36,32 @@ def test_rank_within_group_spreads_a_hot_group(spark):
     assert got[("cold", 4)] == 1 and got[(None, 2)] == 1 and got[(None, 1)] == 2
 
 
-def test_token_lookups_agree_between_constant_map_and_join(spark, monkeypatch):
+def test_token_lookups_with_repeated_and_absent_tokens(spark):
     corpus = spark.createDataFrame(
-        [(1, ["a", "the", "b", "a"]), (2, []), (3, ["the"]), (4, ["zz"])], "text_id bigint, tokens array<string>"
+        [(1, ["a", "the", "b", "a"]), (2, []), (3, ["the"]), (4, ["zz", 'q"\\']), (5, None)], "text_id bigint, tokens array<string>"
     )
-    stop = spark.createDataFrame([("the",)], "word string")
-    stems = spark.createDataFrame([("a", "A")], "token string, stem string")
-    vocab = spark.createDataFrame([("b", 2)], "token string, id int")
-
-    def run():
-        dropped = lookup.drop_listed_tokens(corpus, "tokens", stop, "word", "d")
-        stemmed = lookup.replace_listed_tokens(dropped, "d", stems, "token", "stem", "s")
-        coded = lookup.encode_listed_tokens(stemmed, "s", vocab, "token", "id", 1, "ids")
-        return sorted((r.text_id, r.d, r.s, r.ids) for r in coded.collect())
-
-    inline = run()
-    monkeypatch.setattr(lookup, "MAX_CONSTANT_ENTRIES", 0)
-    joined = run()
-    assert inline == joined
-    assert inline[0] == (1, ["a", "b", "a"], ["A", "b", "A"], [1, 2, 1])
-    assert inline[1] == (2, [], [], [])
+    stop = spark.createDataFrame([("the",), ("the",), (None,)], "word string")
+    stems = spark.createDataFrame([("a", "B"), ("a", "A"), ('q"\\', "q"), (None, "x")], "token string, stem string")
+    vocab = spark.createDataFrame([("b", 2), ("b", 7)], "token string, id int")
+    dropped = lookup.drop_listed_tokens(corpus, "tokens", stop, "word", "d")
+    stemmed = lookup.replace_listed_tokens(dropped, "d", stems, "token", "stem", "s")
+    coded = lookup.encode_listed_tokens(stemmed, "s", vocab, "token", "id", 1, "ids")
+    assert sorted((r.text_id, r.d, r.s, r.ids) for r in coded.collect()) == [
+        (1, ["a", "b", "a"], ["A", "b", "A"], [1, 2, 1]),
+        (2, [], [], []),
+        (3, [], [], []),
+        (4, ["zz", 'q"\\'], ["zz", "q"], [1, 1]),
+        (5, None, None, None),
+    ]
+
+
+def test_balanced_corpus_splits_with_every_label_near_its_share(spark):
+    from reviewlens.plans import text
+
+    rows = spark.range(4000).selectExpr("id AS text_id", "'t' AS text", "CAST(IF(id % 4 = 0, 1, 2) AS STRING) AS label")
+    balanced = text.balance_classes(rows)
+    counts = {(r.label, r.split): r["count"] for r in balanced.join(text.split_corpus(balanced), "text_id").groupBy("label", "split").count().collect()}
+    assert all(abs(counts[(label, split)] / 1000 - share) < 0.06 for label in "12" for split, share in (("train", 0.2), ("valid", 0.4), ("test", 0.4)))
 
 
 def _brute_negatives(pairs):
@@ -143,18 +149,3 @@ def test_popular_unseen_fixed_count_matches_brute_force(spark, block):
         seen.setdefault(u, set()).add(b)
     want = {(u, b, i + 1) for u, items in seen.items() for i, b in enumerate([b for b in order if b not in items][:3])}
     assert got == want
-
-
-def test_join_path_with_a_row_key_matches_generated_ids(spark, monkeypatch):
-    corpus = spark.createDataFrame(
-        [(1, ["a", "the", "b", "a"]), (2, []), (3, ["the"]), (4, None)], "text_id bigint, tokens array<string>"
-    )
-    stems = spark.createDataFrame([("a", "A")], "token string, stem string")
-    monkeypatch.setattr(lookup, "MAX_CONSTANT_ENTRIES", 0)
-    keyed = sorted((r.text_id, r.tokens) for r in lookup.replace_listed_tokens(corpus, "tokens", stems, row_key="text_id").collect())
-    generated = sorted((r.text_id, r.tokens) for r in lookup.replace_listed_tokens(corpus, "tokens", stems).collect())
-    assert keyed == generated
-    assert keyed[0] == (1, ["A", "the", "b", "A"]) and keyed[1] == (2, []) and keyed[3] == (4, None)
-    monkeypatch.setattr(lookup, "MAX_CONSTANT_ENTRIES", 1000)
-    inline = sorted((r.text_id, r.tokens) for r in lookup.replace_listed_tokens(corpus, "tokens", stems).collect())
-    assert inline == keyed

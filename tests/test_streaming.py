@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from reviewlens import runs
 from reviewlens.sources.schemas import REVIEW_LINES_SCHEMA
 from reviewlens.streaming import read_review_stream, split_reviews, write_stream
 
@@ -40,3 +41,10 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     assert got == sorted(tuple(r) for r in batch.collect())
     assert got == [(1, 1, "good"), (1, 2, " bad"), (3, 1, "plain"), (4, 1, "late one")]
     assert F is not None
+
+
+def test_line_table_of_several_part_files_streams_like_one_file(spark, data_root, tmp_path):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "review_lines.parquet"))
+    lines.repartition(3).write.parquet(str(tmp_path / "review_lines.parquet"))
+    rows = lambda folder: sorted(tuple(r) for r in runs.split_review_stream(spark, folder).collect())
+    assert rows(str(tmp_path)) == rows(os.path.join(data_root, "sf0.001"))
