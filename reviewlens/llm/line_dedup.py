@@ -15,25 +15,24 @@ from pyspark.sql import functions as F
 WINDOW_LINES = 3
 
 
-def _windows(text: Column) -> Column:
-    """Array of (hash, lines covered) for each window of non-blank lines."""
-    lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), F.xxhash64(F.trim(F.translate(x, "\r\t", "  "))).alias("h")))
-    blank = F.xxhash64(F.lit(""))
-    full = F.filter(lines, lambda x: x["h"] != blank)
-    count = F.size(full) - (WINDOW_LINES - 1)
-    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
-    return full, starts
+def _full_lines(text: Column) -> Column:
+    """Position and hash of every non-blank line."""
+    lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), F.xxhash64(F.btrim(x, F.lit(" \t\r"))).alias("h")))
+    return F.filter(lines, lambda x: x["h"] != F.xxhash64(F.lit("")))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text_key, removed): per document the positions of lines to remove."""
-    full, starts = _windows(F.col("text"))
-    rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    rows = rows.select("doc_id", F.xxhash64("text").alias("text_key"), full.alias("lines"), starts.alias("starts"))
-    windows = rows.select("doc_id", "text_key", "lines", F.explode("starts").alias("s")).select(
-        F.xxhash64(*[F.col("lines")[F.col("s") + i]["h"] for i in range(WINDOW_LINES)]).alias("window"),
-        F.struct("doc_id", "text_key", F.col("lines")[F.col("s")]["at"].alias("at")).alias("place"),
-        F.col("lines")[F.col("s") + WINDOW_LINES - 1]["at"].alias("last"),
+    rows = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_key"), _full_lines(F.col(text)).alias("l0"))
+    following = [F.slice("l0", 1 + i, F.size("l0")).alias(f"l{i}") for i in range(1, WINDOW_LINES)]
+    # Each window is a row of the line array beside itself, shifted by one and two.
+    rows = rows.select("doc_id", "text_key", "l0", *following)
+    rows = rows.select("doc_id", "text_key", F.explode(F.arrays_zip(*[f"l{i}" for i in range(WINDOW_LINES)])).alias("w"))
+    last = F.col(f"w.l{WINDOW_LINES - 1}")
+    windows = rows.where(last.isNotNull()).select(
+        F.xxhash64(*[f"w.l{i}.h" for i in range(WINDOW_LINES)]).alias("window"),
+        F.struct("doc_id", "text_key", F.col("w.l0.at").alias("at")).alias("place"),
+        last["at"].alias("last"),
     )
     first = windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("latest"))
     repeated = first.where(F.col("first") < F.col("latest")).select("window", "first")
@@ -59,7 +58,11 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     joined = rows.join(
         removed, F.col("_doc").eqNullSafe(F.col("_id")) & (F.xxhash64("_text") == F.col("_key")), "left"
     )
-    kept = F.filter(F.split("_text", "\n"), lambda x, i: ~F.array_contains("_removed", i))
+    lines = F.split("_text", "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")
+    # The outer one-element array has the text split once, not once a line.
+    once = F.array(F.struct(lines.alias("lines"), left.alias("left")))
+    kept = F.transform(once, lambda d: F.transform(d["left"], lambda i: d["lines"][i]))[0]
     return joined.select(
         "doc",
         F.when(F.col("_removed").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n")).alias("text"),
