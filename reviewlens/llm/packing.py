@@ -9,6 +9,7 @@ per residual gap, which keeps gaps varied enough for later pieces to fill.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,45 +22,44 @@ from reviewlens.session import materialize
 
 # Pieces packed together in one task; more pieces make more groups.
 GROUP_PIECES = 50_000
-# Word encodings a worker remembers before it starts afresh.
-_CACHE_WORDS = 400_000
+# How byte-level vocabularies cut texts before merging bytes.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_RUN = 2_000
+_LONG_GAP = re.compile(rf"\s{{{_LONG_RUN}}}")
+
+
+def _byte_alphabet() -> dict[str, int]:
+    """The character that stands for each byte: itself where visible, else the next from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class Encoder:
     """Token ids of whole texts as little-endian 32-bit bytes.
 
-    The tokenizer's pattern never joins characters across a single space
-    between two other visible characters, so such texts are encoded word
-    by word, and each distinct word only once.
+    ``tiktoken`` merges bytes by the vocabulary's ids several times faster
+    than ``tokenizers`` and to the same ids; texts with very long words or
+    gaps, which its pattern search can't take, go to the latter.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _separable(self, words: list[str]) -> bool:
-        return all(w and not w[0].isspace() and not w[-1].isspace() for w in words)
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > _CACHE_WORDS:
-            self.words.clear()
-        split = []
-        for text in texts:
-            words = text.split(" ")
-            plain = self._separable(words) and not any(s in text for s in self.special)
-            # The first word has no space before it.
-            split.append([words[0], *[" " + w for w in words[1:]]] if plain else [text])
-        new = list({w for words in split for w in words} - self.words.keys())
-        self.words.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        alphabet = _byte_alphabet()
+        ranks = {bytes(map(alphabet.__getitem__, t)): i for t, i in self.tokenizer.get_vocab().items() if t not in special}
+        self.merger = tiktoken.Encoding("vocabulary", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def __call__(self, text: str) -> bytes:
+        if max(map(len, text.split()), default=0) >= _LONG_RUN or _LONG_GAP.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.merger.encode(text, allowed_special="all")
+        return np.array(ids, dtype="<u4").tobytes()
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -73,11 +73,11 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, en
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = Encoder(tokenizer_path)
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at : at + 200]
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at : at + 1000]
                 rows = []
-                for doc_id, ids in zip(part["doc_id"], encode(part["text"].tolist())):
-                    ids += end
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    ids = encode(text) + end
                     n = len(ids) // 4
                     edges = [0, *range(n % length or length, n, length), n]
                     rows += [
