@@ -145,10 +145,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUM
     soft = votes.withColumn("p", toxic("doc_id"))
     soft = soft.select("fired", F.explode(F.array(side(1.0, F.col("p")), side(0.0, 1 - F.col("p")))).alias("side")).select("fired", "side.*")
     vectors = CountVectorizerModel.from_vocabulary(names, inputCol="fired", outputCol="features")
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-3, elasticNetParam=0.2, standardization=False, maxIter=100).fit(
+    fitted = LogisticRegression(weightCol="weight", regParam=1e-4, elasticNetParam=0.2, standardization=False, maxIter=100).fit(
         vectors.setBinary(True).transform(soft)
     )
     weights = {n: float(w) for n, w in zip(names, fitted.coefficients.toArray()) if w}
+    # Insults that no labelled document has weigh as much as the others usually do.
+    seen = matrix.any(axis=0)
+    usual = np.median([weights.get(n, 0.0) for n in INSULTS if seen[column[n]]] or [-fitted.intercept])
+    weights |= {n: float(usual) for n in INSULTS if not seen[column[n]]}
     return ToxicityModel(voters, weights, float(fitted.intercept))
 
 
