@@ -2,8 +2,8 @@
 factor model, pair scores and top-n recommendations both ways.
 
 Interactions are review rows (``review_interactions``): who reviewed
-which business.  Every step is a join, aggregate or window over pairs; no
-step forms users x businesses.
+which business.  Top-n searches score users and businesses in blocks; every
+other step is a join, aggregate or window over pairs.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from math import ceil
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators import dense_ids, ordered_index, top_n_per_group
@@ -23,6 +25,8 @@ from reviewlens.session import checkpoint_root, materialize
 RANK_BLOCK = 4096
 # Labelled pairs in one block of the factor model.
 PAIRS_PER_BLOCK = 200_000
+# Users or businesses in one block of a top-n search.
+FACTOR_BLOCK = 4096
 
 
 def item_popularity(interactions: DataFrame) -> DataFrame:
@@ -178,60 +182,67 @@ def score_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     return scored.select(*keep, sigmoid(F.col("prediction").cast("double")).alias("score"))
 
 
-def _bucketed_top(model: FactorModel, seen: DataFrame, side: str, n: int, only: DataFrame | None) -> DataFrame:
-    """Top ``n`` unseen partners for every id on ``side`` ('user' or 'item').
+def _best_unseen(model: FactorModel, seen: DataFrame, key: str, partner: str, n: int) -> DataFrame:
+    """Top ``n`` unseen partners of every id in ``key``, scored block by block.
 
-    ALS returns seen partners too, so each id asks for n + k partners, k
-    being how many it has seen.  Ids are bucketed by k (powers of two) so
-    one heavy id does not inflate every request.
+    Each task scores one block of ids with one block of partners and keeps
+    the ``n`` best of each id.  A partner brings along which ids of that
+    block it was seen with, so no row grows with how often an id was seen.
     """
-    if side == "user":
-        ids, key, other, okey, oidx = model.users, "user_id", model.items, "business_id", "iidx"
-        idx = "uidx"
-    else:
-        ids, key, other, okey, oidx = model.items, "business_id", model.users, "user_id", "uidx"
-        idx = "iidx"
-    seen_counts = seen.groupBy(key).agg(F.count(F.lit(1)).alias("k"))
-    targets = ids.join(seen_counts, key, "left").withColumn("k", F.coalesce("k", F.lit(0)))
-    if only is not None:
-        targets = targets.join(only.select(key), key, "left_semi")
-    # One row per id, filtered once per bucket below: computed once.
-    targets = materialize(targets.withColumn("bucket", F.ceil(F.log2(F.col("k") + 1)).cast("int")))
-    buckets = targets.groupBy("bucket").agg(F.max("k").alias("kmax")).collect()
-    if not buckets:
-        return seen.select(key, okey, F.lit(0.0).alias("score"), F.lit(0).alias("rank")).limit(0)
-    parts = []
-    for row in buckets:
-        subset = targets.where(F.col("bucket") == row["bucket"]).select(idx)
-        want = n + int(row["kmax"])
-        if side == "user":
-            recs = model.als.recommendForUserSubset(subset, want)
-        else:
-            recs = model.als.recommendForItemSubset(subset, want)
-        parts.append(recs.select(idx, F.inline("recommendations")))
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    named = recs.join(ids, idx, "inner").join(other, oidx, "inner")
-    unseen = named.join(seen, ["user_id", "business_id"], "left_anti")
-    scored = unseen.select(key, okey, sigmoid(F.col("rating").cast("double")).alias("score"))
-    return top_n_per_group(scored, [key], [F.desc("score"), F.asc(okey)], n).select(
-        key, okey, "score", F.col("rank").cast("int")
+    factors = {"user_id": model.user_factors(), "business_id": model.item_factors()}
+    ids, partners = factors[key], factors[partner]
+    id_blocks, partner_blocks = (max(1, ceil(side.count() / FACTOR_BLOCK)) for side in (ids, partners))
+
+    def own(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    met = seen.groupBy(partner, own(key, id_blocks).alias("i")).agg(F.collect_set(key).alias("seen"))
+    ids = ids.select(key, "features", own(key, id_blocks).alias("i"), every(partner_blocks).alias("j"))
+    partners = partners.select(partner, "features", every(id_blocks).alias("i"), own(partner, partner_blocks).alias("j"))
+    partners = partners.join(met, [partner, "i"], "left")
+
+    def best(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame(columns=[key, partner, "score"]).astype({"score": "float64"})]
+        if len(asked) and len(offered):
+            offered = offered.sort_values(partner)  # ties go to smaller ids
+            a, b = (np.stack(side["features"].to_numpy()).astype(np.float64) for side in (asked, offered))
+            names, partners = asked[key].to_numpy(), offered[partner].to_numpy()
+            known = [[] if s is None else s for s in offered["seen"]]
+            row = pd.Index(names).get_indexer(np.concatenate(known))
+            column = np.repeat(np.arange(len(known)), [len(s) for s in known])
+            excluded = np.zeros((len(a), len(b)), dtype=bool)
+            excluded[row[row >= 0], column[row >= 0]] = True
+            for at in range(0, len(a), 256):
+                product = sum(a[at : at + 256, [f]] * b[:, f] for f in range(b.shape[1]))
+                score = np.where(excluded[at : at + 256], -1.0, 1 / (1 + np.exp(-product)))
+                first = np.argsort(-score, axis=1, kind="stable")[:, :n]
+                top = np.take_along_axis(score, first, axis=1)
+                i, j = np.nonzero(top >= 0)
+                found.append(pd.DataFrame({key: names[at + i], partner: partners[first[i, j]], "score": top[i, j]}))
+        return pd.concat(found[1:] or found)
+
+    found = ids.groupBy("i", "j").cogroup(partners.groupBy("i", "j")).applyInPandas(
+        best, f"{key} string, {partner} string, score double"
     )
+    return top_n_per_group(found, [key], [F.desc("score"), F.asc(partner)], n)
 
 
 def recommend_for_users(model: FactorModel, interactions: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` businesses each user has not reviewed, best first."""
-    return _bucketed_top(model, reviewed_pairs(interactions), "user", n, None)
+    return _best_unseen(model, reviewed_pairs(interactions), "user_id", "business_id", n)
 
 
 def likely_customers(model: FactorModel, interactions: DataFrame, n: int = 10, business_id: str | None = None) -> DataFrame:
     """For each business (or one given business), the ``n`` users who have
     not reviewed it but are most likely to."""
-    only = None
+    seen = reviewed_pairs(interactions)
     if business_id is not None:
-        only = interactions.sparkSession.createDataFrame([(business_id,)], "business_id string")
-    return _bucketed_top(model, reviewed_pairs(interactions), "item", n, only)
+        one = F.col("business_id") == business_id
+        model, seen = FactorModel(model.als, model.users, model.items.where(one)), seen.where(one)
+    return _best_unseen(model, seen, "business_id", "user_id", n)
 
 
 def hit_rate(interactions: DataFrame, n: int = 10, holdout: float = 0.1, seed: int = 7) -> DataFrame:

@@ -157,3 +157,24 @@ def test_customers_of_an_unknown_business_are_none(spark):
     pairs, _ = _planted(spark)
     model = recommend.fit_factors(recommend.training_pairs(pairs), max_iter=2)
     assert recommend.likely_customers(model, pairs, business_id="nowhere").count() == 0
+
+
+def test_top_partners_equal_a_full_ranking(spark, monkeypatch):
+    from reviewlens.plans import recommend
+
+    monkeypatch.setattr(recommend, "FACTOR_BLOCK", 7)
+    pairs, _ = _planted(spark)
+    hot = spark.createDataFrame([(r[0], "a0") for r in pairs.select("user_id").distinct().collect()[:-4]], "user_id string, business_id string")
+    pairs = pairs.select("user_id", "business_id").union(hot)  # nearly everyone reviewed a0
+    model = recommend.fit_factors(recommend.training_pairs(pairs), max_iter=2)
+    seen = {tuple(r) for r in pairs.collect()}
+    users, items = (dict(map(tuple, f.collect())) for f in (model.user_factors(), model.item_factors()))
+    score = {(u, b): sum(x * y for x, y in zip(users[u], items[b])) for u in users for b in items if (u, b) not in seen}
+    for rows, key in ((recommend.recommend_for_users(model, pairs, n=3), 0), (recommend.likely_customers(model, pairs, n=3), 1)):
+        got = {}
+        for r in rows.orderBy("rank").collect():
+            got.setdefault((r.user_id, r.business_id)[key], []).append((r.user_id, r.business_id))
+        want = {}
+        for pair in sorted(score, key=lambda p: (-score[p], p[1 - key])):
+            want.setdefault(pair[key], []).append(pair)
+        assert got == {k: v[:3] for k, v in want.items()}
