@@ -272,16 +272,31 @@ def _job_text_classifiers(spark, a):
     files.write_json(models.classifier_report(neural, corpus), f"{a.out}/neural_report")
 
 
-def _job_stream(spark, a):
-    from pyspark.ml import PipelineModel
-
-    from reviewlens.streaming import read_review_stream, score_reviews, split_reviews, write_stream
+def _incoming_lines(spark, a):
+    from reviewlens.streaming import read_review_stream
 
     # File sources take at most --max-files new files per micro-batch, so a
     # backlog is worked off in bounded batches instead of one huge one.
     options = {"host": a.host, "port": a.port} if a.source == "socket" else {"maxFilesPerTrigger": a.max_files}
-    lines = read_review_stream(spark, a.source, a.lines, **options)
-    pieces = split_reviews(lines)
+    return read_review_stream(spark, a.source, a.lines, **options)
+
+
+def _job_stream_trend(spark, a):
+    from pyspark.ml import PipelineModel
+
+    from reviewlens.streaming import follow_totals, hourly_totals
+
+    model = PipelineModel.load(a.model)  # loaded before the stream starts
+    totals = hourly_totals(model, _incoming_lines(spark, a))
+    follow_totals(totals, a.out, a.checkpoint, interval=None if a.once else a.interval).awaitTermination()
+
+
+def _job_stream(spark, a):
+    from pyspark.ml import PipelineModel
+
+    from reviewlens.streaming import score_reviews, split_reviews, write_stream
+
+    pieces = split_reviews(_incoming_lines(spark, a))
     if a.model:
         model = PipelineModel.load(a.model)  # loaded before the stream starts
         pieces = score_reviews(model, pieces)
@@ -327,6 +342,7 @@ JOBS = {
     "text-star-model": (_job_text_star_model, ["reviews", "stop_words"]),
     "text-classifiers": (_job_text_classifiers, ["labelled", "stop_words", "stem_terms"]),
     "stream": (_job_stream, []),
+    "stream-trend": (_job_stream_trend, ["model", "checkpoint"]),
     "recommend": (_job_recommend, ["interactions"]),
 }
 

@@ -1,13 +1,16 @@
 """Place reports: reviews per state, a city's leading businesses, their
-star histogram, and where five-star businesses are."""
+star histogram, where five-star businesses are, and rivals nearby."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions import category_list
 from reviewlens.operators import group_size
 
+EARTH_KM = 6371.0
+
 
 def reviews_by_state(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews (non-null ``review_id``) per business state.
@@ -65,6 +68,64 @@ def five_star_locations(business: DataFrame, stars: float = 5.0) -> DataFrame:
     return counted.select("city", "num_city", "state", "num_state", "longitude", "latitude").distinct()
 
 
+def _cube(km: float) -> list[Column]:
+    """Numbers of the cube, ``km`` wide, that holds a place on the globe.
+
+    Places at most ``km`` apart lie in the same cube or in neighbouring
+    ones, at the poles and the date line too.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    return [F.floor(a * (EARTH_KM / km)).alias(f"c{i}") for i, a in enumerate(axes)]
+
+
+def _distance_km(a: str, b: str) -> Column:
+    """Great-circle distance between the places of two aliased tables."""
+    half = lambda c: F.sin(F.radians(F.col(f"{b}.{c}") - F.col(f"{a}.{c}")) / 2)
+    chord = half("latitude") * half("latitude") + F.cos(F.radians(f"{a}.latitude")) * F.cos(
+        F.radians(f"{b}.latitude")
+    ) * half("longitude") * half("longitude")
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
+def nearby_rivals(business: DataFrame, km: float = 2.0) -> DataFrame:
+    """Per open business: rivals within ``km``, those with higher stars, and the rivals' mean stars.
+
+    Rivals share a category.  Each business is compared with those in its
+    own and the neighbouring cubes of the globe only.  It also meets
+    itself there, which keeps businesses without rivals in the result.
+    """
+    placed = business.where("is_open = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL AND categories IS NOT NULL").select(
+        "business_id", "stars", "latitude", "longitude", category_list("categories").alias("categories"), *_cube(km)
+    )
+    around = placed
+    for c in ("c0", "c1", "c2"):
+        around = around.withColumn(c, F.explode(F.array(*[F.col(c) + d for d in (-1, 0, 1)])))
+    a, b = around.alias("a"), placed.alias("b")
+    itself = F.col("a.business_id") == F.col("b.business_id")
+    rivals = F.arrays_overlap("a.categories", "b.categories") & (_distance_km("a", "b") <= km)
+    same_cube = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("c0", "c1", "c2")]
+    return (
+        a.join(b, [*same_cube, itself | rivals])
+        .groupBy("a.business_id")
+        .agg(
+            F.count_if(~itself).alias("rivals"),
+            F.count_if(~itself & (F.col("b.stars") > F.col("a.stars"))).alias("better_rated"),
+            F.avg(F.when(~itself, F.col("b.stars"))).alias("rival_stars"),
+        )
+    )
+
+
+NEARBY_RIVALS_SQL = """
+WITH p AS (SELECT business_id, stars, radians(latitude) AS lat, radians(longitude) AS lon, string_split(categories, ', ') AS c
+           FROM business WHERE is_open = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL AND categories IS NOT NULL)
+SELECT a.business_id, count(b.business_id) AS rivals, count(*) FILTER (WHERE b.stars > a.stars) AS better_rated,
+       avg(b.stars) AS rival_stars
+FROM p a LEFT JOIN p b ON a.business_id <> b.business_id AND list_has_any(a.c, b.c)
+     AND 2 * 6371 * asin(sqrt(pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2))) <= 2
+GROUP BY a.business_id
+"""
+
 REVIEWS_BY_STATE_SQL = """
 SELECT b.state, count(r.review_id) AS review_number
 FROM reviews r JOIN business b USING (business_id)

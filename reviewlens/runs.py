@@ -124,6 +124,11 @@ def five_star_locations(spark: SparkSession, folder: str) -> DataFrame:
     return geography.five_star_locations(b)
 
 
+def nearby_rivals(spark: SparkSession, folder: str) -> DataFrame:
+    (b,) = _tables(spark, folder, "business")
+    return geography.nearby_rivals(b)
+
+
 # Categories -------------------------------------------------------------------
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,6 +146,11 @@ def category_star_profile(spark: SparkSession, folder: str) -> DataFrame:
     return categories.category_star_profile(b, r)
 
 
+def category_complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
+    b, r, stop = _tables(spark, folder, "business", "reviews", "stop_words")
+    return categories.category_complaint_terms(b, r, stop)
+
+
 # Engagement -------------------------------------------------------------------
 
 def cohort_reputation(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +168,11 @@ def elite_year_users(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.elite_year_users(u)
 
 
+def member_retention(spark: SparkSession, folder: str) -> DataFrame:
+    u, r = _tables(spark, folder, "users", "reviews")
+    return engagement.member_retention(u, r)
+
+
 # Yearly trends ----------------------------------------------------------------
 
 def _stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,15 +457,29 @@ def likely_customers(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.likely_customers(model, interactions)
 
 
+def future_star_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How well effects learned from reviews before 2020 forecast later ones."""
+    from reviewlens.plans import forecast
+
+    (reviews,) = _tables(spark, folder, "reviews")
+    return forecast.future_star_report(reviews)
+
+
 # Streaming --------------------------------------------------------------------
 
-def _replay(spark: SparkSession, folder: str, transform) -> DataFrame:
-    from reviewlens.session import work_folder
-    from reviewlens.streaming import read_review_stream, write_stream
+def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.streaming import read_review_stream
 
     # A stream's path names a folder or a pattern; this pattern matches the
     # line table alone, be it one file or a folder of part files.
-    stream = read_review_stream(spark, "parquet", f"{folder.rstrip('/')}/review_lines.parque[t]")
+    return read_review_stream(spark, "parquet", f"{folder.rstrip('/')}/review_lines.parque[t]")
+
+
+def _replay(spark: SparkSession, folder: str, transform) -> DataFrame:
+    from reviewlens.session import work_folder
+    from reviewlens.streaming import write_stream
+
+    stream = _line_stream(spark, folder)
     out = work_folder(spark, "stream")
     query = write_stream(transform(stream), f"{out}/sink", f"{out}/checkpoint", interval=None)
     query.awaitTermination()
@@ -463,21 +492,37 @@ def split_review_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(spark, folder, split_reviews)
 
 
-def stream_review_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def _saved_star_model(spark: SparkSession, folder: str):
     from pyspark.ml import PipelineModel
 
     from reviewlens.plans import models
     from reviewlens.session import work_folder
-    from reviewlens.streaming import score_reviews, split_reviews
 
     reviews, stop = _tables(spark, folder, "reviews", "stop_words")
     model, _ = models.fit_text_star_model(reviews, stop)
     path = work_folder(spark, "text-star-model")
     model.write().overwrite().save(path)
-    saved = PipelineModel.load(path)
+    return PipelineModel.load(path)
+
+
+def stream_review_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.streaming import score_reviews, split_reviews
+
+    saved = _saved_star_model(spark, folder)
     return _replay(spark, folder, lambda lines: score_reviews(saved, split_reviews(lines)))
 
 
+def live_star_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews received per hour and the mean stars that the saved model predicts for them."""
+    from reviewlens.session import work_folder
+    from reviewlens.streaming import follow_totals, hourly_totals, read_trend
+
+    saved, out = _saved_star_model(spark, folder), work_folder(spark, "trend")
+    totals = hourly_totals(saved, _line_stream(spark, folder))
+    follow_totals(totals, f"{out}/totals", f"{out}/checkpoint", interval=None).awaitTermination()
+    return read_trend(spark, f"{out}/totals")
+
+
 # Publishing and export --------------------------------------------------------
 
 def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

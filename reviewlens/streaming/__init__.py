@@ -7,5 +7,15 @@ from reviewlens.streaming.reviews import (
     split_reviews,
     write_stream,
 )
+from reviewlens.streaming.trend import follow_totals, hourly_totals, read_trend
 
-__all__ = ["MARKER", "read_review_stream", "score_reviews", "split_reviews", "write_stream"]
+__all__ = [
+    "MARKER",
+    "follow_totals",
+    "hourly_totals",
+    "read_review_stream",
+    "read_trend",
+    "score_reviews",
+    "split_reviews",
+    "write_stream",
+]

@@ -19,6 +19,7 @@ REPORTS = [
     runs.remove_stop_words, runs.normalize_corpus, runs.ngram_terms, runs.tfidf_weights, runs.context_windows,
     runs.item_popularity, runs.star_features, runs.negative_samples, runs.training_pairs,
     runs.attribute_star_profile, runs.balance_classes, runs.sample_balanced_corpus,
+    runs.member_retention, runs.nearby_rivals, runs.category_complaint_terms, runs.future_star_report,
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 

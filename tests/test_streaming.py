@@ -48,3 +48,31 @@ def test_line_table_of_several_part_files_streams_like_one_file(spark, data_root
     lines.repartition(3).write.parquet(str(tmp_path / "review_lines.parquet"))
     rows = lambda folder: sorted(tuple(r) for r in runs.split_review_stream(spark, folder).collect())
     assert rows(str(tmp_path)) == rows(os.path.join(data_root, "sf0.001"))
+
+
+def test_hourly_trend_counts_late_lines_and_resumes(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import SQLTransformer
+
+    from reviewlens.streaming import follow_totals, hourly_totals, read_trend
+
+    # A stand-in for the star model: one star for each character, five at most.
+    model = PipelineModel([SQLTransformer(statement="SELECT *, CAST(least(length(text), 5) AS DOUBLE) AS prediction FROM __THIS__")])
+    noon = dt.datetime(2022, 1, 20, 12)
+    first = [(1, noon, "NEW_REVIEWaNEW_REVIEWabc"), (2, noon + dt.timedelta(minutes=59), "a"), (3, noon, "NEW_REVIEW")]
+    late = [(4, noon - dt.timedelta(days=9), "abcd"), (5, noon + dt.timedelta(minutes=1), "a"), (6, noon + dt.timedelta(hours=1), " ")]
+    src, sink, state = str(tmp_path / "in"), str(tmp_path / "totals"), str(tmp_path / "state")
+
+    def follow():
+        totals = hourly_totals(model, read_review_stream(spark, "parquet", f"{src}/*"))
+        follow_totals(totals, sink, state, interval=None).awaitTermination()
+        return {r.hour: (r.reviews, r.mean_stars) for r in read_trend(spark, sink).collect()}
+
+    _lines(spark, first).coalesce(1).write.parquet(f"{src}/a")
+    assert [v for _, v in sorted(follow().items())] == [(3, 5 / 3)]
+    _lines(spark, late).coalesce(1).write.parquet(f"{src}/b")
+    want = [(1, 4.0), (4, 1.5), (1, 1.0)]
+    assert [v for _, v in sorted(follow().items())] == want
+    assert [v for _, v in sorted(follow().items())] == want
