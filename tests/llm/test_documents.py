@@ -228,3 +228,21 @@ def test_licence_notices(spark, odd, empty):
     assert sorted((r.doc_id, r.sentence_no, r.licence) for r in got.collect()) == [(0, 1, "MIT"), (2, 0, "Apache-2.0"), (3, 0, "CC-BY-NC")]
     assert "Python" not in got._jdf.queryExecution().toString() and "Pandas" not in got._jdf.queryExecution().toString()
     assert licences.licence_notices(odd).count() == 0 and licences.licence_notices(empty).count() == 0
+
+
+def test_licence_notices_inside_longer_sentences(spark):
+    told = {
+        "Copyright 2020 Jane Doe, released under the MIT License": ["MIT"],
+        "You can find the code on our site, where it is released under the MIT License and kept up by many volunteers": ["MIT"],
+        "The source, which I wrote last summer in my kitchen, is released under the GPL and anybody may fork it": ["GPL"],
+        "Readers, permission is hereby granted, free of charge, to any person obtaining a copy of our magazine at the kiosk by the lake": ["MIT"],
+        "The toolkit is licensed under the Apache License, Version 2.0, and the printed manual that comes with it is licensed under CC BY 4.0": ["Apache-2.0", "CC-BY"],
+        "He was hired under the terms of the contract with the city": [],
+        "The album was released under the name of the band in the spring of 1999": [],
+        "Released under the Foobar License": [],
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*told, *_texts(9, 40, 12)])], "doc_id bigint, text string")
+    found = defaultdict(list)
+    for r in licences.licence_notices(docs).collect():
+        found[r.sentence].append(r.licence)
+    assert {t: sorted(found.pop(t, [])) for t in told} == told and not found
