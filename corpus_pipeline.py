@@ -19,6 +19,8 @@ from reviewlens.sources.tables import read_table
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without letters."""
     model = language.fit_languages(docs.where(~in_fold(F.col("doc_id"), 4, 2)))
+    if model is None:  # no labels to learn from
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
     found = docs.select(F.struct("*").alias("doc"), language.language_of(F.col("text"), model)["lang"].alias("lang"))
     return found.where(F.col("lang") != language.UNDETERMINED).select("doc.*")
 

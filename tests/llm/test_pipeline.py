@@ -13,3 +13,10 @@ def test_stages_keep_columns_and_clean_documents(spark, data_root):
         if name != "mixing":
             assert 0.7 * before < docs.count() <= before
     assert corpus_pipeline.run(spark, folder).where("offset + length > 2048").count() == 0
+
+
+def test_documents_stay_without_any_language_label(spark):
+    rows = [(1, "plain words", None), (2, None, None), (3, "123 ... !", None), (4, "γάτα", None), (None, "no id", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {"plain words", "γάτα", "no id"}
