@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm import language, line_dedup, mixing, near_dedup, packing
 from reviewlens.llm.common import in_fold
 from reviewlens.llm.queries import tokenizer_file
-from reviewlens.session import work_folder
+from reviewlens.session import materialize, work_folder
 from reviewlens.sources.tables import read_table
 
 
@@ -33,9 +33,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    dropped = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every group of near duplicates, that with the smallest id.
+
+    Rows are grouped by their texts alone: copies under one id or without
+    an id leave one row, and different texts under one id all stay.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = materialize(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first"))
+    dropped = members.select("_row").join(first.select("first._row"), "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,3 +20,11 @@ def test_documents_stay_without_any_language_label(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     kept = corpus_pipeline.keep_identified(spark, docs, "")
     assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {"plain words", "γάτα", "no id"}
+
+
+def test_one_row_stays_of_copies_with_the_same_id_or_none(spark):
+    one, two, three = ["".join(f"{w}{i} " for i in range(30)) for w in ("first", "second", "third")]
+    rows = [(7, one), (7, one), (3, one), (None, one), (None, two), (None, two), (5, two + "end"), (5, three), (5, three), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, one), (5, two + "end"), (5, three), (None, "alone")]))
