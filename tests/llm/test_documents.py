@@ -246,3 +246,22 @@ def test_licence_notices_inside_longer_sentences(spark):
     for r in licences.licence_notices(docs).collect():
         found[r.sentence].append(r.licence)
     assert {t: sorted(found.pop(t, [])) for t in told} == told and not found
+
+
+def test_licence_relatives_get_their_own_names(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    told = [
+        (gnu.format("Affero General Public License"), "AGPL"), (gnu.format("Lesser General Public License"), "LGPL"),
+        (gnu.format("General Public License"), "GPL"), ("Our parser is released under the LGPL and was written in a week", "LGPL"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted", "ISC"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "EPL"),
+        ("This software is provided 'as-is', without any express or implied warranty.", "zlib"),
+        ("Distributed under the Boost Software License, Version 1.0.", "Boost"), ("MIT License", "MIT"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy", "MIT"),
+        ("Permission is hereby granted, free of charge, to any person or organization", "Boost"),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*[t for t, _ in told], *_texts(9, 40, 12)])], "doc_id bigint, text string")
+    found = defaultdict(set)
+    for r in licences.licence_notices(docs).collect():
+        found[r.doc_id].add(r.licence)
+    assert found == {i: {n} for i, (_, n) in enumerate(told)}
