@@ -265,3 +265,10 @@ def test_licence_relatives_get_their_own_names(spark):
     for r in licences.licence_notices(docs).collect():
         found[r.doc_id].add(r.licence)
     assert found == {i: {n} for i, (_, n) in enumerate(told)}
+
+
+def test_copies_count_once_in_the_licence_background(spark):
+    texts = _texts(12, 12)
+    copies = spark.createDataFrame([(t,) for t in texts for _ in range(30)], "text string")
+    got = [r.text for r in licences.sample_texts(copies, 10).collect()]
+    assert len(got) == len(set(got)) == 10 and set(got) < set(texts)
