@@ -132,7 +132,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048) ->
     each packed in one task, so the open sequences left over are a small,
     constant share at any size.
     """
-    pieces = materialize(document_pieces(docs, tokenizer_path, length))
+    # The row number is fixed here, so that rows under one id, or without one, spread over all groups.
+    pieces = materialize(document_pieces(docs, tokenizer_path, length).withColumn("row", F.monotonically_increasing_id()))
     groups = max(1, round(pieces.count() / GROUP_PIECES))
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
@@ -141,5 +142,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048) ->
         return part.assign(sequence_id=part["group"].astype("int64") * 2**32 + bins, offset=offsets).drop(columns="group")
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "row"), F.lit(groups))).drop("row")
     return dealt.groupBy("group").applyInPandas(pack, schema)

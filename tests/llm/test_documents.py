@@ -272,3 +272,13 @@ def test_copies_count_once_in_the_licence_background(spark):
     copies = spark.createDataFrame([(t,) for t in texts for _ in range(30)], "text string")
     got = [r.text for r in licences.sample_texts(copies, 10).collect()]
     assert len(got) == len(set(got)) == 10 and set(got) < set(texts)
+
+
+def test_rows_under_one_id_spread_over_packing_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    docs = spark.createDataFrame([(i, "same words") for i in [None] * 300 + [7] * 300], "doc_id bigint, text string")
+    rows = packing.pack_documents(docs, tokenizer_file()).collect()
+    sizes = defaultdict(int)
+    for r in rows:
+        sizes[r.sequence_id >> 32] += 1
+    assert len(rows) == 600 and len(sizes) == 6 and max(sizes.values()) < 200
