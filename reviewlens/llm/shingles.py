@@ -45,20 +45,23 @@ def _blocks(data: bytes) -> Iterator[tuple[int, bytes]]:
 
 
 def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash and start of every word of ``data``.
-
-    A word of over a megabyte counts as several.
-    """
+    """64-bit hash and start of every word of ``data``, of any length."""
     tables = _tables()
-    hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    sums_of_words, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for at, part in _blocks(data):
         raw = np.frombuffer(part, dtype=np.uint8)
         edge = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[raw], [True]))))
         first, last = edge[::2], edge[1::2]
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(tables["byte"][raw] * tables["power"][: len(raw)], dtype=np.uint64)))
-        hashes.append(mix((sums[last] - sums[first]) * tables["inverse"][first]))
-        starts.append(first + at)
-    return np.concatenate(hashes), np.concatenate(starts)
+        values = (sums[last] - sums[first]) * tables["inverse"][first]
+        if at and not _SPACE[data[at - 1]] and not _SPACE[raw[0]]:
+            # The last word of the blocks before goes on here.
+            sums_of_words[-1][-1:] += values[:1] * np.uint64(pow(_STEP, at - int(starts[-1][-1]), 2**64))
+            values, first = values[1:], first[1:]
+        if len(first):
+            sums_of_words.append(values)
+            starts.append(first + at)
+    return mix(np.concatenate(sums_of_words)), np.concatenate(starts)
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:

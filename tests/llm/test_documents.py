@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.llm import components, language, licences, line_dedup, mixing, near_dedup, packing, quality, toxicity
+from reviewlens.llm import components, language, licences, line_dedup, mixing, near_dedup, packing, quality, shingles, toxicity
 from reviewlens.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, score double, removed string"
@@ -282,3 +282,11 @@ def test_rows_under_one_id_spread_over_packing_groups(spark, monkeypatch):
     for r in rows:
         sizes[r.sequence_id >> 32] += 1
     assert len(rows) == 600 and len(sizes) == 6 and max(sizes.values()) < 200
+
+
+def test_words_of_any_length_are_one_word_wherever_they_start():
+    long = "xyz" * 1_200_000
+    texts = [f"{long} end", "a b c", f"{long} end", long + "x", f"one {long}\tend"]
+    first, _, again, other, three = [s.tolist() for s in shingles.shingle_sets(texts, 1)]
+    assert len(first) == 2 and first == again and len(other) == 1 and other[0] not in first
+    assert len(three) == 3 and set(first) < set(three)
