@@ -32,7 +32,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
         configured = tempfile.mkdtemp(prefix="reviewlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -56,3 +55,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Like :func:`materialize` this cuts the lineage, but the planner then
+    knows how many bytes the rows take, and sends a small table whole to
+    every task instead of shuffling what it is joined with.
+    """
+    path = work_folder(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
