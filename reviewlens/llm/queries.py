@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import (
-    inner_product, language, licences, line_dedup, mixing, near_dedup, neighbours, packing, quality, toxicity,
+    inner_product, language, licences, line_dedup, manifest, mixing, near_dedup, neighbours, packing, quality, simhash, toxicity,
 )
 from reviewlens.llm.common import in_fold
 from reviewlens.sources.tables import read_table
@@ -79,3 +79,44 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def find_licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents with its licence family."""
     return licences.licence_notices(read_table(spark, folder, "documents"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Number of runs, the longest run, and digests of all runs and of the collapsed text."""
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"], r["period"])))
+    rows = found.select("doc_id", "runs", "collapsed", longest.alias("longest"))
+    length = -F.col("longest.shorter")
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        length.alias("length"),
+        F.col("longest.period").alias("period"),
+        F.floor(1000 * length / F.col("longest.period")).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def group_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def verified_documents(docs: DataFrame, found_text: str = "text") -> DataFrame:
+    """Check every document's text as found today against a manifest of the documents.
+
+    A document is verified when its digest and the siblings of its proof
+    lead to the manifest's root.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    built = manifest.build_manifest(docs, "doc_id", "lang", manifest.digest_of(*fields, "text"), found=manifest.digest_of(*fields, found_text))
+    root = F.lit(built.root)
+    rows = built.proofs().select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", root.alias("root"),
+        F.sha2(manifest.siblings(F.col("left"), F.col("right")), 256).alias("proof_sha256"),
+        manifest.folded(F.col("found"), F.col("left"), F.col("right")).alias("folded_root"),
+    )
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
