@@ -264,7 +264,7 @@ def _job_text_classifiers(spark, a):
         )
     )
     linear = models.fit_tfidf_classifier(corpus)
-    linear.write().overwrite().save(f"{a.out}/tfidf_model")
+    linear.save(f"{a.out}/tfidf_model")
     files.write_json(models.classifier_report(linear, corpus), f"{a.out}/tfidf_report")
     files.write_json(models.loss_history(linear), f"{a.out}/loss_history")
     neural = models.fit_neural_classifier(corpus)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators import dense_ids, ordered_index, top_n_per_group
-from reviewlens.session import checkpoint_root, materialize
+from reviewlens.session import checkpoint_root, materialize, staged
 
 # Candidate ranks are generated and counted in blocks of this many ranks,
 # so a user with many reviews is spread over many small window partitions.
@@ -124,6 +124,8 @@ class FactorModel:
     als: ALSModel
     users: DataFrame  # user_id, uidx
     items: DataFrame  # business_id, iidx
+    reg: float = 0.01
+    alpha: float = 1.0  # how much more a reviewed pair counts than any other
 
     def user_factors(self) -> DataFrame:
         f = self.als.userFactors.withColumnRenamed("id", "uidx")
@@ -165,9 +167,9 @@ def fit_factors(pairs: DataFrame, rank: int = 5, max_iter: int = 10, reg: float
     data = _with_ids(pairs, users, items)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="uidx", itemCol="iidx",
-        ratingCol="label", implicitPrefs=True, nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="drop", checkpointInterval=5,
+        ratingCol="label", implicitPrefs=True, alpha=1.0, nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="drop", checkpointInterval=5,
     )
-    return FactorModel(als.fit(data.select("uidx", "iidx", F.col("label").cast("float").alias("label"))), users, items)
+    return FactorModel(als.fit(data.select("uidx", "iidx", F.col("label").cast("float").alias("label"))), users, items, reg)
 
 
 def sigmoid(c):
@@ -182,30 +184,40 @@ def score_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     return scored.select(*keep, sigmoid(F.col("prediction").cast("double")).alias("score"))
 
 
-def _best_unseen(model: FactorModel, seen: DataFrame, key: str, partner: str, n: int) -> DataFrame:
-    """Top ``n`` unseen partners of every id in ``key``, scored block by block.
+def factor_length(features: str) -> Column:
+    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x * x))
 
-    Each task scores one block of ids with one block of partners and keeps
-    the ``n`` best of each id.  A partner brings along which ids of that
-    block it was seen with, so no row grows with how often an id was seen.
+
+def within_reach(asked: DataFrame, longest: list[float]) -> DataFrame:
+    """Each id once for every block ``j`` after the first that may hold a better partner.
+
+    ``longest`` is the greatest factor length of each block, in falling
+    order.  A product never exceeds the two lengths' product, so an id whose
+    n-th best so far (``floor``) is above that is done with a block and all
+    later ones.  A little slack keeps exact ties.
     """
-    factors = {"user_id": model.user_factors(), "business_id": model.item_factors()}
-    ids, partners = factors[key], factors[partner]
-    id_blocks, partner_blocks = (max(1, ceil(side.count() / FACTOR_BLOCK)) for side in (ids, partners))
+    reach = F.size(F.filter(F.array(*map(F.lit, longest)), lambda m: m * F.col("length") >= F.col("floor") - 1e-9))
+    blocks = F.when(F.col("floor").isNull(), len(longest)).otherwise(reach)
+    return asked.withColumn("j", F.explode(F.sequence(F.lit(0), F.greatest(blocks - 1, F.lit(0))))).where("j > 0")
 
-    def own(column: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _search(asked: DataFrame, offered: DataFrame, seen: DataFrame, key: str, partner: str, n: int) -> DataFrame:
+    """The ``n`` highest products of every id in each block ``j`` it asks, without pairs seen.
 
-    met = seen.groupBy(partner, own(key, id_blocks).alias("i")).agg(F.collect_set(key).alias("seen"))
-    ids = ids.select(key, "features", own(key, id_blocks).alias("i"), every(partner_blocks).alias("j"))
-    partners = partners.select(partner, "features", every(id_blocks).alias("i"), own(partner, partner_blocks).alias("j"))
-    partners = partners.join(met, [partner, "i"], "left")
+    A block goes to as many tasks as its askers need.  A partner brings
+    along which ids of the task it was seen with, so no row grows with how
+    often an id was seen.
+    """
+    parts = staged(asked.groupBy("j").agg(F.ceil(F.count("*") / FACTOR_BLOCK).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64(key), F.col("parts")).cast("int").alias("i")
+    blocks = offered.join(parts, "j")
+    met = seen.join(blocks.select(partner, "parts"), partner).groupBy(partner, part).agg(F.collect_set(key).alias("seen"))
+    ids = asked.join(parts, "j").select(key, "features", part, "j")
+    blocks = blocks.select(partner, "features", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("i"), "j")
+    blocks = blocks.join(met, [partner, "i"], "left")
 
     def best(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame(columns=[key, partner, "score"]).astype({"score": "float64"})]
+        found = [pd.DataFrame(columns=[key, partner, "product"]).astype({"product": "float64"})]
         if len(asked) and len(offered):
             offered = offered.sort_values(partner)  # ties go to smaller ids
             a, b = (np.stack(side["features"].to_numpy()).astype(np.float64) for side in (asked, offered))
@@ -217,32 +229,99 @@ def _best_unseen(model: FactorModel, seen: DataFrame, key: str, partner: str, n:
             excluded[row[row >= 0], column[row >= 0]] = True
             for at in range(0, len(a), 256):
                 product = sum(a[at : at + 256, [f]] * b[:, f] for f in range(b.shape[1]))
-                score = np.where(excluded[at : at + 256], -1.0, 1 / (1 + np.exp(-product)))
-                first = np.argsort(-score, axis=1, kind="stable")[:, :n]
-                top = np.take_along_axis(score, first, axis=1)
-                i, j = np.nonzero(top >= 0)
-                found.append(pd.DataFrame({key: names[at + i], partner: partners[first[i, j]], "score": top[i, j]}))
+                product[excluded[at : at + 256]] = -np.inf
+                first = np.argsort(-product, axis=1, kind="stable")[:, :n]
+                top = np.take_along_axis(product, first, axis=1)
+                i, j = np.nonzero(top > -np.inf)
+                found.append(pd.DataFrame({key: names[at + i], partner: partners[first[i, j]], "product": top[i, j]}))
         return pd.concat(found[1:] or found)
 
-    found = ids.groupBy("i", "j").cogroup(partners.groupBy("i", "j")).applyInPandas(
-        best, f"{key} string, {partner} string, score double"
+    return ids.groupBy("i", "j").cogroup(blocks.groupBy("i", "j")).applyInPandas(
+        best, f"{key} string, {partner} string, product double"
     )
-    return top_n_per_group(found, [key], [F.desc("score"), F.asc(partner)], n)
+
+
+def best_unseen(ids: DataFrame, partners: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+    """Top ``n`` unseen partners of every id, from (id, features) and (partner, features).
+
+    Partners are put in blocks by falling length of their factors.  The
+    first block gives every id an n-th best product, and only blocks that
+    can still beat it are searched for that id.
+    """
+    key, partner = ids.columns[0], partners.columns[0]
+    ids = staged(ids.withColumn("length", factor_length("features")))
+    ranked = ordered_index(partners.withColumn("length", factor_length("features")), [F.desc("length"), partner], "at", base=0)
+    offered = staged(ranked.withColumn("j", F.floor(F.col("at") / FACTOR_BLOCK).cast("int")))
+    # One number per block reaches the driver.
+    longest = [r.longest for r in offered.groupBy("j").agg(F.max("length").alias("longest")).orderBy("j").collect()]
+    found = staged(_search(ids.withColumn("j", F.lit(0)), offered.where("j = 0"), seen, key, partner, n))
+    if len(longest) > 1:
+        tops = top_n_per_group(found, [key], [F.desc("product"), F.asc(partner)], n)
+        floor = tops.groupBy(key).agg(F.when(F.count("*") >= n, F.min("product")).alias("floor"))
+        rest = staged(within_reach(ids.join(floor, key, "left"), longest))
+        found = found.union(_search(rest, offered.where("j > 0"), seen, key, partner, n))
+    scored = found.select(key, partner, sigmoid(F.col("product")).alias("score"))
+    return top_n_per_group(scored, [key], [F.desc("score"), F.asc(partner)], n)
 
 
 def recommend_for_users(model: FactorModel, interactions: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` businesses each user has not reviewed, best first."""
-    return _best_unseen(model, reviewed_pairs(interactions), "user_id", "business_id", n)
+    return best_unseen(model.user_factors(), model.item_factors(), reviewed_pairs(interactions), n)
 
 
 def likely_customers(model: FactorModel, interactions: DataFrame, n: int = 10, business_id: str | None = None) -> DataFrame:
     """For each business (or one given business), the ``n`` users who have
     not reviewed it but are most likely to."""
-    seen = reviewed_pairs(interactions)
+    seen, items = reviewed_pairs(interactions), model.item_factors()
     if business_id is not None:
-        one = F.col("business_id") == business_id
-        model, seen = FactorModel(model.als, model.users, model.items.where(one)), seen.where(one)
-    return _best_unseen(model, seen, "business_id", "user_id", n)
+        seen, items = (df.where(F.col("business_id") == business_id) for df in (seen, items))
+    return best_unseen(items, model.user_factors(), seen, n).select("user_id", "business_id", "score", "rank")
+
+
+def newcomer_factors(model: FactorModel, pairs: DataFrame) -> DataFrame:
+    """(user_id, features) of users whom the model doesn't know, from their reviewed pairs.
+
+    With the business factors fixed, a user's factors are the solution of
+    one small linear system, the same that the fit solves in its last step.
+    Only sums over a user's businesses enter it.  Pairs with businesses
+    unknown to the model don't count, and users without others get no row.
+    """
+    items = staged(model.item_factors())
+    rank = model.als.rank
+    cells = [(i, j) for i in range(rank) for j in range(i, rank)]
+    products = [F.sum(F.col("features")[i].cast("double") * F.col("features")[j]).alias(f"p{i}_{j}") for i, j in cells]
+
+    def matrix(sums) -> np.ndarray:
+        full = np.empty((len(sums), rank, rank))
+        for at, (i, j) in enumerate(cells):
+            full[:, i, j] = full[:, j, i] = sums[:, at]
+        return full
+
+    everything = matrix(np.array([items.agg(*products).first()], dtype=float))
+    singles = [F.sum(F.col("features")[i].cast("double")).alias(f"s{i}") for i in range(rank)]
+    sums = pairs.select("user_id", "business_id").distinct().join(items, "business_id").groupBy("user_id").agg(F.count("*").alias("n"), *singles, *products)
+    reg, alpha = model.reg, model.alpha
+
+    def solve(batches):
+        for batch in batches:
+            values = batch.drop(columns=["user_id", "n"]).to_numpy(dtype=float)
+            left = everything + alpha * matrix(values[:, rank:]) + reg * batch["n"].to_numpy()[:, None, None] * np.eye(rank)
+            x = np.linalg.solve(left, (1 + alpha) * values[:, :rank, None])[:, :, 0]
+            yield pd.DataFrame({"user_id": batch["user_id"], "features": list(x.astype(np.float32))})
+
+    return sums.mapInPandas(solve, "user_id string, features array<float>")
+
+
+def recommend_for_newcomers(past: DataFrame, interactions: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` businesses for users without ``past`` interactions, by a model fitted on those alone.
+
+    ``interactions`` holds all reviews.  Only businesses with past reviews
+    are suggested, to users who reviewed at least one of them.
+    """
+    model = fit_factors(training_pairs(past))
+    pairs = reviewed_pairs(interactions)
+    new = pairs.join(past.select("user_id").distinct(), "user_id", "left_anti")
+    return best_unseen(newcomer_factors(model, new), model.item_factors(), new, n).select("user_id", "business_id", "score", "rank")
 
 
 def hit_rate(interactions: DataFrame, n: int = 10, holdout: float = 0.1, seed: int = 7) -> DataFrame:

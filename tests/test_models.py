@@ -4,6 +4,7 @@ equality, and recommender invariants on a planted case."""
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -178,3 +179,52 @@ def test_top_partners_equal_a_full_ranking(spark, monkeypatch):
         for pair in sorted(score, key=lambda p: (-score[p], p[1 - key])):
             want.setdefault(pair[key], []).append(pair)
         assert got == {k: v[:3] for k, v in want.items()}
+
+
+def test_blocks_out_of_reach_are_skipped(spark, monkeypatch):
+    """Made-up factors of very different lengths: the ranking is whole although most blocks are skipped."""
+    rnd = random.Random(8)
+    monkeypatch.setattr(recommend, "FACTOR_BLOCK", 10)
+    draw = lambda name, count, fall: [(f"{name}{i:03}", [rnd.gauss(0, 1) * fall**i for _ in range(4)]) for i in range(count)]
+    users, items = draw("u", 30, 1.0), draw("b", 200, 0.95)
+    searched, within_reach = [], recommend.within_reach
+    monkeypatch.setattr(recommend, "within_reach", lambda *a: searched.append(within_reach(*a)) or searched[-1])
+    frames = [spark.createDataFrame(rows, f"{key} string, features array<float>") for rows, key in ((users, "user_id"), (items, "business_id"))]
+    seen = {(u, b) for u, _ in users for b, _ in items if rnd.random() < 0.1}
+    got = recommend.best_unseen(*frames, spark.createDataFrame(sorted(seen), "user_id string, business_id string"), 3)
+    got = sorted((r.user_id, r["rank"], r.business_id) for r in got.collect())
+    want = []
+    for u, x in users:
+        order = sorted((-sum(a * b for a, b in zip(x, y)), b) for b, y in items if (u, b) not in seen)
+        want += [(u, i + 1, b) for i, (_, b) in enumerate(order[:3])]
+    assert got == sorted(want)
+    assert searched[0].count() < 0.6 * len(users) * (len(items) // 10 - 1)
+
+
+def test_newcomers_get_the_factors_that_the_fit_would_give(spark):
+    interactions, _ = _planted(spark)
+    model = recommend.fit_factors(recommend.training_pairs(interactions))
+    pairs = interactions.select("user_id", "business_id")
+    own = {r.user_id: r.features for r in model.user_factors().collect()}
+    items = {r.business_id: np.array(r.features, dtype=float) for r in model.item_factors().collect()}
+    solved = {r.user_id: r.features for r in recommend.newcomer_factors(model, pairs).collect()}
+    assert solved.keys() == own.keys() and all(np.abs(np.subtract(own[u], solved[u])).max() < 1e-3 for u in own)
+    liked = {}
+    for u, b in set(map(tuple, pairs.collect())):
+        liked.setdefault(u, []).append(items[b])
+    every = np.stack(list(items.values()))
+    for u, rows in liked.items():
+        y = np.stack(rows)
+        x = np.linalg.solve(every.T @ every + y.T @ y + 0.01 * len(y) * np.eye(5), 2 * y.sum(axis=0))
+        assert np.abs(x - solved[u]).max() < 1e-4
+
+
+def test_newcomers_are_recommended_known_businesses(spark):
+    past, _ = _planted(spark)
+    new = [("new1", "a1"), ("new1", "a2"), ("new2", "a1"), ("new2", "a2"), ("new3", "nowhere"), ("new4", "b3"), ("new4", "nowhere")]
+    more = spark.createDataFrame([(u, b, u) for u, b in new], past.schema)
+    rows = recommend.recommend_for_newcomers(past, past.union(more), n=5).orderBy("rank").collect()
+    by_user = {u: [(r.business_id, r.score) for r in rows if r.user_id == u] for u in {r.user_id for r in rows}}
+    assert by_user.keys() == {"new1", "new2", "new4"} and by_user["new1"] == by_user["new2"]
+    assert all(len(v) == 5 for v in by_user.values()) and not {b for b, _ in by_user["new1"]} & {"a1", "a2", "nowhere"}
+    assert all(b.startswith("a") for b, _ in by_user["new1"][:3])
