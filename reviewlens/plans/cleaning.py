@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import elite_count, text_to_date
+from reviewlens.session import staged
 
 USER_COLUMNS = [
     "user_id", "name", "review_count", "member_since", "useful",
@@ -121,11 +122,16 @@ def key_violations(business: DataFrame, users: DataFrame, reviews: DataFrame, ti
     return out
 
 
-def _flag_known(reviews: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    known = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    # A business with many reviews is a hot join key; adaptive execution
-    # broadcasts a small key table and splits the hot partition otherwise.
-    return reviews.join(known, key, "left")
+def with_unknown(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether no row of ``parent`` has the row's ``key``.
+
+    Sound data has few unknown keys.  They are found from the distinct keys
+    and staged, so that the planner knows that they fit every task and the
+    rows with their texts need no shuffle.
+    """
+    unknown = staged(rows.select(key).distinct().join(parent.select(key), key, "left_anti").where(F.col(key).isNotNull()))
+    found = rows.join(unknown.withColumn(flag, F.lit(True)), key, "left")
+    return found.withColumn(flag, F.coalesce(flag, F.col(key).isNull()))
 
 
 def split_orphan_reviews(business: DataFrame, users: DataFrame, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -136,9 +142,8 @@ def split_orphan_reviews(business: DataFrame, users: DataFrame, reviews: DataFra
     Both outputs together give back every input row.
     """
     cols = reviews.columns
-    flagged = _flag_known(_flag_known(reviews, business, "business_id", "_b"), users, "user_id", "_u")
-    b_ok = F.col("_b").isNotNull()
-    u_ok = F.col("_u").isNotNull()
+    flagged = with_unknown(with_unknown(reviews, business, "business_id", "_b"), users, "user_id", "_u")
+    b_ok, u_ok = ~F.col("_b"), ~F.col("_u")
     reason = (
         F.when(~b_ok & ~u_ok, "unknown_both").when(~b_ok, "unknown_business").when(~u_ok, "unknown_user")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import categories, cleaning, engagement, geography, ratings, trends
+from reviewlens.plans import categories, cleaning, engagement, geography, insights, ratings, trends
 from reviewlens.session import materialize
 from reviewlens.sources.tables import read_table
 
@@ -102,6 +102,16 @@ def normalised_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.normalised_attribute_profile(b)
 
 
+def fair_business_stars(spark: SparkSession, folder: str) -> DataFrame:
+    (r,) = _tables(spark, folder, "reviews")
+    return insights.fair_business_stars(r)
+
+
+def rating_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    b, r = _tables(spark, folder, "business", "reviews")
+    return insights.rating_turning_points(b, r)
+
+
 # Places -----------------------------------------------------------------------
 
 def reviews_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +183,11 @@ def member_retention(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.member_retention(u, r)
 
 
+def shared_audience(spark: SparkSession, folder: str) -> DataFrame:
+    (r,) = _tables(spark, folder, "reviews")
+    return insights.shared_audience(r)
+
+
 # Yearly trends ----------------------------------------------------------------
 
 def _stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,8 +210,9 @@ def survivor_count(spark: SparkSession, folder: str) -> DataFrame:
 def survivors_all_years(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the yearly tables, then find the survivors in them."""
     from reviewlens.plans import publishing
+    from reviewlens.session import work_folder
 
-    publish_result_tables(spark, folder)
+    publishing.publish(spark, publishing.yearly_tables(*_tables(spark, folder, "business", "reviews")), work_folder(spark, "yearly"))
     return trends.survivors_all_years(publishing.published_yearly_stats(spark))
 
 
@@ -457,6 +473,18 @@ def likely_customers(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.likely_customers(model, interactions)
 
 
+def recommend_for_newcomers(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses for users whose first review came in 2020 or later, by a model of the years before."""
+    from pyspark.sql import functions as F
+
+    from reviewlens.functions import text_to_date
+    from reviewlens.plans import recommend
+
+    (reviews,) = _tables(spark, folder, "reviews")
+    past = reviews.where(text_to_date("date") < F.lit("2020-01-01").cast("date"))
+    return recommend.recommend_for_newcomers(*map(cleaning.review_interactions, (past, reviews)))
+
+
 def future_star_report(spark: SparkSession, folder: str) -> DataFrame:
     """How well effects learned from reviews before 2020 forecast later ones."""
     from reviewlens.plans import forecast
@@ -540,6 +568,14 @@ def publish_result_tables(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.publish_results(business, reviews, work_folder(spark, "results"))
 
 
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the four warehouse tables and account for every row."""
+    from reviewlens.plans import warehouse
+    from reviewlens.session import work_folder
+
+    return warehouse.refresh_warehouse(*_tables(spark, folder, *warehouse.TABLES), work_folder(spark, "warehouse"))
+
+
 def publish_users(spark: SparkSession, folder: str) -> DataFrame:
     (users,) = _tables(spark, folder, "users")
     return _published(spark, cleaning.typed_users(users), "users")

@@ -8,6 +8,7 @@ never duplicates rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,18 +160,36 @@ def publish_table(
 def save_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Replace catalog table ``name`` with ``df`` and return the published table.
 
-    With ``path`` the table's files live in that folder (an external
-    table), which a rerun overwrites; this also works when a catalog that
-    does not persist between sessions has forgotten an earlier table whose
-    managed folder still exists.
+    With ``path`` the table's files live in a new sub-folder of it, see
+    :func:`save_tables`; otherwise Spark manages them, and a failed write
+    leaves no table.
     """
-    writer = df.write.mode("overwrite")
     if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+        save_tables(df.sparkSession, {name: df}, {name: path})
+    else:
+        df.write.mode("overwrite").saveAsTable(name)
     return df.sparkSession.read.table(name)
 
 
+def save_tables(spark: SparkSession, tables: dict[str, DataFrame], paths: dict[str, str]) -> None:
+    """Replace catalog tables, all after every one of them is written.
+
+    Each table gets a new version in a sub-folder of its path, and then the
+    catalog points to it.  Until then readers find the old rows, also when a
+    write fails.  Earlier versions stay in the folder.
+    """
+    versions = {name: f"{paths[name].rstrip('/')}/{uuid.uuid4().hex}" for name in tables}
+    for name, df in tables.items():
+        df.write.parquet(versions[name])
+    for name, df in tables.items():
+        if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{versions[name]}'")
+        else:  # new, or with other columns
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.createTable(name, path=versions[name], source="parquet")
+        spark.catalog.refreshTable(name)
+
+
 def preview(df: DataFrame, n: int = 20, schema: bool = False) -> None:
     """Print the first rows, or the schema."""
     if schema:
