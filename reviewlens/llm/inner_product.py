@@ -23,11 +23,10 @@ COORDINATE_COSINE = 0.7
 _EXACT = 2.0**53
 
 
-def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Integer products; doubles hold them exactly below 2^53, larger ones use 64-bit integers."""
-    if len(queries) and len(vectors) and np.abs(queries).max() * np.abs(vectors).max() * queries.shape[1] >= _EXACT:
-        return (queries.astype(np.int64) @ vectors.astype(np.int64).T).astype(np.float64)
-    return queries @ vectors.T
+def _rounding(queries: np.ndarray, vectors: np.ndarray) -> float:
+    """How far a product in doubles can be off; they hold whole numbers exactly below 2^53."""
+    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
+    return 0.0 if largest < _EXACT else largest * queries.shape[1] / _EXACT
 
 
 def _in_reach(query: np.ndarray, unit: np.ndarray, cosine: float) -> np.ndarray:
@@ -49,39 +48,43 @@ def bucket_search(k: int):
         reach = np.linalg.norm(queries, axis=1)
         top = np.full((len(queries), k), -np.inf)
         least = asked["floor"].to_numpy(dtype=np.float64, na_value=-np.inf)
+        # Pairs that rounding alone may have put below the threshold stay in.
+        slack = 2 * _rounding(queries, vectors)
         found = []
         for start in range(0, len(vectors), BUCKET_ROWS):
             bucket, longest = vectors[start : start + BUCKET_ROWS], length[start]
             # A little slack keeps rounding of lengths from pruning an exact tie.
-            active = np.flatnonzero(least <= reach * longest * (1 + 1e-9) + 1e-6)
+            active = np.flatnonzero(least - slack <= reach * longest * (1 + 1e-9) + 1e-6)
             if not len(active):
                 break  # later buckets are shorter
             with np.errstate(divide="ignore", invalid="ignore"):
-                cosine = np.nan_to_num(least[active] / (reach[active] * longest), nan=-1.0, neginf=-1.0)
-                shortest = np.where(reach[active] > 0, least[active] / reach[active], -np.inf) * (1 - 1e-9) - 1e-6
+                cosine = np.nan_to_num((least[active] - slack) / (reach[active] * longest), nan=-1.0, neginf=-1.0)
+                shortest = np.where(reach[active] > 0, (least[active] - slack) / reach[active], -np.inf) * (1 - 1e-9) - 1e-6
             scores = np.full((len(active), len(bucket)), -np.inf)
             narrow = cosine >= COORDINATE_COSINE
             if narrow.any():
                 unit = bucket / np.maximum(length[start : start + BUCKET_ROWS], 1e-300)[:, None]
                 for i in np.flatnonzero(narrow):
                     near = _in_reach(queries[active[i]], unit, min(1.0, cosine[i] * (1 - 1e-9)))
-                    scores[i, near] = _products(queries[active[i]][None], bucket[near])[0]
+                    scores[i, near] = bucket[near] @ queries[active[i]]
             wide = np.flatnonzero(~narrow)
             if len(wide):
                 long_enough = np.searchsorted(-length[start : start + BUCKET_ROWS], -shortest[wide].min(), side="right")
-                scores[wide, :long_enough] = _products(queries[active[wide]], bucket[:long_enough])
+                scores[wide, :long_enough] = queries[active[wide]] @ bucket[:long_enough].T
             at = own[active] - start
             inside = (own[active] >= 0) & (at >= 0) & (at < len(bucket))
             scores[np.flatnonzero(inside), at[inside]] = -np.inf
-            i, j = np.nonzero((scores >= least[active][:, None]) & (scores > -np.inf))
+            i, j = np.nonzero((scores >= least[active][:, None] - slack) & (scores > -np.inf))
             found.append((active[i], start + j, scores[i, j]))
             top[active] = -np.partition(-np.concatenate((top[active], scores), axis=1), k - 1, axis=1)[:, :k]
             least = np.maximum(least, top.min(axis=1))
         if not found:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         i, j, score = map(np.concatenate, zip(*found))
-        kept = score >= least[i]
-        result = pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[i[kept]], "vec_id": ids[j[kept]], "score": score[kept].astype(np.int64)})
+        kept = score >= least[i] - slack
+        i, j = i[kept], j[kept]
+        exact = (queries[i].astype(np.int64) * vectors[j].astype(np.int64)).sum(axis=1)
+        result = pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[i], "vec_id": ids[j], "score": exact})
         return result.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
 
     return search

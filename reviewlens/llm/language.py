@@ -39,28 +39,36 @@ _CELLS = 1 << 24
 
 
 _TABLES: dict[str, np.ndarray] = {}
+_MARK = 128
 
 
 def _letters() -> np.ndarray:
-    """Script number from 1 of every letter and mark, 0 for other characters; made once a process."""
+    """Script number from 1 of every letter, 128 more for marks, 0 for other characters; made once a process."""
     if "letters" in _TABLES:
         return _TABLES["letters"]
     table = np.zeros(0x110000, dtype=np.uint8)
     starts = [*SCRIPT_STARTS, 0x110000]
     for a, b in zip(starts, starts[1:]):
         table[a:b] = _SCRIPTS.index(SCRIPT_STARTS[a]) + 1
-    word = np.fromiter((unicodedata.category(chr(i))[0] in "LM" for i in range(0x110000)), dtype=bool, count=0x110000)
-    _TABLES["letters"] = table * word
+    kind = np.fromiter((ord(unicodedata.category(chr(i))[0]) for i in range(0x110000)), dtype=np.uint8, count=0x110000)
+    _TABLES["letters"] = np.where(kind == ord("L"), table, np.where(kind == ord("M"), table + _MARK, 0)).astype(np.uint8)
     return _TABLES["letters"]
 
 
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Trigram slot of every letter, first letter and script of every word."""
+    """Trigram slot of every letter, first letter and script of every word; marks without a letter are no word."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     script = _letters()[points]
     at = np.flatnonzero(script)
     if not len(at):
         return at, at, at
+    marks = script[at] >= _MARK
+    if marks.any():
+        first = np.flatnonzero(np.concatenate(([True], np.diff(at) > 1)))
+        at = at[np.repeat(~np.logical_and.reduceat(marks, first), np.diff(np.append(first, len(at))))]
+        script = script % _MARK
+        if not len(at):
+            return at, at, at
     shown = np.zeros(len(points) + 2, dtype=np.uint32)
     shown[at + 1] = points[at]
     slots = shown[at] * np.uint32(0x9E3779B1) + shown[at + 1] * np.uint32(0x85EBCA6B) + shown[at + 2] * np.uint32(0xC2B2AE35)

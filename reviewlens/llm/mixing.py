@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.common import word_count
-from reviewlens.session import materialize
+from reviewlens.session import materialize, staged
 
 _HASH_BITS = 60
 _LEVEL_BITS = 12
@@ -106,7 +106,8 @@ def mixing_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", source
         if not plan.where("mixed").head(1):
             break
     edge = (F.col("need") > 0) & (F.col("edge_size") <= 2 * F.col("need"))
-    return plan.select("source", "source_size", "target", "whole", "prefix", edge.alias("edge")), bits
+    # The planner then knows that the plan fits every task, so no text moves to its source.
+    return staged(plan.select("source", "source_size", "target", "whole", "prefix", edge.alias("edge"))), bits
 
 
 def with_repeats(docs: DataFrame, plan: DataFrame, bits: int, key: str = "doc_id", source: str = "source",

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 Random signs and Hadamard transforms rotate every unit vector quickly; the
-signed axis it then lies nearest to is its bucket.  Each of many such
-tables is probed at several axes near the query, and the rows that most
-tables agree on are compared exactly.
+signed axis it then lies nearest to is one hash, and two of them make its
+bucket in a hash table.  Each query looks up the buckets nearest to it in
+every table, and the rows found there are compared exactly.
 """
 
 from __future__ import annotations
@@ -15,14 +15,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.vectors import best, in_blocks, search_blocks, usable_vectors, without_spare_copies
+from reviewlens.llm.vectors import best, in_blocks, search_blocks, stacked, usable_vectors, without_spare_copies
+from reviewlens.session import staged
 
-TABLES = 32
-# Share of a table's axes that a query probes, and tables that must agree on a row.
-PROBED = 1 / 8
-AGREEING = 10
-# Rows of every block that are compared at least, by how many tables agree.
-LEAST_ROWS = 600
+TABLES = 16
+# Buckets that a query looks up in every table; a table of 64 numbers has 16,384.
+PROBES = 256
+# Numbers in the queries and in the vectors that one task compares.
+QUERY_CELLS = 1 << 17
+VECTOR_CELLS = 1 << 19
+# Pairs multiplied at a time.
+PAIRS = 1 << 16
 
 
 def rotated(unit: np.ndarray, table: int) -> np.ndarray:
@@ -42,72 +45,134 @@ def rotated(unit: np.ndarray, table: int) -> np.ndarray:
     return x
 
 
-def nearest_axis(x: np.ndarray) -> np.ndarray:
-    """Twice the number of the largest coordinate, plus one where it is negative."""
-    axis = np.abs(x).argmax(axis=1)
-    return 2 * axis + (x[np.arange(len(x)), axis] < 0)
+def nearness(unit: np.ndarray, turn: int) -> np.ndarray:
+    """How near each vector lies to every signed axis after a rotation."""
+    x = rotated(unit, turn)
+    return np.stack((x, -x), axis=2).reshape(len(x), -1)
 
 
-def indexed(vectors: DataFrame) -> DataFrame:
-    """Add ``axes``: the vector's bucket in every table."""
+def _buckets(table: int, width: int, first: np.ndarray, second: np.ndarray, axes: int) -> np.ndarray:
+    """Numbers of buckets, different for every table and width of vectors."""
+    return ((width * TABLES + table) * axes + first.astype(np.int64)) * axes + second
+
+
+def own_buckets(unit: np.ndarray) -> np.ndarray:
+    """(vectors, tables): the bucket of each vector."""
+    columns = []
+    for table in range(TABLES):
+        a, b = (nearness(unit, 2 * table + i) for i in (0, 1))
+        columns.append(_buckets(table, unit.shape[1], a.argmax(axis=1), b.argmax(axis=1), a.shape[1]))
+    return np.stack(columns, axis=1)
+
+
+def near_buckets(unit: np.ndarray) -> np.ndarray:
+    """(vectors, probes): the buckets whose two axes together lie nearest to each vector."""
+    columns = []
+    for table in range(TABLES):
+        a, b = (nearness(unit, 2 * table + i) for i in (0, 1))
+        together = (a[:, :, None] + b[:, None, :]).reshape(len(unit), -1)
+        probes = min(PROBES, together.shape[1])
+        near = np.argpartition(-together, probes - 1, axis=1)[:, :probes]
+        columns.append(_buckets(table, unit.shape[1], near // a.shape[1], near % a.shape[1], a.shape[1]))
+    return np.concatenate(columns, axis=1)
+
+
+def with_buckets(vectors: DataFrame, buckets) -> DataFrame:
+    """Add ``buckets``, found by the given function from unit vectors."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            axes = pd.Series([None] * len(batch), index=batch.index, dtype=object)
-            for width, part in batch.groupby(batch["v"].map(len)):
-                x = np.stack(part["v"].to_numpy())
-                unit = x / np.linalg.norm(x / np.abs(x).max(axis=1, keepdims=True), axis=1, keepdims=True) / np.abs(x).max(axis=1, keepdims=True)
-                axes[part.index] = list(np.stack([nearest_axis(rotated(unit, t)) for t in range(TABLES)], axis=1))
-            yield batch.assign(axes=axes)
+            for at in range(0, len(batch), 256):
+                rows = batch.iloc[at : at + 256]
+                for width in sorted(set(rows["v"].map(len))):
+                    part, x = stacked(rows, width)
+                    x = x / np.abs(x).max(axis=1, keepdims=True)
+                    yield part.assign(buckets=list(buckets(x / np.linalg.norm(x, axis=1, keepdims=True))))
 
-    return vectors.mapInPandas(build, "vec_id bigint, v array<double>, axes array<int>")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
+    return vectors.mapInPandas(build, f"{columns}, buckets array<bigint>")
 
 
-def _cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+def _cosines(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Row by row, so that equal vectors tie exactly."""
-    return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))
+    return (vectors * queries).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((queries * queries).sum(axis=1)))
 
 
-def probe(k: int):
-    """Search of one block, for ``search_blocks``."""
+def _nearest(ids: np.ndarray, vectors: np.ndarray, asked: np.ndarray, queries: np.ndarray, row: np.ndarray, column: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` nearest rows of each query among the given pairs of a row and a query."""
+    other = ids[row] != asked[column]
+    row, column = row[other], column[other]
+    parts = [_cosines(vectors[row[i : i + PAIRS]], queries[column[i : i + PAIRS]]) for i in range(0, len(row), PAIRS)]
+    found = pd.DataFrame({"query_id": asked[column], "vec_id": ids[row], "score": np.concatenate(parts) if parts else np.empty(0)})
+    if len(found):
+        scores = np.full((len(asked), len(ids)), -np.inf)
+        scores[column, row] = found["score"]
+        least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+        found = found[found["score"].to_numpy() >= least[column]]
+    return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+
+
+def every_pair(k: int):
+    """Exact search of one block, for ``search_blocks``."""
 
     def search(rows: pd.DataFrame, vectors: np.ndarray, asked: pd.DataFrame, queries: np.ndarray) -> pd.DataFrame:
-        ids, axes = rows["vec_id"].to_numpy(), np.stack(rows["axes"].to_numpy())
-        found = []
-        for start in range(0, len(queries), 256):
-            part = queries[start : start + 256]
-            votes = np.zeros((len(part), len(ids)), dtype=np.uint8)
-            for table in range(TABLES):
-                x = rotated(part / np.linalg.norm(part, axis=1, keepdims=True), table)
-                near = np.stack((x, -x), axis=2).reshape(len(part), -1)
-                count = max(1, int(near.shape[1] * PROBED))
-                probed = np.zeros(near.shape, dtype=np.uint8)
-                np.put_along_axis(probed, np.argpartition(-near, count - 1, axis=1)[:, :count], 1, axis=1)
-                votes += probed[:, axes[:, table]]
-            for query_id, query, agreed in zip(asked["vec_id"].to_numpy()[start:], part, votes):
-                enough = AGREEING
-                if len(ids) > LEAST_ROWS:
-                    enough = min(enough, np.partition(agreed, -LEAST_ROWS)[-LEAST_ROWS])
-                else:
-                    enough = 0
-                close = np.flatnonzero((agreed >= enough) & (ids != query_id))
-                scores = _cosines(vectors[close], query)
-                first = np.lexsort((ids[close], -scores))[:k]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[close[first]], "score": scores[first]}))
+        ids, found = rows["vec_id"].to_numpy(), []
+        for i, query_id in enumerate(asked["vec_id"].to_numpy()):
+            row = np.arange(len(ids))
+            found.append(_nearest(ids, vectors, np.array([query_id]), queries[i : i + 1], row, np.zeros(len(ids), dtype=int), k))
         return pd.concat(found)
 
     return search
 
 
+def found_pairs(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """(block, vec_id, asking): for each block of queries, those in whose buckets a vector lies.
+
+    A bucket lists the queries that look it up, so the join makes one row
+    for a vector and table, however many queries there are in the block.
+    """
+    looked_up = with_buckets(queries, near_buckets).select("block", F.col("vec_id").alias("query_id"), F.explode("buckets").alias("bucket"))
+    looked_up = looked_up.groupBy("bucket", "block").agg(F.collect_list("query_id").alias("asking"))
+    index = with_buckets(vectors, own_buckets).select("vec_id", F.explode("buckets").alias("bucket"))
+    met = index.join(looked_up, "bucket").groupBy("block", "vec_id")
+    return met.agg(F.array_distinct(F.flatten(F.collect_list("asking"))).alias("asking"))
+
+
 def nearest_neighbours(table: DataFrame, k: int = 5, every: int = 50, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query by cosine.
 
     Queries are the rows whose id is divisible by ``every``; all other
-    rows are candidates.  Ties go to smaller ids.  Null ids and null,
+    rows are candidates.  A query whose buckets hold fewer than ``k`` rows
+    is compared with every row.  Ties go to smaller ids.  Null ids and null,
     empty, zero or non-finite vectors take no part, vectors meet only those
     of their own dimension, and repeated rows count once.  An empty table
     gives no rows.
     """
-    vectors = usable_vectors(table, key, vector).where(F.exists("v", lambda x: x != 0))
-    blocks = in_blocks(indexed(without_spare_copies(vectors, k + 1)), F.xxhash64("vec_id"))
-    return best(search_blocks(blocks, vectors.where(F.col("vec_id") % every == 0), probe(k), "double"), k)
+    vectors = staged(usable_vectors(table, key, vector).where(F.exists("v", lambda x: x != 0)))
+    rows = staged(without_spare_copies(vectors, k + 1))
+    queries = vectors.where(F.col("vec_id") % every == 0)
+    width, count, asked = rows.agg(F.max(F.size("v")), F.count("*"), F.count_if(F.col("vec_id") % every == 0)).first()
+    cells = lambda n, size: max(1, -(-n * (width or 1) // size))
+    own = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    queries = staged(queries.withColumn("block", own(cells(asked, QUERY_CELLS))))
+    parts = cells(count, VECTOR_CELLS)
+
+    def compare(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        results = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        for size in sorted(set(found["v"].map(len))):
+            (part, x), (others, q) = stacked(found, size), stacked(asked, size)
+            column = pd.Index(others["vec_id"]).get_indexer(np.concatenate(part["asking"].to_numpy()))
+            row = np.repeat(np.arange(len(part)), part["asking"].map(len))
+            results.append(_nearest(part["vec_id"].to_numpy(), x, others["vec_id"].to_numpy(), q, row, column, k))
+        return pd.concat(results[1:] or results)
+
+    found = found_pairs(rows, queries).join(rows, "vec_id").withColumn("part", own(parts))
+    asking = queries.select("vec_id", "v", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    schema = "query_id bigint, vec_id bigint, score double"
+    near = staged(best(found.groupBy("block", "part").cogroup(asking.groupBy("block", "part")).applyInPandas(compare, schema), k))
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = staged(queries.join(full, "vec_id", "left_anti").select("vec_id", "v"))
+    if short.head(1):
+        missing = best(search_blocks(in_blocks(rows, F.xxhash64("vec_id")), short, every_pair(k), "double"), k)
+        near = near.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(missing)
+    return near

@@ -193,6 +193,8 @@ def test_languages_of_mixed_and_odd_texts(spark, odd, empty):
     assert (first.lang, first.span_langs, first.span_starts) == ("en", ["en", "el"], [0, 18]) and second.lang == "de" and third.lang == "el"
     rows = odd.select("text", language.language_of(F.col("text"), model).alias("l")).collect()
     assert all((r.l.lang == "und") == (not re.search(r"[^\W\d_]", r.text or "")) for r in rows)
+    marks = spark.createDataFrame([("\u0301\u0300",), ("\u0301 e\u0301",)], "text string").select(language.language_of(F.col("text"), model)["lang"]).collect()
+    assert marks[0][0] == "und" and marks[1][0] != "und"
     assert language.fit_languages(empty) is None
     assert {r.l.lang for r in odd.select(language.language_of(F.col("text"), None).alias("l")).collect()} == {"und"}
 

@@ -28,3 +28,16 @@ def test_one_row_stays_of_copies_with_the_same_id_or_none(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, one), (5, two + "end"), (5, three), (None, "alone")]))
+
+
+def test_stages_keep_columns_whatever_their_names(spark):
+    """Column names that the stages use themselves; the rows are made up for the test."""
+    names = ["row", "_row", "doc", "component_id", "size", "_h", "times", "target", "bucket", "_source", "removed_lines"]
+    rows = [(i, f"some plain words number {i} " * (9000 if i == 3 else 4), "en", "web", *[f"{n}{i}" for n in names]) for i in range(6)] + [(9, None, None, None, *names)]
+    schema = "doc_id bigint, text string, lang string, source string, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    before = {tuple(r[4:]) for r in rows}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and {tuple(r[4:]) for r in kept.collect()} <= before
+        assert stage(spark, docs.limit(0), "").count() == 0
