@@ -17,16 +17,23 @@ from reviewlens.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without letters."""
+    """Drop documents without a language: null texts and texts without letters.
+
+    Repeated rows are judged each by itself, extra columns stay, and an
+    empty table stays empty.
+    """
     model = language.fit_languages(docs.where(~in_fold(F.col("doc_id"), 4, 2)))
     if model is None:  # no labels to learn from
-        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("doc"), language.language_of(F.col("text"), model)["lang"].alias("lang"))
     return found.where(F.col("lang") != language.UNDETERMINED).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove repeated passages, and documents of which nothing else is left."""
+    """Remove repeated passages, and documents of which nothing else is left.
+
+    Rows that repeat id and text count as one document and all stay.
+    """
     cleaned = line_dedup.drop_repeated_passages(docs).where("removed_lines = 0 OR trim(text) != ''")
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return cleaned.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
@@ -38,12 +45,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows are grouped by their texts alone: copies under one id or without
     an id leave one row, and different texts under one id all stay.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    members = materialize(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"))
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first"))
-    dropped = members.select("_row").join(first.select("first._row"), "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    groups = near_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = rows.select("row", "doc.doc_id")
+    members = materialize(groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"))
+    dropped = members.select("row").join(first.select("first.row"), "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
