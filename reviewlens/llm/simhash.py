@@ -106,18 +106,18 @@ def fuzzy_keys(fingerprints: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
-def _keyed(points: DataFrame, asking: bool) -> DataFrame:
-    """(key, fp): the first key of every probe, or all when ``asking``."""
+def _keyed(points: DataFrame) -> DataFrame:
+    """(key, fp, first): all keys, with a mark on the first one of every probe."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 10_000):
                 fp = batch["fp"].to_numpy()[at : at + 10_000]
-                keys = fuzzy_keys(fp.view(np.uint64))[:, :, : 6 if asking else 1].reshape(len(fp), -1)
-                row, column = np.nonzero(keys)
-                yield pd.DataFrame({"key": keys[row, column].view(np.int64), "fp": fp[row]})
+                keys = fuzzy_keys(fp.view(np.uint64))
+                row, probe, place = np.nonzero(keys)
+                yield pd.DataFrame({"key": keys[row, probe, place].view(np.int64), "fp": fp[row], "first": place == 0})
 
-    return points.select("fp").mapInPandas(build, "key bigint, fp bigint")
+    return points.select("fp").mapInPandas(build, "key bigint, fp bigint, first boolean")
 
 
 def _stars(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
@@ -144,7 +144,8 @@ def close_fingerprints(points: DataFrame) -> DataFrame:
     A crowded key is shared out in blocks over many tasks, and each block
     pair reports its groups, not their pairs.
     """
-    held, asked = _keyed(points, asking=False), _keyed(points, asking=True)
+    keyed = staged(_keyed(points))
+    held, asked = keyed.where("first").drop("first"), keyed.drop("first")
     crowded = staged(held.groupBy("key").agg(F.count("*").alias("held")).where(F.col("held") > CROWDED))
     few = held.join(crowded, "key", "left_anti").select("key", F.col("fp").alias("other"))
     near = (F.col("fp") != F.col("other")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= DISTANCE)
@@ -159,6 +160,8 @@ def close_fingerprints(points: DataFrame) -> DataFrame:
     rows = held.join(asking, "key").select("key", "fp", own("held").alias("i"), every("asked").alias("j"))
     others = asked.join(asking, "key").select("key", "fp", every("held").alias("i"), own("asked").alias("j"))
     keys = ["key", "i", "j"]
+    # Fresh names keep both sides apart, as they come from one table.
+    rows, others = (df.select(*[F.col(c).alias(c) for c in df.columns]) for df in (rows, others))
     return pairs.union(rows.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInPandas(_stars, "a bigint, b bigint"))
 
 
