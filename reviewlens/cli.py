@@ -273,12 +273,16 @@ def _job_text_classifiers(spark, a):
 
 
 def _incoming_lines(spark, a):
-    from reviewlens.streaming import read_review_stream
+    from reviewlens.streaming import log_lines, read_review_stream
 
-    # File sources take at most --max-files new files per micro-batch, so a
-    # backlog is worked off in bounded batches instead of one huge one.
-    options = {"host": a.host, "port": a.port} if a.source == "socket" else {"maxFilesPerTrigger": a.max_files}
-    return read_review_stream(spark, a.source, a.lines, **options)
+    if a.source == "socket":
+        # A socket can't be read again, so its lines are logged first.
+        log = a.lines or f"{a.checkpoint}-lines"
+        log_lines(read_review_stream(spark, "socket", host=a.host, port=a.port), log, f"{a.checkpoint}-log", a.interval)
+        a.source, a.lines = "parquet", log
+    # At most --max-files new files are read per micro-batch, so a backlog is
+    # worked off in bounded batches instead of one huge one.
+    return read_review_stream(spark, a.source, a.lines, maxFilesPerTrigger=a.max_files)
 
 
 def _job_stream_trend(spark, a):
@@ -364,7 +368,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--business-id", help="recommend customers for this business only")
     p.add_argument("--model", help="saved text star model folder (stream scoring)")
     p.add_argument("--source", default="parquet", choices=["parquet", "json", "socket"])
-    p.add_argument("--lines", help="folder of received line records (stream)")
+    p.add_argument("--lines", help="folder of received line records (stream); a socket's lines are logged there")
     p.add_argument("--host", default="localhost")
     p.add_argument("--port", type=int, default=9009)
     p.add_argument("--checkpoint", help="stream checkpoint folder")

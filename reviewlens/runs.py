@@ -394,13 +394,13 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Word vectors learned on the normalised corpus, projected to two
     dimensions for its 20 most frequent tokens."""
-    from pyspark.ml.feature import Word2Vec
     from pyspark.sql import functions as F
 
-    from reviewlens.plans import models, text
+    from reviewlens.plans import models, text, word_vectors
+    from reviewlens.session import staged
 
-    corpus = _corpus(spark, folder)
-    vectors = Word2Vec(inputCol="tokens", vectorSize=100, minCount=1, seed=42, numPartitions=models.training_shards(corpus)).fit(corpus).getVectors()
+    corpus = staged(_corpus(spark, folder))
+    vectors = word_vectors.fit_word_vectors(corpus)
     words = text.build_vocabulary(corpus, size=20).select(F.col("token").alias("word"))
     return models.embedding_projection(vectors, words)
 

@@ -2,6 +2,7 @@
 
 from reviewlens.streaming.reviews import (
     MARKER,
+    log_lines,
     read_review_stream,
     score_reviews,
     split_reviews,
@@ -13,6 +14,7 @@ __all__ = [
     "MARKER",
     "follow_totals",
     "hourly_totals",
+    "log_lines",
     "read_review_stream",
     "read_trend",
     "score_reviews",

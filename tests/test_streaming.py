@@ -76,3 +76,49 @@ def test_hourly_trend_counts_late_lines_and_resumes(spark, tmp_path):
     want = [(1, 4.0), (4, 1.5), (1, 1.0)]
     assert [v for _, v in sorted(follow().items())] == want
     assert [v for _, v in sorted(follow().items())] == want
+
+
+def test_restart_after_a_failed_batch_scores_every_logged_line_once(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    from reviewlens.streaming import log_lines
+
+    t, log, sink, progress = dt.datetime(2022, 1, 20), *(str(tmp_path / n) for n in ("log", "sink", "progress"))
+    lines = [(i, t, f"NEW_REVIEWtext {i}") for i in range(6)]
+
+    def receive(rows, name):
+        _lines(spark, rows).coalesce(1).write.parquet(str(tmp_path / "in" / name))
+        log_lines(read_review_stream(spark, "parquet", str(tmp_path / "in" / "*")), log, str(tmp_path / "received"), None).awaitTermination()
+
+    def score(broken):
+        text = F.when(F.lit(broken) & (F.col("line_id") == 4), F.raise_error(F.lit("made up for the test"))).otherwise(F.col("text"))
+        stream = split_reviews(read_review_stream(spark, "parquet", log)).withColumn("text", text.cast("string"))
+        write_stream(stream, sink, progress, None).awaitTermination()
+
+    receive(lines[:3], "a")
+    score(broken=False)
+    receive(lines[3:], "b")
+    with pytest.raises(Exception, match="made up for the test"):
+        score(broken=True)
+    score(broken=False)
+    assert sorted(r.text for r in spark.read.parquet(sink).collect()) == [f"text {i}" for i in range(6)]
+
+
+def test_the_scorer_may_start_before_the_first_logged_line(spark, tmp_path):
+    import datetime as dt
+
+    from reviewlens.streaming import log_lines
+
+    source, log, sink, progress = (str(tmp_path / n) for n in ("in", "log", "sink", "progress"))
+
+    def run():
+        log_lines(read_review_stream(spark, "parquet", source), log, str(tmp_path / "received"), None).awaitTermination()
+        write_stream(split_reviews(read_review_stream(spark, "parquet", log)), sink, progress, None).awaitTermination()
+
+    _lines(spark, []).write.partitionBy("line_id").parquet(source)
+    run()
+    _lines(spark, [(1, dt.datetime(2022, 1, 20), "NEW_REVIEWone")]).coalesce(1).write.mode("append").parquet(source)
+    run()
+    assert [r.text for r in spark.read.parquet(sink).collect()] == ["one"]
