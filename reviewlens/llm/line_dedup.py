@@ -16,8 +16,9 @@ WINDOW_LINES = 3
 
 
 def _full_lines(text: Column) -> Column:
-    """Position and hash of every non-blank line."""
-    lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), F.xxhash64(F.btrim(x, F.lit(" \t\r"))).alias("h")))
+    """Position and two hashes of every non-blank line; 96 bits keep different lines apart in any corpus."""
+    line = lambda x: F.btrim(x, F.lit(" \t\r"))
+    lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), F.xxhash64(line(x)).alias("h"), F.hash(line(x)).alias("g")))
     return F.filter(lines, lambda x: x["h"] != F.xxhash64(F.lit("")))
 
 
@@ -30,7 +31,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = rows.select("doc_id", "text_key", F.explode(F.arrays_zip(*[f"l{i}" for i in range(WINDOW_LINES)])).alias("w"))
     last = F.col(f"w.l{WINDOW_LINES - 1}")
     windows = rows.where(last.isNotNull()).select(
-        F.xxhash64(*[f"w.l{i}.h" for i in range(WINDOW_LINES)]).alias("window"),
+        F.struct(*[hashed(*[f"w.l{i}.{name}" for i in range(WINDOW_LINES)]).alias(name) for name, hashed in (("h", F.xxhash64), ("g", F.hash))]).alias("window"),
         F.struct("doc_id", "text_key", F.col("w.l0.at").alias("at")).alias("place"),
         last["at"].alias("last"),
     )

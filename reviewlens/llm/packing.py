@@ -43,12 +43,12 @@ class Encoder:
     gaps, which its pattern search can't take, go to the latter.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_str(vocabulary)
         special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         alphabet = _byte_alphabet()
         ranks = {bytes(map(alphabet.__getitem__, t)): i for t, i in self.tokenizer.get_vocab().items() if t not in special}
@@ -69,9 +69,12 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, en
     the first may be shorter.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
+    # The vocabulary travels with the tasks; only the driver needs its file.
+    with open(tokenizer_path, encoding="utf-8") as file:
+        vocabulary = file.read()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = Encoder(tokenizer_path)
+        encode = Encoder(vocabulary)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
