@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.shingles import mix, shingle_sets
-from reviewlens.session import materialize
+from reviewlens.session import materialize, staged
 
 BANDS = 28
 ROWS = 5  # a pair at similarity 0.8 shares no band once in 65,000 times
@@ -74,8 +74,13 @@ def profiles(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    Only texts that stand in a pair are moved.
+    """
+    pairs = staged(pairs)
+    asked = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = docs.select("doc_id", "text").join(asked, "doc_id", "left_semi")
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
 
