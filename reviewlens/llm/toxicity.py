@@ -1,9 +1,10 @@
 """Toxicity scores by weak supervision.
 
-Many small voters, words and word beginnings that toxic documents favour,
-each fire or stay silent on a document.  A generative model estimates how
-often every voter fires in toxic and in clean documents and how strongly
-voters repeat one another, and gives each document a posterior label.  A
+Many small voters each fire or stay silent on a document: words and word
+beginnings that toxic documents favour, and patterns of abuse such as insults
+at a reader or masked letters.  A generative model estimates how often every
+voter fires in toxic and in clean documents and how strongly voters repeat one
+another, and gives each document a posterior label from its votes alone.  A
 linear classifier trained on those posteriors scores all texts.
 """
 
@@ -30,20 +31,28 @@ VOTERS = 600
 # Abusive words that vote whether or not the labelled documents have them.
 INSULTS = ["dumb", "idiot", "idiotic", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "vermin", "worthless"]
 STEM_LETTERS = (4, 5, 6)
-# The labelled documents' own marks count as one more voter, right this often.
-MARK_ACCURACY = 0.98
+
+_INSULT = rf"\b(?:{'|'.join(INSULTS)})s?\b"
+PATTERNS = {
+    "/insulted reader": re.compile(rf"\b(?:you|your|you're|u)\b(?:\W+\w+){{0,3}}?\W+{_INSULT}", re.I),
+    "/insults in a row": re.compile(rf"{_INSULT}(?:\W+\w+){{0,4}}?\W+{_INSULT}", re.I),
+    "/masked letters": re.compile(r"[^\W\d_][*@$#]{1,5}[^\W\d_]"),
+    "/letters apart": re.compile(r"\b[^\W\d_](?:[ .*-][^\W\d_]\b){3}"),
+    "/shouted words": re.compile(r"(?:\b[A-Z]{3,20}\b\W{1,5}){4}"),
+    "/exclamations": re.compile(r"!{2}"),
+}
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
 class Voters:
-    """Words, and word beginnings written ``abcd*``; ``x+`` fires when ``x`` occurs twice."""
+    """Words, word beginnings written ``abcd*`` and the ``PATTERNS``; ``x+`` fires when ``x`` occurs twice."""
 
     names: list[str]
 
     def __post_init__(self):
-        self.words = {n: n for n in self.names if n[-1] not in "*+"}
+        self.words = {n: n for n in self.names if n[-1] not in "*+" and n not in PATTERNS}
         self.stems = {k: {n[:-1]: n for n in self.names if n[-1] == "*" and len(n) == k + 1} for k in STEM_LETTERS}
         self.known = set(self.names)
 
@@ -54,52 +63,56 @@ class Voters:
             if stems:
                 counts.update(map(stems.get, [w[:k] for w in words]))
         counts.pop(None, None)
-        return [*counts, *(f"{n}+" for n, c in counts.items() if c > 1 and f"{n}+" in self.known)]
+        repeated = [f"{n}+" for n, c in counts.items() if c > 1 and f"{n}+" in self.known]
+        return [*counts, *repeated, *(n for n, pattern in PATTERNS.items() if pattern.search(text or ""))]
 
 
 def find_voters(sample: DataFrame, limit: int = VOTERS) -> Voters:
-    """The words and beginnings that lean most towards toxic documents."""
+    """The words and beginnings that lean most towards toxic documents, with all patterns."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     stems = [F.transform(F.filter(words, lambda w, k=k: F.length(w) >= k), lambda w, k=k: F.concat(F.left(w, F.lit(k)), F.lit("*"))) for k in STEM_LETTERS]
     terms = F.explode(F.array_distinct(F.concat(words, *stems)))
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("y"), F.lit(0.0))).first()
     if not toxic or toxic == total:
-        return Voters(sorted(INSULTS))
+        return Voters(sorted([*INSULTS, *PATTERNS]))
     counts = sample.select("y", terms.alias("term")).where("term != ''").groupBy("term").agg(F.sum("y").alias("bad"), F.count("*").alias("n"))
     # Difference of the two shares, in standard errors.
     share = F.col("n") / total
     lean = (F.col("bad") / toxic - (F.col("n") - F.col("bad")) / (total - toxic)) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / (total - toxic)) + 1e-9)
     best = counts.where("bad >= 3").withColumn("lean", lean).where("lean > 4").orderBy(F.desc("lean"), "term").limit(limit)
     names = {r[0] for r in best.collect()} | set(INSULTS)
-    return Voters(sorted(names | {f"{n}+" for n in names}))
+    return Voters(sorted(names | {f"{n}+" for n in names} | set(PATTERNS)))
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def label_model(votes: np.ndarray, marks: np.ndarray, rounds: int = 25) -> np.ndarray:
+def label_model(votes: np.ndarray, marks: np.ndarray, steps: int = 25) -> np.ndarray:
     """Posterior probability of toxic for each row of a 0/1 vote matrix.
 
-    Expectation maximisation over two classes, begun from the marks.  A
-    voter's evidence is divided by the summed squares of its correlations
-    with all voters within the classes, so voters that say the same thing
-    count once.
+    The marks tell how often each voter fires in either class, how voters
+    correlate within the classes, and how much evidence makes a row toxic.
+    The posterior comes from the row's votes alone, so a wrong mark doesn't
+    decide it.  A voter's evidence is divided by the summed squares of its
+    correlations with all voters, so voters that say the same thing count
+    once.  A silent voter says nothing: abuse in one language is silent in
+    the words of every other.
     """
-    votes = votes.astype(np.float32)
-    mark_log = np.where(marks > 0, 1, -1) * np.log(MARK_ACCURACY / (1 - MARK_ACCURACY))
-    posterior = np.where(marks > 0, MARK_ACCURACY, 1 - MARK_ACCURACY)
-    for _ in range(rounds):
-        weight = np.stack([1 - posterior, posterior])
-        prior = weight.sum(axis=1)
-        fires = (weight @ votes + [[0.05], [0.05]]) / (prior[:, None] + 0.1)
-        rest = votes - np.outer(weight[0], fires[0]).astype(np.float32) - np.outer(weight[1], fires[1]).astype(np.float32)
-        spread = np.sqrt((rest**2).mean(axis=0)) + 1e-3
-        correlation = (rest.T @ rest) / len(rest) / np.outer(spread, spread)
-        own = 1 / np.maximum(1, (correlation**2).sum(axis=0))
-        on, off = np.log(fires[1] / fires[0]) * own, np.log((1 - fires[1]) / (1 - fires[0])) * own
-        logit = np.log(prior[1] / prior[0]) + votes @ (on - off) + off.sum() + mark_log
-        new = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-        if np.abs(new - posterior).max() < 1e-4:
-            break
-        posterior = new
-    return posterior
+    votes, toxic = votes.astype(np.float32), marks > 0
+    classes = [~toxic, toxic]
+    clean_rate, toxic_rate = [(votes[c].sum(axis=0) + 0.05) / (c.sum() + 0.1) for c in classes]
+    rest = votes - np.where(toxic[:, None], toxic_rate, clean_rate).astype(np.float32)
+    spread = np.sqrt((rest**2).mean(axis=0)) + 1e-3
+    correlation = (rest.T @ rest) / len(rest) / np.outer(spread, spread)
+    own = 1 / np.maximum(1, (correlation**2).sum(axis=0))
+    evidence = np.stack([votes @ (np.log(toxic_rate / clean_rate) * own), np.ones(len(votes))], axis=1)
+    scale = np.zeros(2)  # of the evidence, and the class balance: a logistic fit by Newton's steps
+    for _ in range(steps):
+        p = _sigmoid(evidence @ scale)
+        slope = evidence.T @ (toxic - p) - 1e-3 * scale
+        scale = scale + np.linalg.solve((evidence * (p * (1 - p))[:, None]).T @ evidence + 1e-3 * np.eye(2), slope)
+    return _sigmoid(evidence @ scale)
 
 
 @dataclass
@@ -110,13 +123,15 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         total = self.intercept + sum(self.weights.get(n, 0.0) for n in self.voters.fired(text))
-        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        return float(_sigmoid(total))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Learn from at most ``limit`` marked documents outside fold 0 of 5.
 
-    Without both toxic and clean marks the insults alone decide.
+    Without both toxic and clean marks, as in an empty table, the insults
+    alone decide.  Repeated rows count as often as they occur, null texts as
+    empty ones, and columns other than doc_id, text and toxic are not read.
     """
     sample = materialize(labelled_sample(docs, labels, "toxic", limit))
     voters = find_voters(sample)
