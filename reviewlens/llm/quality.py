@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import reduce
+from math import log
 from operator import and_
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -98,8 +99,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUME
                 penalty: float = 5e-4) -> RuleEnsemble:
     """Learn from at most ``limit`` labelled documents outside fold 0 of 5.
 
-    Without labels of both kinds there are no rules, and the score is the
-    share of good labels, or one half.
+    Without labels of both kinds there are no rules, and the score is near 1
+    or 0, or one half without any label.  Where no statistic tells the labels
+    apart, it is the share of good ones.  Repeated rows count as often as
+    they occur, and null texts as empty ones.
     """
     sample = materialize(with_ratios(labelled_sample(docs, labels, "quality", limit), F.col("y").alias("label")).repartition(4))
     count, good = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
@@ -109,8 +112,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUME
     numbers = sample.select("label", array_to_vector(F.array(*[F.col(f"stats.{n}") for n in names])).alias("features"))
     forest = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, subsamplingRate=0.7).fit(numbers)
     rules = sorted({r for tree in forest.trees for r in tree_rules(tree.toDebugString, names)})
-    if not rules:
-        return RuleEnsemble([], 0.0)
+    if not rules:  # no statistic tells the labels apart
+        return RuleEnsemble([], log(good / (count - good)))
     tested = materialize(sample.select("label", array_to_vector(F.array(*map(rule_column, rules))).alias("features")))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=100).fit(tested)
     kept = [(r, float(w)) for r, w in zip(rules, lasso.coefficients.toArray()) if w]
