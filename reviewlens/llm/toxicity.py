@@ -33,14 +33,20 @@ INSULTS = ["dumb", "idiot", "idiotic", "imbecile", "loser", "moron", "pathetic",
 STEM_LETTERS = (4, 5, 6)
 
 _INSULT = rf"\b(?:{'|'.join(INSULTS)})s?\b"
-PATTERNS = {
-    "/insulted reader": re.compile(rf"\b(?:you|your|you're|u)\b(?:\W+\w+){{0,3}}?\W+{_INSULT}", re.I),
-    "/insults in a row": re.compile(rf"{_INSULT}(?:\W+\w+){{0,4}}?\W+{_INSULT}", re.I),
-    "/masked letters": re.compile(r"[^\W\d_][*@$#]{1,5}[^\W\d_]"),
-    "/letters apart": re.compile(r"\b[^\W\d_](?:[ .*-][^\W\d_]\b){3}"),
-    "/shouted words": re.compile(r"(?:\b[A-Z]{3,20}\b\W{1,5}){4}"),
-    "/exclamations": re.compile(r"!{2}"),
+_INSULT_WORDS = {*INSULTS, *(f"{w}s" for w in INSULTS)}
+# Looked for in lower-case texts that hold an insult.
+INSULT_PATTERNS = {
+    "/insulted reader": re.compile(rf"\b(?:you|your|you're|u)\b(?:\W+\w+){{0,3}}?\W+{_INSULT}"),
+    "/insults in a row": re.compile(rf"{_INSULT}(?:\W+\w+){{0,4}}?\W+{_INSULT}"),
 }
+# Each begins with a character that few places of a text have, so that the search skips the rest.
+FORM_PATTERNS = {
+    "/masked letters": re.compile(r"[*@$#](?<=[^\W\d_].)[*@$#]{0,4}[^\W\d_]"),
+    "/letters apart": re.compile(r"[ .*-](?<=\b[^\W\d_].)[^\W\d_]\b(?:[ .*-][^\W\d_]\b){2}"),
+    "/shouted words": re.compile(r"[A-Z](?<=\b.)[A-Z]{2,19}\b\W{1,5}(?:\b[A-Z]{3,20}\b\W{1,5}){3}"),
+    "/exclamations": re.compile(r"!!"),
+}
+PATTERNS = [*INSULT_PATTERNS, *FORM_PATTERNS]
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -57,14 +63,19 @@ class Voters:
         self.known = set(self.names)
 
     def fired(self, text: str | None) -> list[str]:
-        words = _WORD.findall((text or "").lower())
+        text = text or ""
+        lower = text.lower()
+        words = _WORD.findall(lower)
         counts = Counter(map(self.words.get, words))
         for k, stems in self.stems.items():
             if stems:
                 counts.update(map(stems.get, [w[:k] for w in words]))
         counts.pop(None, None)
         repeated = [f"{n}+" for n, c in counts.items() if c > 1 and f"{n}+" in self.known]
-        return [*counts, *repeated, *(n for n, pattern in PATTERNS.items() if pattern.search(text or ""))]
+        patterns = [n for n, pattern in FORM_PATTERNS.items() if pattern.search(text)]
+        if not _INSULT_WORDS.isdisjoint(words):
+            patterns += [n for n, pattern in INSULT_PATTERNS.items() if pattern.search(lower)]
+        return [*counts, *repeated, *patterns]
 
 
 def find_voters(sample: DataFrame, limit: int = VOTERS) -> Voters:
