@@ -26,9 +26,9 @@ from reviewlens.session import materialize, staged
 BANDS = 28
 ROWS = 5  # a pair at similarity 0.8 shares no band once in 65,000 times
 _RING = 1 << 20
-# In a bucket of up to so many different texts all pairs are compared.  In a
-# larger one all are compared with the one that has most in common with
-# others, and those that stay outside its main group then with every member.
+# All texts of a bucket are compared with the one that has most in common with
+# others.  Of up to so many texts, all pairs that this leaves unlinked are then
+# compared; in a larger bucket, those outside its main group with every member.
 ALL_PAIRS = 48
 # Texts of a large bucket that one task compares at a time.
 BLOCK_TEXTS = 2_000
@@ -74,11 +74,10 @@ def profiles(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough.
+    """Those of the staged ``pairs`` (a, b) whose full shingle sets are similar enough.
 
     Only texts that stand in a pair are moved.
     """
-    pairs = staged(pairs)
     asked = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.select("doc_id", "text").join(asked, "doc_id", "left_semi")
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -101,20 +100,32 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     return both.mapInPandas(compare, "a bigint, b bigint")
 
 
-def candidate_pairs(buckets: DataFrame, percent: int) -> DataFrame:
-    """Pairs to compare, from (band, node, size, members, weight) rows.
+def _fitting(pairs: DataFrame, percent: int) -> DataFrame:
+    """Distinct (a, b) of the rows (node, size, other, other_size) whose sizes allow a link."""
+    fits = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    pairs = pairs.where((F.col("node") != F.col("other")) & fits)
+    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+
+
+def pairs_with_hubs(buckets: DataFrame, percent: int) -> DataFrame:
+    """Each bucket's heaviest member with all its others, from (band, node, size, members, weight) rows.
 
     ``weight`` is how many texts a node meets in its buckets; the heaviest
-    member of a large bucket stands near the middle of its copies.
+    member stands near the middle of its copies, so these few pairs link
+    most of a group.
     """
-    fits = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-    large, small = buckets.where(F.col("members") > ALL_PAIRS), buckets.where(F.col("members") <= ALL_PAIRS)
-    middle = large.groupBy("band").agg(F.max(F.struct("weight", "node", "size")).alias("m"))
-    middle = middle.select("band", F.col("m.node").alias("other"), F.col("m.size").alias("other_size"))
-    others = small.select("band", F.col("node").alias("other"), F.col("size").alias("other_size"))
-    pairs = large.join(middle, "band").where((F.col("node") != F.col("other")) & fits).select("node", "other")
-    pairs = pairs.union(small.join(others, "band").where((F.col("node") < F.col("other")) & fits).select("node", "other"))
-    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    hubs = buckets.groupBy("band").agg(F.max(F.struct("weight", "node", "size")).alias("m"))
+    return _fitting(buckets.join(hubs.select("band", F.col("m.node").alias("other"), F.col("m.size").alias("other_size")), "band"), percent)
+
+
+def pairs_between_groups(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs in buckets of up to ALL_PAIRS texts that ``groups`` (node, component) doesn't join yet."""
+    rows = buckets.where(F.col("members").between(3, ALL_PAIRS)).join(groups, "node", "left")
+    rows = rows.select("band", "node", "size", F.coalesce("component", "node").alias("group"))
+    split = rows.groupBy("band").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first != last")
+    rows = rows.join(split.select("band"), "band", "left_semi")
+    others = rows.select("band", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("group").alias("other_group"))
+    return _fitting(rows.join(others, "band").where("group < other_group"), percent)
 
 
 def outside_links(buckets: DataFrame, groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -187,7 +198,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     # A document with several rows under its id links their sets, too.
     links = members.where("node != doc_id").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    groups = connected_components(links.union(confirmed(candidate_pairs(buckets, percent), docs, shingle_words, percent)))
+    compared = staged(pairs_with_hubs(buckets, percent))
+    groups = connected_components(links.union(confirmed(compared, docs, shingle_words, percent)))
+    unlinked = staged(pairs_between_groups(buckets, groups, percent).join(compared, ["a", "b"], "left_anti"))
+    if unlinked.head(1):
+        more = confirmed(unlinked, docs, shingle_words, percent)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     if buckets.where(F.col("members") > ALL_PAIRS).head(1):
         more = outside_links(buckets, groups, docs, shingle_words, percent)
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
