@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm import language, line_dedup, mixing, near_dedup, packing
 from reviewlens.llm.common import in_fold
 from reviewlens.llm.queries import tokenizer_file
-from reviewlens.session import materialize, work_folder
+from reviewlens.session import materialize, staged, work_folder
 from reviewlens.sources.tables import read_table
 
 
@@ -45,12 +45,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows are grouped by their texts alone: copies under one id or without
     an id leave one row, and different texts under one id all stay.
     """
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
     groups = near_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     ids = rows.select("row", "doc.doc_id")
     members = materialize(groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row"))
     first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"))
-    dropped = members.select("row").join(first.select("first.row"), "row", "left_anti")
+    dropped = staged(members.select("row").join(first.select("first.row"), "row", "left_anti"))
     return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
