@@ -91,22 +91,24 @@ def _distance_km(a: str, b: str) -> Column:
 def nearby_rivals(business: DataFrame, km: float = 2.0) -> DataFrame:
     """Per open business: rivals within ``km``, those with higher stars, and the rivals' mean stars.
 
-    Rivals share a category.  Each business is compared with those in its
-    own and the neighbouring cubes of the globe only.  It also meets
-    itself there, which keeps businesses without rivals in the result.
+    Rivals share a category.  Each business is compared only with those
+    that list one of its categories in its own or a neighbouring cube of
+    the globe, so a dense city centre is dealt out by category.  A pair
+    counts at the first category that it shares.  Each business also meets
+    itself, which keeps businesses without rivals in the result.
     """
     placed = business.where("is_open = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL AND categories IS NOT NULL").select(
-        "business_id", "stars", "latitude", "longitude", category_list("categories").alias("categories"), *_cube(km)
-    )
+        "business_id", "stars", "latitude", "longitude", F.array_distinct(category_list("categories")).alias("categories"), *_cube(km)
+    ).withColumn("category", F.explode("categories"))
     around = placed
     for c in ("c0", "c1", "c2"):
         around = around.withColumn(c, F.explode(F.array(*[F.col(c) + d for d in (-1, 0, 1)])))
     a, b = around.alias("a"), placed.alias("b")
     itself = F.col("a.business_id") == F.col("b.business_id")
-    rivals = F.arrays_overlap("a.categories", "b.categories") & (_distance_km("a", "b") <= km)
-    same_cube = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("c0", "c1", "c2")]
+    first_shared = F.array_intersect("a.categories", "b.categories")[0] == F.col("a.category")
+    same_place = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("c0", "c1", "c2", "category")]
     return (
-        a.join(b, [*same_cube, itself | rivals])
+        a.join(b, [*same_place, itself | (_distance_km("a", "b") <= km), first_shared])
         .groupBy("a.business_id")
         .agg(
             F.count_if(~itself).alias("rivals"),
