@@ -5,6 +5,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlens import runs
@@ -50,7 +51,8 @@ def test_line_table_of_several_part_files_streams_like_one_file(spark, data_root
     assert rows(str(tmp_path)) == rows(os.path.join(data_root, "sf0.001"))
 
 
-def test_hourly_trend_counts_late_lines_and_resumes(spark, tmp_path):
+@pytest.mark.parametrize("merge_after", [1_000, 1])
+def test_hourly_trend_counts_late_lines_and_resumes(spark, tmp_path, merge_after):
     import datetime as dt
 
     from pyspark.ml import PipelineModel
@@ -67,22 +69,25 @@ def test_hourly_trend_counts_late_lines_and_resumes(spark, tmp_path):
 
     def follow():
         totals = hourly_totals(model, read_review_stream(spark, "parquet", f"{src}/*"))
-        follow_totals(totals, sink, state, interval=None).awaitTermination()
+        follow_totals(totals, sink, state, interval=None, merge_after=merge_after).awaitTermination()
         return {r.hour: (r.reviews, r.mean_stars) for r in read_trend(spark, sink).collect()}
 
+    assert read_trend(spark, sink).count() == 0
     _lines(spark, first).coalesce(1).write.parquet(f"{src}/a")
     assert [v for _, v in sorted(follow().items())] == [(3, 5 / 3)]
     _lines(spark, late).coalesce(1).write.parquet(f"{src}/b")
     want = [(1, 4.0), (4, 1.5), (1, 1.0)]
     assert [v for _, v in sorted(follow().items())] == want
     assert [v for _, v in sorted(follow().items())] == want
+    folders = sorted(os.listdir(sink))
+    assert len(folders) == (2 if merge_after == 1 else 1)
+    if merge_after == 1:  # all hours, the untouched ones too, stand in the newest folder's only file
+        assert len([f for f in os.listdir(os.path.join(sink, folders[-1])) if f.startswith("part-")]) == 1
 
 
 def test_restart_after_a_failed_batch_scores_every_logged_line_once(spark, tmp_path):
     import datetime as dt
 
-    import pytest
-
     from reviewlens.streaming import log_lines
 
     t, log, sink, progress = dt.datetime(2022, 1, 20), *(str(tmp_path / n) for n in ("log", "sink", "progress"))
