@@ -269,6 +269,20 @@ def test_licence_relatives_get_their_own_names(spark):
     assert found == {i: {n} for i, (_, n) in enumerate(told)}
 
 
+def test_versions_of_gnu_licences(spark):
+    wrapped = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+    told = [
+        (wrapped.format(2), {"2"}), (wrapped.format(3), {"3"}), ("SPDX-License-Identifier: GPL-3.0-or-later", {"3"}),
+        ("SPDX-License-Identifier: LGPL-2.1-or-later", {"2.1"}), ("This work is licensed under the GNU General Public License, version 2", {"2"}),
+        ("Released under the GPL", {None}), ("Licensed under the Apache License, Version 2.0", {None}),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*[t for t, _ in told], *_texts(9, 40, 12)])], "doc_id bigint, text string")
+    found = defaultdict(set)
+    for r in licences.licence_notices(docs).collect():
+        found[r.doc_id].add(r.version)
+    assert found == {i: v for i, (_, v) in enumerate(told)}
+
+
 def test_copies_count_once_in_the_licence_background(spark):
     texts = _texts(12, 12)
     copies = spark.createDataFrame([(t,) for t in texts for _ in range(30)], "text string")
