@@ -126,7 +126,7 @@ def every_pair(k: int):
 
 
 def found_pairs(vectors: DataFrame, queries: DataFrame) -> DataFrame:
-    """(block, vec_id, asking): for each block of queries, those in whose buckets a vector lies.
+    """(block, vec_id, asking): for each block and table, the queries in whose buckets a vector lies.
 
     A bucket lists the queries that look it up, so the join makes one row
     for a vector and table, however many queries there are in the block.
@@ -134,8 +134,29 @@ def found_pairs(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     looked_up = with_buckets(queries, near_buckets).select("block", F.col("vec_id").alias("query_id"), F.explode("buckets").alias("bucket"))
     looked_up = looked_up.groupBy("bucket", "block").agg(F.collect_list("query_id").alias("asking"))
     index = with_buckets(vectors, own_buckets).select("vec_id", F.explode("buckets").alias("bucket"))
-    met = index.join(looked_up, "bucket").groupBy("block", "vec_id")
-    return met.agg(F.array_distinct(F.flatten(F.collect_list("asking"))).alias("asking"))
+    # The planner doesn't see that a query looks up thousands of buckets, and would gather them all on the driver.
+    return index.join(looked_up.hint("merge"), "bucket").select("block", "vec_id", "asking")
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    x = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def nearest_met(ids: np.ndarray, vectors: np.ndarray, asked: np.ndarray, queries: np.ndarray, met: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` nearest rows of each query among those it has ``met``, a matrix of queries and rows.
+
+    A quick product finds which rows can be among them; those are compared exactly.
+    """
+    found, unit, directions = [], _unit(vectors), _unit(queries)
+    for at in range(0, len(asked), 256):
+        some = slice(at, at + 256)
+        allowed = met[some] & (asked[some, None] != ids)
+        near = np.where(allowed, directions[some] @ unit.T, -np.inf)
+        least = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+        column, row = np.nonzero(allowed & (near >= least[:, None] - 1e-9))
+        found.append(_nearest(ids, vectors, asked[some], queries[some], row, column, k))
+    return pd.concat(found)
 
 
 def nearest_neighbours(table: DataFrame, k: int = 5, every: int = 50, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -159,14 +180,21 @@ def nearest_neighbours(table: DataFrame, k: int = 5, every: int = 50, key: str =
 
     def compare(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         results = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
-        for size in sorted(set(found["v"].map(len))):
-            (part, x), (others, q) = stacked(found, size), stacked(asked, size)
-            column = pd.Index(others["vec_id"]).get_indexer(np.concatenate(part["asking"].to_numpy()))
-            row = np.repeat(np.arange(len(part)), part["asking"].map(len))
-            results.append(_nearest(part["vec_id"].to_numpy(), x, others["vec_id"].to_numpy(), q, row, column, k))
+        pairs, found = found[found["v"].isna()], found[found["v"].notna()]
+        if len(pairs):
+            askers, times = np.concatenate(pairs["asking"].to_numpy()), pairs["asking"].map(len)
+            for size in sorted(set(found["v"].map(len)) & set(asked["v"].map(len))):
+                (part, x), (others, q) = stacked(found, size), stacked(asked, size)
+                column = pd.Index(others["vec_id"]).get_indexer(askers)
+                row = np.repeat(pd.Index(part["vec_id"]).get_indexer(pairs["vec_id"]), times)
+                met, own_width = np.zeros((len(others), len(part)), dtype=bool), (row >= 0) & (column >= 0)
+                met[column[own_width], row[own_width]] = True
+                results.append(nearest_met(part["vec_id"].to_numpy(), x, others["vec_id"].to_numpy(), q, met, k))
         return pd.concat(results[1:] or results)
 
-    found = found_pairs(rows, queries).join(rows, "vec_id").withColumn("part", own(parts))
+    # Vectors go once to each block of queries, beside the pairs found.
+    offered = rows.select("vec_id", "v", F.explode(F.sequence(F.lit(0), F.lit(cells(asked, QUERY_CELLS) - 1))).alias("block"))
+    found = found_pairs(rows, queries).unionByName(offered, allowMissingColumns=True).withColumn("part", own(parts))
     asking = queries.select("vec_id", "v", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     schema = "query_id bigint, vec_id bigint, score double"
     near = staged(best(found.groupBy("block", "part").cogroup(asking.groupBy("block", "part")).applyInPandas(compare, schema), k))
