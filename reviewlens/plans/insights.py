@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from math import ceil
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text_to_date
-from reviewlens.operators import top_n_per_group
+from reviewlens.operators import ordered_index, top_n_per_group
 from reviewlens.session import staged
 
 # Fair stars are at most this far from the exact solution.
 STARS_TOLERANCE = 2e-4
+# Pairs of a reviewer and a business for each task that compares two blocks of businesses.
+AUDIENCE_CELL = 1 << 14
+# Pairs of businesses counted at a time.
+COUNTED_PAIRS = 1 << 22
 
 
 def fair_business_stars(reviews: DataFrame, penalty: float = 5.0) -> DataFrame:
@@ -81,27 +89,87 @@ def rating_turning_points(business: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def _partners(met: pd.DataFrame, sizes: pd.DataFrame, users: int, n: int) -> pd.DataFrame:
+    """The ``n`` strongest partners of every business ``a`` in one block, among those ``b`` of another.
+
+    ``met`` has for each user the businesses reviewed in both blocks.
+    Shared reviewers are counted for some businesses at a time, so that the
+    table of counts stays small.
+    """
+    found = [pd.DataFrame({"a": [], "b": [], "shared": []}, dtype="int64")]
+    if len(met):
+        sides = {side: own.sort_values("b") for side, own in sizes.groupby("side")}
+        (rows, row_sizes), (columns, column_sizes) = ((sides[s]["b"].to_numpy(), sides[s]["size"].to_numpy(dtype=float)) for s in "ab")
+        lengths = met["others"].map(len).to_numpy()
+        starts, others = np.cumsum(lengths) - lengths, np.searchsorted(columns, np.concatenate(met["others"].to_numpy()))
+        row = np.searchsorted(rows, np.concatenate(met["own"].to_numpy()))
+        user = np.repeat(np.arange(len(met)), met["own"].map(len))
+        order = np.argsort(row, kind="stable")
+        row, user = row[order], user[order]
+        pairs = np.concatenate(([0], np.cumsum(lengths[user])))
+        first = np.searchsorted(row, np.arange(len(rows) + 1))
+        at = 0
+        while at < len(rows):
+            end = int(np.searchsorted(pairs[first], pairs[first[at]] + COUNTED_PAIRS, side="right")) - 1
+            end = max(at + 1, min(end, at + COUNTED_PAIRS // len(columns), len(rows)))
+            some = slice(first[at], first[end])
+            times = lengths[user[some]]
+            place = np.arange(times.sum()) + np.repeat(starts[user[some]] - (np.cumsum(times) - times), times)
+            counts = np.bincount(np.repeat((row[some] - at) * len(columns), times) + others[place], minlength=1)
+            cell = np.flatnonzero(counts)
+            i, j, shared = at + cell // len(columns), cell % len(columns), counts[cell]
+            likely = (rows[i] != columns[j]) & (shared * float(users) > row_sizes[i] * column_sizes[j])
+            i, j, shared = i[likely], j[likely], shared[likely]
+            x, y = np.minimum(row_sizes[i], column_sizes[j]), np.maximum(row_sizes[i], column_sizes[j])
+            cells = [(shared, x, y), (x - shared, x, users - y), (y - shared, users - x, y), (users - x - y + shared, users - x, users - y)]
+            strength = sum(k * np.log(np.where(k > 0, k, 1) * users / np.where(k > 0, r * c, 1)) for k, r, c in cells)
+            own = np.searchsorted(i, np.arange(at, end + 1))
+            least = np.array([np.partition(strength[p:q], -n)[-n] if q - p > n else -np.inf for p, q in zip(own, own[1:])])
+            top = np.flatnonzero(strength >= least[i - at])
+            order = top[np.lexsort((j[top], -strength[top], i[top]))]
+            i, j, shared = i[order], j[order], shared[order]
+            best = np.arange(len(i)) - np.searchsorted(i, i) < n
+            found.append(pd.DataFrame({"a": rows[i[best]], "b": columns[j[best]], "shared": shared[best]}))
+            at = end
+    return pd.concat(found)
+
+
 def shared_audience(reviews: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` businesses whose reviewers each business shares most surely beyond chance.
 
     ``strength`` is the log-likelihood ratio of the two audiences' table.
-    Pairs are counted once and then listed from both sides.
+    There are far more pairs of businesses than reviews, so pairs are never
+    shuffled: businesses are dealt into blocks, and the task of two blocks
+    gets their reviewers, counts all pairs between them and keeps the best.
     """
     audience = staged(reviews.select("user_id", "business_id").distinct())
     users = audience.select("user_id").distinct().count()
-    sizes = staged(audience.groupBy("business_id").agg(F.count("*").alias("size")))
-    left, right = (audience.select("user_id", F.col("business_id").alias(side)) for side in "ab")
-    pairs = left.join(right, "user_id").where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
-    pairs = pairs.join(sizes.select(F.col("business_id").alias("a"), F.col("size").alias("size_a")), "a")
-    pairs = pairs.join(sizes.select(F.col("business_id").alias("b"), F.col("size").alias("size_b")), "b")
-    pairs = pairs.where(F.col("shared") * users > F.col("size_a") * F.col("size_b"))
+    # Numbered in order of their ids, so that ties by number are ties by id.
+    sizes = audience.where("business_id IS NOT NULL").groupBy("business_id").agg(F.count("*").alias("size"))
+    sizes = staged(ordered_index(sizes, ["business_id"], "b", base=0))
+    blocks = max(1, ceil((audience.count() / AUDIENCE_CELL) ** 0.5))
+    block = (F.col("b") % blocks).cast("int")
+    lists = audience.where("user_id IS NOT NULL").join(sizes, "business_id").groupBy("user_id", block.alias("i")).agg(F.collect_list(F.col("b").cast("int")).alias("own"))
+    lists = staged(lists)
+    met = lists.join(lists.select("user_id", F.col("i").alias("j"), F.col("own").alias("others")), "user_id")
+    met = met.where("i != j OR size(own) > 1").select("i", "j", "own", "others")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    sides = sizes.select("b", "size", F.lit("a").alias("side"), block.alias("i"), every.alias("j")).unionByName(
+        sizes.select("b", "size", F.lit("b").alias("side"), block.alias("j"), every.alias("i"))
+    )
+
+    def search(met: pd.DataFrame, sizes: pd.DataFrame) -> pd.DataFrame:
+        return _partners(met, sizes, users, n)
+
+    pairs = met.groupBy("i", "j").cogroup(sides.groupBy("i", "j")).applyInPandas(search, "a bigint, b bigint, shared bigint")
+    for side in "ab":
+        pairs = pairs.join(sizes.select(F.col("b").alias(side), F.col("size").alias(f"size_{side}"), F.col("business_id").alias(f"id_{side}")), side)
     # In order of size, so that equal tables give equal numbers and ties are exact.
     both, a, b, every = F.col("shared"), F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), F.lit(users)
     cells = [(both, a, b), (a - both, a, every - b), (b - both, every - a, b), (every - a - b + both, every - a, every - b)]
     cell = lambda k, row, column: F.when(k > 0, k * F.log(k * every / (row * column.cast("double")))).otherwise(0.0)
     strength = 2 * sum(cell(*c) for c in cells)
-    sides = [F.struct(F.col(x).alias("business_id"), F.col(y).alias("partner_id")) for x, y in ("ab", "ba")]
-    listed = pairs.select("shared", strength.alias("strength"), F.explode(F.array(*sides)).alias("pair")).select("pair.*", "shared", "strength")
+    listed = pairs.select(F.col("id_a").alias("business_id"), F.col("id_b").alias("partner_id"), "shared", strength.alias("strength"))
     ranked = top_n_per_group(listed, ["business_id"], [F.desc("strength"), F.asc("partner_id")], n)
     return ranked.select("business_id", "rank", "partner_id", "shared", "strength")
 

@@ -70,3 +70,17 @@ def test_a_failed_write_leaves_the_old_table_readable(spark, tmp_path):
     assert spark.table("test_versions").count() == 2
     assert save_table(spark.table("test_versions").where("x = 1"), "test_versions", str(tmp_path)).count() == 1
     assert save_table(df.withColumn("y", F.lit("new")), "test_versions", str(tmp_path)).columns == ["x", "y"]
+
+
+def test_shared_audiences_are_counted_without_shuffling_pairs(spark, monkeypatch):
+    rnd = random.Random(8)
+    rows = sorted({(f"u{rnd.randrange(60)}", f"b{int(rnd.triangular(0, 40, 0)):02d}") for _ in range(900)}) + [("alone", "b99")]
+    table = spark.createDataFrame(rows, "user_id string, business_id string")
+    whole = sorted(map(tuple, insights.shared_audience(table, 4).collect()))
+    monkeypatch.setattr(insights, "AUDIENCE_CELL", 50)
+    monkeypatch.setattr(insights, "COUNTED_PAIRS", 64)
+    blocks = insights.shared_audience(table, 4)
+    assert sorted(map(tuple, blocks.collect())) == whole
+    fans = {b: {u for u, x in rows if x == b} for _, b in rows}
+    for business, _, partner, shared, _ in whole:
+        assert shared == len(fans[business] & fans[partner]) and shared * 61 > len(fans[business]) * len(fans[partner])
