@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.session import materialize
 
-# Ordinary sentences that the unknown class is learned from and calibrated on, at most.
-BACKGROUND_SENTENCES = 8_000
+# What the ordinary sentences weigh together in training, at most; a notice weighs 50.
+BACKGROUND_WEIGHT = 4_000
 # Share of a sentence that must stand in notices, or of a notice that must stand in a sentence.
 CONFIRMING_SHARE = 0.6
 # Word pairs of one notice that confirm it inside a longer sentence: at least, and enough for a notice of any length.
@@ -214,15 +214,28 @@ class LicenceModel:
         return likely.withColumn("template_share", share).where(confirmed & told)
 
 
-def sample_texts(docs: DataFrame, n: int) -> DataFrame:
-    """The ``n`` different texts with the smallest hashes; copies count once."""
-    hashed = docs.where("text != ''").select("text", F.xxhash64("text").alias("hash"))
-    chosen = hashed.select("hash").distinct().orderBy("hash").limit(n)
-    return hashed.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min("text").alias("text")).select("text")
+def ordinary_sentences(docs: DataFrame, notices: list[list[str]]) -> DataFrame:
+    """(half, pairs, n): how many sentences hold which word pairs of ``notices``, without the notices themselves.
 
-
-def fit_licences(docs: DataFrame, background: int = BACKGROUND_SENTENCES) -> LicenceModel:
-    """Learn the families from their notices, and the rest from at most ``background`` sentences.
+    All texts count, copies of a text once.  A model over these pairs sees
+    no others, so a few thousand rows stand for the sentences of any table.
+    ``half`` splits the sentences by their words.
+    """
+    known = sorted({p for n in notices for p in n})
+    rows = docs.where("text != ''").select(F.xxhash64("text").alias("text_hash"), F.posexplode(sentences(F.col("text"))).alias("no", "sentence"))
+    # Exploded, since the optimizer would copy a plain column into each of its uses below and work it out again for every notice.
+    once = lambda column: F.explode_outer(F.array(column))
+    rows = rows.select("text_hash", "no", once(word_pairs(F.col("sentence"))).alias("all"))
+    found = F.sort_array(F.array_distinct(F.filter("all", lambda p: p.isin(known))))
+    rows = rows.select("text_hash", "no", F.size("all").alias("size"), (F.pmod(F.xxhash64("all"), F.lit(2)) == 0).alias("half"), once(found).alias("pairs"))
+    # Notices among them would teach the wrong class.
+    notice = (2 * F.size("pairs") >= F.col("size")) | ((F.size("pairs") >= LEAST_PAIRS) & holds_notice(F.col("pairs"), _arrays([_inner(n) for n in notices])))
+    different = rows.where(~notice).select("text_hash", "no", "half", "pairs").distinct()
+    return different.groupBy("half", "pairs").agg(F.count("*").alias("n"))
+
+
+def fit_licences(docs: DataFrame) -> LicenceModel:
+    """Learn the families from their notices, and the rest from all other sentences of ``docs``.
 
     Half of those sentences train the unknown class.  The other half sets
     the probability that a notice must pass: what 999 in 1,000 of them
@@ -239,20 +252,16 @@ def fit_licences(docs: DataFrame, background: int = BACKGROUND_SENTENCES) -> Lic
     # Parts of notices, as wrapped lines and longer sentences hold them, are examples too.
     parts = [(1.0 + i, n[a : a + ENOUGH_PAIRS]) for i, all_of in enumerate(own.values()) for n in all_of for a in range(1, max(2, len(n) - ENOUGH_PAIRS), 3)]
     parts = spark.createDataFrame(parts, templates.schema)
-    # A few sentences from each text.
-    ordinary = sample_texts(docs, background // 8).select(F.explode(F.slice(F.shuffle(sentences(F.col("text")), F.lit(1)), 1, 8)).alias("sentence")).select(
-        F.lit(0.0).alias("label"), word_pairs(F.col("sentence")).alias("pairs")
-    )
-    # Notices in the sample would teach the wrong class.
-    mostly = 2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, model.known())))) >= F.size("pairs")
-    ordinary = materialize(ordinary.where(~mostly & ~holds_notice(F.col("pairs"), _arrays([_inner(n) for all_of in own.values() for n in all_of]))))
-    half = F.pmod(F.xxhash64("pairs"), F.lit(2)) == 0
+    ordinary = materialize(ordinary_sentences(docs, [n for all_of in own.values() for n in all_of]))
+    total = ordinary.where("half").agg(F.sum("n")).first()[0] or 1
     # Each notice counts as often as balances the classes.
-    examples = templates.union(parts).withColumn("weight", F.lit(50.0)).union(ordinary.where(half).withColumn("weight", F.lit(1.0))).repartition(2)
+    weight = F.col("n") * min(1.0, BACKGROUND_WEIGHT / total)
+    others = ordinary.where("half").select(F.lit(0.0).alias("label"), "pairs", weight.alias("weight"))
+    examples = templates.union(parts).withColumn("weight", F.lit(50.0)).union(others).repartition(2)
     counts = CountVectorizer(inputCol="pairs", outputCol="features", binary=True).fit(templates)
     regression = LogisticRegression(family="multinomial", weightCol="weight", elasticNetParam=0.5, regParam=1e-4, standardization=False, maxIter=60)
     model.stages = PipelineModel([counts, regression.fit(counts.transform(materialize(examples)))])
-    reached = model.classify(ordinary.where(~half).select("pairs")).select(F.percentile("probability", F.lit(0.999))).first()[0]
+    reached = model.classify(ordinary.where("NOT half")).select(F.percentile("probability", F.lit(0.999), F.col("n"))).first()[0]
     model.least = max(0.5, reached or 0.0)
     return model
 

@@ -286,8 +286,16 @@ def test_versions_of_gnu_licences(spark):
 def test_copies_count_once_in_the_licence_background(spark):
     texts = _texts(12, 12)
     copies = spark.createDataFrame([(t,) for t in texts for _ in range(30)], "text string")
-    got = [r.text for r in licences.sample_texts(copies, 10).collect()]
-    assert len(got) == len(set(got)) == 10 and set(got) < set(texts)
+    notices = [["^ released", "released under", "under the", "the gpl", "gpl $"]]
+    got = {(r.half, *r.pairs): r.n for r in licences.ordinary_sentences(copies, notices).collect()}
+    once = licences.ordinary_sentences(spark.createDataFrame([(t,) for t in texts], "text string"), notices)
+    assert got == {(r.half, *r.pairs): r.n for r in once.collect()} and sum(got.values()) >= len(texts)
+
+
+def test_every_sentence_counts_in_the_licence_background(spark):
+    texts = [f"Number {i} was released under the moon.\nNothing else happened on day {i}." for i in range(9_000)]
+    rows = licences.ordinary_sentences(spark.createDataFrame([(t,) for t in texts], "text string"), [["released under", "under the", "the gpl"]]).collect()
+    assert {tuple(r.pairs) for r in rows} == {(), ("released under", "under the")} and sum(r.n for r in rows) == 18_000
 
 
 def test_rows_under_one_id_spread_over_packing_groups(spark, monkeypatch):
