@@ -201,6 +201,20 @@ def within_reach(asked: DataFrame, longest: list[float]) -> DataFrame:
     return asked.withColumn("j", F.explode(F.sequence(F.lit(0), F.greatest(blocks - 1, F.lit(0))))).where("j > 0")
 
 
+def highest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``n`` highest finite scores of every row, ties to earlier columns.
+
+    Only what reaches a row's n-th highest score is sorted.
+    """
+    n = min(n, scores.shape[1])
+    least = np.partition(scores, -n, axis=1)[:, -n]
+    i, j = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    order = np.lexsort((j, -scores[i, j], i))
+    i, j = i[order], j[order]
+    first = np.arange(len(i)) - np.searchsorted(i, i) < n
+    return i[first], j[first]
+
+
 def _search(asked: DataFrame, offered: DataFrame, seen: DataFrame, key: str, partner: str, n: int) -> DataFrame:
     """The ``n`` highest products of every id in each block ``j`` it asks, without pairs seen.
 
@@ -227,13 +241,11 @@ def _search(asked: DataFrame, offered: DataFrame, seen: DataFrame, key: str, par
             column = np.repeat(np.arange(len(known)), [len(s) for s in known])
             excluded = np.zeros((len(a), len(b)), dtype=bool)
             excluded[row[row >= 0], column[row >= 0]] = True
-            for at in range(0, len(a), 256):
-                product = sum(a[at : at + 256, [f]] * b[:, f] for f in range(b.shape[1]))
-                product[excluded[at : at + 256]] = -np.inf
-                first = np.argsort(-product, axis=1, kind="stable")[:, :n]
-                top = np.take_along_axis(product, first, axis=1)
-                i, j = np.nonzero(top > -np.inf)
-                found.append(pd.DataFrame({key: names[at + i], partner: partners[first[i, j]], "product": top[i, j]}))
+            for at in range(0, len(a), 64):
+                product = sum(a[at : at + 64, [f]] * b[:, f] for f in range(b.shape[1]))
+                product[excluded[at : at + 64]] = -np.inf
+                i, j = highest(product, n)
+                found.append(pd.DataFrame({key: names[at + i], partner: partners[j], "product": product[i, j]}))
         return pd.concat(found[1:] or found)
 
     return ids.groupBy("i", "j").cogroup(blocks.groupBy("i", "j")).applyInPandas(

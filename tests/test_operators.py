@@ -4,6 +4,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,12 @@ def test_popular_unseen_fixed_count_matches_brute_force(spark, block):
         seen.setdefault(u, set()).add(b)
     want = {(u, b, i + 1) for u, items in seen.items() for i, b in enumerate([b for b in order if b not in items][:3])}
     assert got == want
+
+
+def test_highest_scores_of_every_row():
+    scores = np.random.default_rng(5).integers(-6, 6, (50, 40)).astype(float)
+    scores[scores == -6] = -np.inf
+    scores[0, 3:] = -np.inf
+    for n in (1, 7, 60):
+        want = [(i, j) for i, row in enumerate(scores) for j in np.argsort(-row, kind="stable")[:n] if row[j] > -np.inf]
+        assert list(zip(*recommend.highest(scores, n))) == want
