@@ -3,17 +3,18 @@
 A vocabulary of all words and word pairs outgrows one machine, so each
 term's weight and coefficients are a row.  Training joins them to the terms
 of every text, and sums the texts' errors back per term.  It starts from
-MLlib's solution for a bounded sample of texts and goes on, over all of
-them, until the loss is close to its minimum; when the sample holds all
-texts, the first look confirms it.
+MLlib's solution for the frequent terms of a bounded sample of texts and
+goes on, over all texts and terms, until the loss is close to its minimum.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -26,6 +27,10 @@ from reviewlens.session import staged
 
 # Texts that the starting point is fitted on; they bound what the driver holds.
 SAMPLE_TEXTS = 20_000
+# Terms whose coefficients may pass through the driver in every iteration.
+DRIVER_TERMS = 50_000
+# Terms of texts in one task's share.
+TERMS_PER_TASK = 100_000
 # Training stops when the loss is about this share above its minimum.
 LOSS_GAP = 1e-4
 SAMPLE_SEED = 71
@@ -93,17 +98,21 @@ def fit_term_classifier(train: DataFrame, c: float = 3.75, max_iter: int = 100)
 
     penalty = 1 / (c * total)
     start, intercepts, history = _sample_solution(train.join(texts, "text_id"), idf, total, penalty, max_iter)
-    found = _Descent(texts, present.join(idf, "term"), len(labels), penalty)
-    coefficients, intercepts, refined = found.run(idf.join(start, "term", "left"), np.array(intercepts), max_iter)
-    columns = [F.coalesce(w, F.lit(0.0)) for w in found.w]
-    return TermClassifier(labels, intercepts.tolist(), staged(coefficients.select("term", "idf", F.array(*columns).alias("coef"))), history + refined)
+    found = _Descent(texts, present.join(idf, "term"), len(labels), penalty, idf.count() > DRIVER_TERMS)
+    try:
+        coefficients, intercepts, refined = found.run(idf.join(start, "term", "left"), np.array(intercepts), max_iter)
+        columns = [F.coalesce(w, F.lit(0.0)) for w in found.w]
+        terms = staged(coefficients.select("term", "idf", F.array(*columns).alias("coef")))
+    finally:
+        found.features.unpersist()
+    return TermClassifier(labels, intercepts.tolist(), terms, history + refined)
 
 
 def _sample_solution(train: DataFrame, idf: DataFrame, total: int, penalty: float, max_iter: int):
-    """MLlib's coefficients, one row per term of at most ``SAMPLE_TEXTS`` texts."""
+    """MLlib's coefficients for the most frequent terms of at most ``SAMPLE_TEXTS`` texts, one row a term."""
     sample = train.orderBy(seeded_unit(SAMPLE_SEED, "text_id"), "text_id").limit(SAMPLE_TEXTS) if total > SAMPLE_TEXTS else train
     sample = staged(sample.select("terms", "y", "weight"))
-    counter = CountVectorizer(inputCol="terms", outputCol="tf", binary=True, vocabSize=1 << 30).fit(sample)
+    counter = CountVectorizer(inputCol="terms", outputCol="tf", binary=True, vocabSize=DRIVER_TERMS).fit(sample)
     words = sample.sparkSession.createDataFrame(pa.table({"term": pa.array(counter.vocabulary, pa.string())}))
     known = dict(map(tuple, idf.join(words, "term", "left_semi").collect()))
     scale = ElementwiseProduct(inputCol="tf", outputCol="weighted", scalingVec=DenseVector([known[t] for t in counter.vocabulary]))
@@ -123,23 +132,30 @@ class _Descent:
     The driver keeps a few sums and the intercepts.  Along a direction every
     text's margins change in proportion, so its best length is found without
     touching the terms again.
+
+    The texts' terms stay where they are, dealt by text, and rows that grow
+    with the texts move between tasks only.  Sent whole to every task, they
+    would pass through the driver in each iteration.
     """
 
-    def __init__(self, texts: DataFrame, found: DataFrame, classes: int, penalty: float):
-        self.ks, self.penalty = range(classes), penalty
+    def __init__(self, texts: DataFrame, found: DataFrame, classes: int, penalty: float, many_terms: bool = False):
+        self.ks, self.penalty, self.many_terms = range(classes), penalty, many_terms
         self.w, self.d, self.g, self.z, self.s = ([f"{n}{k}" for k in self.ks] for n in "wdgzs")
         found = staged(found)
         length = found.groupBy("text_id").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("length"))
-        self.features = staged(found.join(length, "text_id").select("text_id", "term", (F.col("idf") / F.col("length")).alias("x")))
+        features = found.join(length.hint("shuffle_hash"), "text_id").select("text_id", "term", (F.col("idf") / F.col("length")).alias("x"))
+        self.features = features.repartition(max(1, ceil(found.count() / TERMS_PER_TASK)), "text_id").persist(StorageLevel.MEMORY_AND_DISK)
         self.texts = staged(texts)
         self.total = self.texts.agg(F.sum("weight")).first()[0]
 
     def _margins(self, texts: DataFrame, table: DataFrame, names: list[str], out: list[str], constants: np.ndarray) -> DataFrame:
         """Add per class the sum of a text's weights times the coefficients ``names``."""
-        sums = self.features.join(table.select("term", *names), "term").groupBy(F.col("text_id").alias("_id"))
+        table = table.select("term", *names)
+        table = table.hint("shuffle_hash") if self.many_terms else table
+        sums = self.features.join(table, "term").groupBy(F.col("text_id").alias("_id"))
         sums = sums.agg(*[F.sum(F.col("x") * F.col(n)).alias(o) for n, o in zip(names, out)])
         values = [(F.coalesce(o, F.lit(0.0)) + float(b)).alias(o) for o, b in zip(out, constants)]
-        return staged(texts.join(sums, F.col("text_id") == F.col("_id"), "left").select(*texts.columns, *values))
+        return staged(texts.join(sums.hint("shuffle_hash"), F.col("text_id") == F.col("_id"), "left").select(*texts.columns, *values))
 
     def _loss(self, margins: list[Column]) -> Column:
         best = F.greatest(*margins)
@@ -152,11 +168,11 @@ class _Descent:
         powers = sum(F.exp(F.col(z) - best) for z in self.z)
         errors = [(F.col("weight") / self.total * (F.exp(F.col(z) - best) / powers - (F.col("y") == k).cast("double"))).alias(f"e{k}") for k, z in enumerate(self.z)]
         errors = texts.select("text_id", *errors)
-        sums = self.features.join(errors, "text_id").groupBy("term").agg(*[F.sum(F.col("x") * F.col(f"e{k}")).alias(f"e{k}") for k in self.ks])
+        sums = self.features.join(errors.hint("shuffle_hash"), "text_id").groupBy("term").agg(*[F.sum(F.col("x") * F.col(f"e{k}")).alias(f"e{k}") for k in self.ks])
         new = [(F.col(f"e{k}") + self.penalty * F.col(w)).alias(g) for k, w, g in zip(self.ks, self.w, self.g)]
         old = [F.col(g).alias(f"old_{g}") for g in self.g]
         constants = errors.agg(*[F.sum(f"e{k}") for k in self.ks]).first()
-        return staged(table.join(sums, "term").select("term", "idf", *self.w, *self.d, *old, *new)), np.array(constants)
+        return staged(table.join(sums.hint("shuffle_hash"), "term").select("term", "idf", *self.w, *self.d, *old, *new)), np.array(constants)
 
     def run(self, table: DataFrame, b: np.ndarray, max_iter: int) -> tuple[DataFrame, np.ndarray, list[float]]:
         """Refine the coefficients ``w`` and intercepts; also the loss after every step."""

@@ -1,6 +1,7 @@
 """The table-backed classifier against MLlib on the same features.  The texts are made up for the test."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -57,3 +58,18 @@ def test_one_label_is_always_predicted(spark):
     rows = spark.createDataFrame([(1, "4", ["a"]), (2, "4", ["b"])], "text_id bigint, label string, terms array<string>")
     model = term_model.fit_term_classifier(rows)
     assert {r.predicted_label for r in model.transform(rows).collect()} == {"4"}
+
+
+def test_rows_of_texts_are_not_sent_whole_to_every_task(spark, monkeypatch):
+    """Such rows would pass through the driver in each iteration, and grow with the texts."""
+    plans, staged = [], term_model.staged
+    texts = spark.createDataFrame([(i, i % 2, 1.0) for i in range(20)], "text_id bigint, y int, weight double")
+    found = spark.createDataFrame([(i, f"w{i % 5}", 1.0) for i in range(20)], "text_id bigint, term string, idf double")
+    descent = term_model._Descent(texts, found, 2, 0.1)
+    columns = [*descent.w, *descent.d, *descent.g]
+    table = staged(spark.createDataFrame([(f"w{i}", 1.0, *[0.0] * 6) for i in range(5)], ["term", "idf", *columns]))
+    monkeypatch.setattr(term_model, "staged", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or staged(df))
+    descent._gradient(descent._margins(descent.texts, table, descent.w, descent.z, np.zeros(2)), table)
+    descent.features.unpersist()
+    assert len(plans) == 2
+    assert not re.findall(r"BroadcastHashJoin \[(?:text_id|_id)#.*", "".join(plans))
