@@ -1,14 +1,27 @@
-"""Word vectors that stay a table: factors of how often words stand near each other."""
+"""Word vectors, learned from how often words stand near each other.
+
+Only counting reads the texts.  What follows works on pairs of words, and
+takes no longer for more texts of the same words.
+"""
 
 from __future__ import annotations
 
 from math import ceil
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions import seeded_unit
 from reviewlens.operators import dense_ids
 from reviewlens.plans.text import CONTEXT_WIDTH, context_windows
 from reviewlens.session import staged
@@ -40,3 +53,120 @@ def fit_word_vectors(corpus: DataFrame, size: int = 100, max_iter: int = 5, seed
         numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=5,
     ).fit(pairs)
     return model.userFactors.join(words, "id").select("word", array_to_vector("features").alias("vector"))
+
+
+def company(texts: DataFrame, tokens: str, width: int = 5) -> DataFrame:
+    """(word, near, n): how often two words stand within ``width`` places, nearer ones counting more.
+
+    Next to each other they count ``width`` times, at the greatest distance
+    once.  A word is also in its own company, so that every word has some.
+    """
+
+    def count(batches):
+        for batch in batches:
+            lists = batch.column(0)
+            text = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0))
+            words = lists.flatten().dictionary_encode()
+            code, known = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
+            found, weight = [], []
+            for apart in range(min(width + 1, len(code))):
+                end = len(code) - apart
+                pairs = (code[:end] * known + code[apart:])[text[:end] == text[apart:]]
+                found.append(pairs)
+                weight.append(np.full(len(pairs), width + 1 - max(apart, 1)))
+            if found:
+                at, pairs = pd.factorize(np.concatenate(found))
+                n = np.bincount(at, np.concatenate(weight)).astype(np.int64)
+                columns = [words.dictionary.take(pa.array(i)) for i in (pairs // known, pairs % known)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["word", "near", "n"])
+
+    after = texts.select(tokens).mapInArrow(count, "word string, near string, n bigint").groupBy("word", "near").agg(F.sum("n").alias("n"))
+    after = staged(after)
+    return after.union(after.select("near", "word", "n")).groupBy("word", "near").agg(F.sum("n").alias("n"))
+
+
+class MeanWordVectors(Estimator, HasInputCol, HasOutputCol):
+    """Learns a vector per word; a text gets the mean vector of its words.
+
+    The table of how often words meet, in logarithms, has a row for each word.
+    A fixed random projection shortens the rows to ``size`` numbers, and a
+    turn removes the overlap between these.  Words found fewer than
+    ``min_count`` times get no vector.
+    """
+
+    def __init__(self, inputCol: str, outputCol: str, size: int = 100, min_count: int = 1, seed: int = 42):
+        super().__init__()
+        self._set(inputCol=inputCol, outputCol=outputCol)
+        self.size, self.min_count, self.seed = size, min_count, seed
+
+    def _fit(self, texts: DataFrame) -> "MeanWordVectorsModel":
+        counts = company(texts, self.getInputCol())
+        if self.min_count > 1:
+            often = texts.select(F.explode(self.getInputCol()).alias("word")).groupBy("word").count().where(F.col("count") >= self.min_count)
+            often = staged(often.select("word"))
+            counts = counts.join(often, "word", "left_semi").join(often.withColumnRenamed("word", "near"), "near", "left_semi").select("word", "near", "n")
+        model = MeanWordVectorsModel()._set(inputCol=self.getInputCol(), outputCol=self.getOutputCol())
+        counts = staged(counts)
+        directions = F.array(*[seeded_unit(self.seed + i, "near") - 0.5 for i in range(self.size)])
+        directions = staged(counts.select("near").distinct().select("near", directions.alias("direction")))
+        shares = [F.sum(F.log1p("n") * F.col("direction")[i]) for i in range(self.size)]
+        # Frequent words weigh more in the turn, as they do in texts.
+        row, often = F.array(*shares), F.sqrt(F.sum("n"))
+        rows = staged(counts.join(directions, "near").groupBy("word").agg(row.alias("row"), often.alias("often")))
+        plain = rows.select("word", array_to_vector("row").alias("row"))
+        if rows.count() > 1:
+            weighted = rows.select(array_to_vector(F.transform("row", lambda x: x * F.col("often"))).alias("row"))
+            turn = PCA(k=self.size, inputCol="row", outputCol="turned").fit(weighted)
+            plain = turn.transform(plain).select("word", F.col("turned").alias("row"))
+        model.vectors = staged(plain.select("word", vector_to_array("row", "float32").alias("features")))
+        return model
+
+
+class MeanWordVectorsModel(Model, HasInputCol, HasOutputCol, MLWritable, MLReadable):
+    """``vectors`` is the table (word, features).  Every task gets it whole when texts are transformed."""
+
+    vectors: DataFrame
+
+    def _transform(self, texts: DataFrame) -> DataFrame:
+        table = self.vectors.toArrow()
+        features = table["features"].combine_chunks()
+        size = len(features[0]) if len(features) else 0
+        # One row per dimension; the last column stands for unknown words.
+        matrix = np.zeros((size, len(table) + 1), dtype=np.float32)
+        matrix[:, :-1] = features.flatten().to_numpy().reshape(-1, size).T if size else 0
+        shared = texts.sparkSession.sparkContext.broadcast((pd.Index(table["word"].to_pandas()), matrix))
+
+        @F.arrow_udf("array<double>")
+        def mean(lists: pa.Array) -> pa.Array:
+            words, matrix = shared.value
+            lengths = np.asarray(pc.fill_null(pc.list_value_length(lists), 0))
+            text = np.repeat(np.arange(len(lists)), lengths)
+            found = lists.flatten().dictionary_encode()
+            at = words.get_indexer(found.dictionary.to_pandas())[found.indices.to_numpy()]
+            sums = np.empty((len(lists), len(matrix)))
+            for k, row in enumerate(matrix):
+                sums[:, k] = np.bincount(text, row[at], len(lists))
+            means = sums / np.maximum(lengths, 1)[:, None]
+            return pa.ListArray.from_arrays(np.arange(len(lists) + 1, dtype=np.int32) * len(matrix), means.ravel())
+
+        return texts.withColumn(self.getOutputCol(), array_to_vector(mean(self.getInputCol())))
+
+    def write(self) -> "_VectorsWriter":
+        return _VectorsWriter(self)
+
+    @classmethod
+    def read(cls) -> "_VectorsReader":
+        return _VectorsReader(cls)
+
+
+class _VectorsWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.vectors.write.parquet(f"{path}/vectors")
+
+
+class _VectorsReader(DefaultParamsReader):
+    def load(self, path: str) -> MeanWordVectorsModel:
+        model = super().load(path)
+        model.vectors = self.sparkSession.read.parquet(f"{path}/vectors")
+        return model

@@ -1,10 +1,11 @@
 """Word vectors of a made-up corpus with two topics."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
-from reviewlens.plans.word_vectors import fit_word_vectors, neighbour_counts
+from reviewlens.plans.word_vectors import MeanWordVectors, MeanWordVectorsModel, company, fit_word_vectors, neighbour_counts
 
 
 def test_counts_cover_both_sides(spark):
@@ -25,3 +26,35 @@ def test_words_of_one_topic_lie_near_each_other(spark):
         for w in topics[topic]:
             own = np.mean([unit[w] @ unit[x] for x in topics[topic] if x != w])
             assert own > np.mean([unit[w] @ unit[x] for x in topics[other]]) + 0.2
+
+
+def test_company_equals_brute_force(spark):
+    rnd = random.Random(8)
+    texts = [[rnd.choice("abcdefgh") for _ in range(rnd.randrange(12))] for _ in range(40)] + [["alone"]]
+    expected = Counter()
+    for words in texts:
+        for i, word in enumerate(words):
+            for j, near in enumerate(words):
+                if abs(i - j) <= 3:
+                    expected[word, near] += 4 - max(abs(i - j), 1) if i != j else 2 * 3
+    got = company(spark.createDataFrame([(t,) for t in texts], "tokens array<string>").repartition(3), "tokens", 3)
+    assert {(r.word, r.near): r.n for r in got.collect()} == dict(expected)
+
+
+def test_texts_get_the_mean_vector_also_from_a_saved_model(spark, tmp_path):
+    texts = spark.createDataFrame([(1, ["good", "soup"]), (2, ["bad", "soup", "bad"]), (3, ["good"])], "id int, tokens array<string>")
+    model = MeanWordVectors(inputCol="tokens", outputCol="mean", size=4).fit(texts)
+    vectors = {r.word: np.array(r.features) for r in model.vectors.collect()}
+    assert vectors.keys() == {"good", "bad", "soup"}
+    asked = spark.createDataFrame([(1, ["bad", "soup", "unseen", "bad"]), (2, []), (3, ["good"])], "id int, tokens array<string>")
+    model.write().save(str(tmp_path / "model"))
+    for m in (model, MeanWordVectorsModel.load(str(tmp_path / "model"))):
+        got = {r.id: r["mean"].toArray() for r in m.transform(asked).collect()}
+        assert np.allclose(got[1], (2 * vectors["bad"] + vectors["soup"]) / 4)
+        assert not got[2].any() and np.allclose(got[3], vectors["good"])
+
+
+def test_rare_words_get_no_vector(spark):
+    texts = spark.createDataFrame([(["good", "soup", "once"],), (["soup", "good"],)], "tokens array<string>")
+    model = MeanWordVectors(inputCol="tokens", outputCol="mean", size=3, min_count=2).fit(texts)
+    assert {r.word for r in model.vectors.collect()} == {"good", "soup"}
