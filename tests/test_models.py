@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import RegexTokenizer
 from pyspark.sql import functions as F
 
 from reviewlens import runs
@@ -228,3 +229,11 @@ def test_newcomers_are_recommended_known_businesses(spark):
     assert by_user.keys() == {"new1", "new2", "new4"} and by_user["new1"] == by_user["new2"]
     assert all(len(v) == 5 for v in by_user.values()) and not {b for b, _ in by_user["new1"]} & {"a1", "a2", "nowhere"}
     assert all(b.startswith("a") for b, _ in by_user["new1"][:3])
+
+
+def test_star_pipeline_cuts_texts_at_every_non_word_character(spark):
+    texts = ["Caf\u00e9 isn't  BAD", "", " \n", "a_1--B2", "\u0130stanbul \u212aebab", "...x..."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    by_gaps = RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^a-z0-9_]+")
+    expected, got = ({r.id: r.tokens for r in stage.transform(rows).collect()} for stage in (by_gaps, models.text_star_pipeline(["the"]).getStages()[0]))
+    assert got == expected and got[0] == ["caf", "isn", "t", "bad"]
