@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
@@ -27,10 +28,11 @@ from reviewlens.session import staged
 
 # Texts that the starting point is fitted on; they bound what the driver holds.
 SAMPLE_TEXTS = 20_000
-# Terms whose coefficients may pass through the driver in every iteration.
+# Terms that the starting point has coefficients for; they pass through the driver in each of its iterations.
 DRIVER_TERMS = 50_000
-# Terms of texts in one task's share.
-TERMS_PER_TASK = 100_000
+# Terms of texts in one block, and blocks in one task's share.
+TERMS_PER_BLOCK = 100_000
+BLOCKS_PER_TASK = 3
 # Training stops when the loss is about this share above its minimum.
 LOSS_GAP = 1e-4
 SAMPLE_SEED = 71
@@ -98,7 +100,7 @@ def fit_term_classifier(train: DataFrame, c: float = 3.75, max_iter: int = 100)
 
     penalty = 1 / (c * total)
     start, intercepts, history = _sample_solution(train.join(texts, "text_id"), idf, total, penalty, max_iter)
-    found = _Descent(texts, present.join(idf, "term"), len(labels), penalty, idf.count() > DRIVER_TERMS)
+    found = _Descent(texts, present.join(idf, "term"), len(labels), penalty)
     try:
         coefficients, intercepts, refined = found.run(idf.join(start, "term", "left"), np.array(intercepts), max_iter)
         columns = [F.coalesce(w, F.lit(0.0)) for w in found.w]
@@ -133,27 +135,48 @@ class _Descent:
     text's margins change in proportion, so its best length is found without
     touching the terms again.
 
-    The texts' terms stay where they are, dealt by text, and rows that grow
-    with the texts move between tasks only.  Sent whole to every task, they
-    would pass through the driver in each iteration.
+    The texts' terms stay where they are, in blocks of texts.  A block gets
+    the coefficients of its own terms and the errors of its own texts.  Both
+    move between tasks only; sent whole to every task, they would pass
+    through the driver in each iteration.
     """
 
-    def __init__(self, texts: DataFrame, found: DataFrame, classes: int, penalty: float, many_terms: bool = False):
-        self.ks, self.penalty, self.many_terms = range(classes), penalty, many_terms
+    def __init__(self, texts: DataFrame, found: DataFrame, classes: int, penalty: float):
+        self.ks, self.penalty = range(classes), penalty
         self.w, self.d, self.g, self.z, self.s = ([f"{n}{k}" for k in self.ks] for n in "wdgzs")
         found = staged(found)
+        blocks = max(1, ceil(found.count() / TERMS_PER_BLOCK))
+        self.block = F.pmod(F.xxhash64("text_id"), F.lit(blocks)).cast("int").alias("block")
+        self.terms = staged(found.select("term").distinct().withColumn("id", F.monotonically_increasing_id()))
         length = found.groupBy("text_id").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("length"))
-        features = found.join(length.hint("shuffle_hash"), "text_id").select("text_id", "term", (F.col("idf") / F.col("length")).alias("x"))
-        self.features = features.repartition(max(1, ceil(found.count() / TERMS_PER_TASK)), "text_id").persist(StorageLevel.MEMORY_AND_DISK)
+        features = found.join(length.hint("shuffle_hash"), "text_id").join(self.terms, "term")
+        features = staged(features.select(self.block, "text_id", "term", "id", (F.col("idf") / F.col("length")).alias("x")))
+        self.wanted = staged(features.select("block", "term", "id").distinct())
+        features = features.drop("term").repartition(ceil(blocks / BLOCKS_PER_TASK), "block").sortWithinPartitions("block")
+        self.features = features.persist(StorageLevel.MEMORY_AND_DISK)
         self.texts = staged(texts)
         self.total = self.texts.agg(F.sum("weight")).first()[0]
 
+    def _sums(self, values: DataFrame, key: str, by: str, names: list[str], out: list[str]) -> DataFrame:
+        """Per block and ``by``, the sums of the weights of terms times what ``values`` (block, key, names) holds for their ``key``."""
+
+        def add(features: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+            values = values.groupby(key)[names].sum()  # a text's row may repeat
+            at = values.index.get_indexer(features[key])
+            features, at = features[at >= 0], at[at >= 0]
+            group, found = pd.factorize(features[by])
+            x = features["x"].to_numpy()
+            sums = {o: np.bincount(group, x * values[n].to_numpy()[at], len(found)) for n, o in zip(names, out)}
+            return pd.DataFrame({by: found} | sums)
+
+        types = dict(self.features.dtypes)
+        schema = ", ".join([f"{by} {types[by]}", *[f"{o} double" for o in out]])
+        return self.features.groupBy("block").cogroup(values.groupBy("block")).applyInPandas(add, schema)
+
     def _margins(self, texts: DataFrame, table: DataFrame, names: list[str], out: list[str], constants: np.ndarray) -> DataFrame:
         """Add per class the sum of a text's weights times the coefficients ``names``."""
-        table = table.select("term", *names)
-        table = table.hint("shuffle_hash") if self.many_terms else table
-        sums = self.features.join(table, "term").groupBy(F.col("text_id").alias("_id"))
-        sums = sums.agg(*[F.sum(F.col("x") * F.col(n)).alias(o) for n, o in zip(names, out)])
+        wanted = self.wanted.join(table.select("term", *names).hint("shuffle_hash"), "term").drop("term")
+        sums = self._sums(wanted, "id", "text_id", names, out).withColumnRenamed("text_id", "_id")
         values = [(F.coalesce(o, F.lit(0.0)) + float(b)).alias(o) for o, b in zip(out, constants)]
         return staged(texts.join(sums.hint("shuffle_hash"), F.col("text_id") == F.col("_id"), "left").select(*texts.columns, *values))
 
@@ -168,7 +191,9 @@ class _Descent:
         powers = sum(F.exp(F.col(z) - best) for z in self.z)
         errors = [(F.col("weight") / self.total * (F.exp(F.col(z) - best) / powers - (F.col("y") == k).cast("double"))).alias(f"e{k}") for k, z in enumerate(self.z)]
         errors = texts.select("text_id", *errors)
-        sums = self.features.join(errors.hint("shuffle_hash"), "text_id").groupBy("term").agg(*[F.sum(F.col("x") * F.col(f"e{k}")).alias(f"e{k}") for k in self.ks])
+        names = [f"e{k}" for k in self.ks]
+        sums = self._sums(errors.where("text_id IS NOT NULL").select(self.block, "*"), "text_id", "id", names, names).groupBy("id").agg(*[F.sum(e).alias(e) for e in names])
+        sums = self.terms.join(sums.hint("shuffle_hash"), "id")
         new = [(F.col(f"e{k}") + self.penalty * F.col(w)).alias(g) for k, w, g in zip(self.ks, self.w, self.g)]
         old = [F.col(g).alias(f"old_{g}") for g in self.g]
         constants = errors.agg(*[F.sum(f"e{k}") for k in self.ks]).first()

@@ -73,3 +73,22 @@ def test_rows_of_texts_are_not_sent_whole_to_every_task(spark, monkeypatch):
     descent.features.unpersist()
     assert len(plans) == 2
     assert not re.findall(r"BroadcastHashJoin \[(?:text_id|_id)#.*", "".join(plans))
+
+
+def test_coefficients_are_not_sent_whole_to_every_task(spark, monkeypatch):
+    """They would pass through the driver in each iteration.  Rows of a text may repeat."""
+    plans, staged = [], term_model.staged
+    texts = spark.createDataFrame([(1, 0, 1.0), (2, 1, 3.0), (2, 1, 3.0)], "text_id bigint, y int, weight double")
+    found = spark.createDataFrame([(1, "a", 3.0), (1, "b", 4.0), (2, "b", 2.0)], "text_id bigint, term string, idf double")
+    descent = term_model._Descent(texts, found, 2, 0.0)
+    columns = [*descent.w, *descent.d, *descent.g]
+    table = staged(spark.createDataFrame([("a", 3.0, 1.0, *[0.0] * 5), ("b", 2.0, 0.0, 1.0, *[0.0] * 4)], ["term", "idf", *columns]))
+    monkeypatch.setattr(term_model, "staged", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or staged(df))
+    margins = descent._margins(descent.texts, table, descent.w, descent.z, np.zeros(2))
+    gradient, _ = descent._gradient(margins, table)
+    assert "Broadcast" not in "".join(plans)
+    assert {(r.text_id, round(r.z0, 9), round(r.z1, 9)) for r in margins.collect()} == {(1, 0.6, 0.8), (2, 0.0, 1.0)}
+    first = 1 / 7 * (np.exp(-0.2) / (1 + np.exp(-0.2)) - 1)
+    second = 2 * 3 / 7 / (1 + np.e)
+    assert {r.term: r.g0 for r in gradient.collect()} == pytest.approx({"a": 0.6 * first, "b": 0.8 * first + second})
+    descent.features.unpersist()
