@@ -27,6 +27,8 @@ RANK_BLOCK = 4096
 PAIRS_PER_BLOCK = 200_000
 # Users or businesses in one block of a top-n search.
 FACTOR_BLOCK = 4096
+# Rows of a block whose products are held at a time; few enough for the processor's cache.
+SEARCH_ROWS = 16
 
 
 def item_popularity(interactions: DataFrame) -> DataFrame:
@@ -208,13 +210,24 @@ def highest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """
     n = min(n, scores.shape[1])
     least = np.partition(scores, -n, axis=1)[:, -n]
-    i, j = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    i, j = np.divmod(np.flatnonzero(scores >= least[:, None]), scores.shape[1])
+    finite = scores[i, j] > -np.inf
+    i, j = i[finite], j[finite]
     order = np.lexsort((j, -scores[i, j], i))
     i, j = i[order], j[order]
     first = np.arange(len(i)) - np.searchsorted(i, i) < n
     return i[first], j[first]
 
 
+def products(a: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Products of every row of ``a`` with every column, each summed in the order of the factors."""
+    total, term = (np.empty((len(a), columns.shape[1])) for _ in range(2))
+    np.multiply(a[:, :1], columns[0], out=total)
+    for f in range(1, len(columns)):
+        total += np.multiply(a[:, f : f + 1], columns[f], out=term)
+    return total
+
+
 def _search(asked: DataFrame, offered: DataFrame, seen: DataFrame, key: str, partner: str, n: int) -> DataFrame:
     """The ``n`` highest products of every id in each block ``j`` it asks, without pairs seen.
 
@@ -241,9 +254,10 @@ def _search(asked: DataFrame, offered: DataFrame, seen: DataFrame, key: str, par
             column = np.repeat(np.arange(len(known)), [len(s) for s in known])
             excluded = np.zeros((len(a), len(b)), dtype=bool)
             excluded[row[row >= 0], column[row >= 0]] = True
-            for at in range(0, len(a), 64):
-                product = sum(a[at : at + 64, [f]] * b[:, f] for f in range(b.shape[1]))
-                product[excluded[at : at + 64]] = -np.inf
+            columns = np.ascontiguousarray(b.T)
+            for at in range(0, len(a), SEARCH_ROWS):
+                product = products(a[at : at + SEARCH_ROWS], columns)
+                product[excluded[at : at + SEARCH_ROWS]] = -np.inf
                 i, j = highest(product, n)
                 found.append(pd.DataFrame({key: names[at + i], partner: partners[j], "product": product[i, j]}))
         return pd.concat(found[1:] or found)

@@ -152,6 +152,13 @@ def test_popular_unseen_fixed_count_matches_brute_force(spark, block):
     assert got == want
 
 
+def test_products_are_summed_in_the_order_of_the_factors():
+    rnd = np.random.default_rng(4)
+    a, b = rnd.normal(size=(5, 3)), rnd.normal(size=(7, 3))
+    want = [[x[0] * y[0] + x[1] * y[1] + x[2] * y[2] for y in b] for x in a]
+    assert (recommend.products(a, np.ascontiguousarray(b.T)) == want).all()
+
+
 def test_highest_scores_of_every_row():
     scores = np.random.default_rng(5).integers(-6, 6, (50, 40)).astype(float)
     scores[scores == -6] = -np.inf
